@@ -16,6 +16,12 @@ import uuid
 from pyspark.sql import SparkSession
 
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
+# Constraint inference re-derives every conjunct of a filter through each
+# projection and aggregate above it.  The validity gates are conjunctions of
+# many disjunctions, and on such plans this optimizer pass costs seconds to
+# minutes of driver time while inferring nothing useful, so it is turned off
+# for sessions that run these jobs.
+CONSTRAINT_PROPAGATION_KEY = "spark.sql.constraintPropagation.enabled"
 
 
 def build_session(
@@ -39,6 +45,7 @@ def build_session(
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
+        CONSTRAINT_PROPAGATION_KEY: "false",
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
@@ -48,6 +55,12 @@ def build_session(
     return builder.getOrCreate()
 
 
+def tune_for_rule_plans(spark: SparkSession) -> None:
+    """Turn off constraint inference, which is costly on the gated plans."""
+    if spark.conf.get(CONSTRAINT_PROPAGATION_KEY, "true") != "false":
+        spark.conf.set(CONSTRAINT_PROPAGATION_KEY, "false")
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder named by the session.
 

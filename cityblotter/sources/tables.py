@@ -19,7 +19,7 @@ from cityblotter.schemas import (
     INCIDENT_COLUMNS,
     SERVICE_REQUEST_COLUMNS,
 )
-from cityblotter.session import path_join
+from cityblotter.session import path_join, tune_for_rule_plans
 
 COMPLAINTS = "complaints_raw"
 SERVICE_REQUESTS = "service_requests_raw"
@@ -45,6 +45,7 @@ def by_position(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def read_positional_table(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
+    tune_for_rule_plans(spark)
     return by_position(spark.read.parquet(path), columns)
 
 
@@ -60,6 +61,7 @@ def read_service_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The incident export, whose columns are named by its header."""
+    tune_for_rule_plans(spark)
     df = spark.read.parquet(table_path(data_dir, INCIDENTS))
     lower = {c.lower(): c for c in df.columns}
     return df.select(*[
