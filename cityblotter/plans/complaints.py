@@ -450,3 +450,97 @@ UNION ALL
 SELECT 'housing' AS place_kind, hadevelopt AS place_name, count(*) AS n
 FROM kept WHERE coalesce(hadevelopt, '') <> '' GROUP BY 2
 """
+
+
+# Per-row outcome of each core rule on non-blank text, shared by the
+# annotation, quarantine and summary checks below.
+_CORE_RULE_FLAGS_SQL = """
+SELECT *,
+  coalesce(regexp_full_match(cmplnt_num, '[0-9]{9}')
+           AND TRY_CAST(cmplnt_num AS BIGINT) BETWEEN 100000001 AND 999999998, false) AS ok_cmplnt_num,
+  coalesce(regexp_full_match(cmplnt_fr_dt, '[0-9]{2}/[0-9]{2}/[0-9]{4}')
+           AND year(try_strptime(cmplnt_fr_dt, '%m/%d/%Y')) BETWEEN 2006 AND 2015, false) AS ok_cmplnt_fr_dt,
+  coalesce(cmplnt_fr_tm <> '', false) AS ok_cmplnt_fr_tm,
+  coalesce(regexp_full_match(rpt_dt, '[0-9]{2}/[0-9]{2}/[0-9]{4}')
+           AND year(try_strptime(rpt_dt, '%m/%d/%Y')) BETWEEN 2006 AND 2015, false) AS ok_rpt_dt,
+  coalesce(regexp_full_match(ky_cd, '[0-9]{3}') AND TRY_CAST(ky_cd AS BIGINT) BETWEEN 101 AND 899, false)
+    AS ok_ky_cd,
+  coalesce(upper(crm_atpt_cptd_cd) IN ('ATTEMPTED', 'COMPLETED'), false) AS ok_crm_atpt_cptd_cd,
+  coalesce(upper(law_cat_cd) IN ('FELONY', 'MISDEMEANOR', 'VIOLATION'), false) AS ok_law_cat_cd,
+  coalesce(upper(boro_nm) IN ('BRONX', 'BROOKLYN', 'MANHATTAN', 'QUEENS', 'STATEN ISLAND'), false) AS ok_boro_nm
+FROM complaints_raw
+"""
+
+ANNOTATE_CORE_COMPLAINTS_SQL = f"""
+SELECT
+  cmplnt_num, 'STRING' AS cmplnt_num_base_type,
+  CASE WHEN ok_cmplnt_num THEN 'VALID' ELSE 'INVALID' END AS cmplnt_num_validity,
+  cmplnt_fr_dt,
+  CASE WHEN coalesce(regexp_full_match(cmplnt_fr_dt, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}'), false)
+            AND split_part(cmplnt_fr_dt, '/', 1) <> '0' AND split_part(cmplnt_fr_dt, '/', 2) <> '0'
+       THEN 'Complaint Date' ELSE 'Other' END AS cmplnt_fr_dt_semantic_type,
+  CASE WHEN coalesce(cmplnt_fr_dt, '') = '' THEN 'NULL' WHEN ok_cmplnt_fr_dt THEN 'VALID' ELSE 'INVALID' END
+    AS cmplnt_fr_dt_validity,
+  cmplnt_fr_tm,
+  CASE WHEN coalesce(cmplnt_fr_tm, '') = '' THEN 'NULL' ELSE 'VALID' END AS cmplnt_fr_tm_validity,
+  rpt_dt,
+  CASE WHEN coalesce(regexp_full_match(rpt_dt, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}'), false)
+       THEN 'Date' ELSE 'STRING' END AS rpt_dt_base_type,
+  CASE WHEN coalesce(regexp_full_match(rpt_dt, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}'), false)
+            AND split_part(rpt_dt, '/', 1) <> '0' AND split_part(rpt_dt, '/', 2) <> '0'
+       THEN 'Complaint Date' ELSE 'Other' END AS rpt_dt_semantic_type,
+  CASE WHEN coalesce(rpt_dt, '') = '' THEN 'NULL' WHEN ok_rpt_dt THEN 'VALID' ELSE 'INVALID' END AS rpt_dt_validity,
+  ky_cd,
+  CASE WHEN coalesce(regexp_full_match(ky_cd, '\\s*[+-]?[0-9]+\\s*'), false) THEN 'INT' ELSE 'STRING' END
+    AS ky_cd_base_type,
+  CASE WHEN coalesce(regexp_full_match(ky_cd, '[0-9]{{3}}'), false) THEN 'Offense Key Code' ELSE 'Other' END
+    AS ky_cd_semantic_type,
+  CASE WHEN coalesce(ky_cd, '') = '' THEN 'NULL' WHEN ok_ky_cd THEN 'VALID' ELSE 'INVALID' END AS ky_cd_validity,
+  crm_atpt_cptd_cd,
+  CASE WHEN coalesce(length(crm_atpt_cptd_cd), 0) BETWEEN 1 AND 9 THEN 'Crime Status' ELSE 'Other' END
+    AS crm_atpt_cptd_cd_semantic_type,
+  CASE WHEN coalesce(crm_atpt_cptd_cd, '') = '' THEN 'NULL' WHEN ok_crm_atpt_cptd_cd THEN 'VALID' ELSE 'INVALID' END
+    AS crm_atpt_cptd_cd_validity,
+  law_cat_cd, 'STRING' AS law_cat_cd_base_type,
+  CASE WHEN coalesce(length(law_cat_cd), 0) BETWEEN 6 AND 11 THEN 'Crime Type' ELSE 'Other' END
+    AS law_cat_cd_semantic_type,
+  CASE WHEN coalesce(law_cat_cd, '') = '' THEN 'NULL' WHEN ok_law_cat_cd THEN 'VALID' ELSE 'INVALID' END
+    AS law_cat_cd_validity,
+  boro_nm, 'STRING' AS boro_nm_base_type,
+  CASE WHEN coalesce(length(boro_nm), 0) BETWEEN 5 AND 13 THEN 'Borough name' ELSE 'Other' END
+    AS boro_nm_semantic_type,
+  CASE WHEN coalesce(boro_nm, '') = '' THEN 'NULL' WHEN ok_boro_nm THEN 'VALID' ELSE 'INVALID' END
+    AS boro_nm_validity
+FROM ({_CORE_RULE_FLAGS_SQL}) AS f
+"""
+
+QUARANTINE_REJECTED_COMPLAINTS_SQL = f"""
+WITH f AS ({_CORE_RULE_FLAGS_SQL}),
+q AS (
+  SELECT cmplnt_num, cmplnt_fr_dt, cmplnt_fr_tm, cmplnt_to_dt, cmplnt_to_tm, rpt_dt, ky_cd, ofns_desc, pd_cd,
+         pd_desc, crm_atpt_cptd_cd, law_cat_cd, juris_desc, boro_nm, precinct_cd, loc_of_occur, premises_desc,
+         parks_nm, hadevelopt, x_coord, y_coord, latitude, longitude, lat_lon,
+         list_filter([
+           CASE WHEN NOT ok_cmplnt_num THEN 'cmplnt_num' END,
+           CASE WHEN NOT ok_cmplnt_fr_dt THEN 'cmplnt_fr_dt' END,
+           CASE WHEN NOT ok_cmplnt_fr_tm THEN 'cmplnt_fr_tm' END,
+           CASE WHEN NOT ok_rpt_dt THEN 'rpt_dt' END,
+           CASE WHEN NOT ok_ky_cd THEN 'ky_cd' END,
+           CASE WHEN NOT ok_crm_atpt_cptd_cd THEN 'crm_atpt_cptd_cd' END,
+           CASE WHEN NOT ok_law_cat_cd THEN 'law_cat_cd' END,
+           CASE WHEN NOT ok_boro_nm THEN 'boro_nm' END], lambda x: x IS NOT NULL) AS failed_rules
+  FROM f)
+SELECT * FROM q WHERE len(failed_rules) > 0
+"""
+
+COMPLAINT_VALIDITY_SUMMARY_SQL = f"""
+WITH a AS ({ANNOTATE_CORE_COMPLAINTS_SQL})
+SELECT 'cmplnt_num' AS column_name, cmplnt_num_validity AS validity, count(*) AS n FROM a GROUP BY 2
+UNION ALL SELECT 'cmplnt_fr_dt', cmplnt_fr_dt_validity, count(*) FROM a GROUP BY 2
+UNION ALL SELECT 'cmplnt_fr_tm', cmplnt_fr_tm_validity, count(*) FROM a GROUP BY 2
+UNION ALL SELECT 'rpt_dt', rpt_dt_validity, count(*) FROM a GROUP BY 2
+UNION ALL SELECT 'ky_cd', ky_cd_validity, count(*) FROM a GROUP BY 2
+UNION ALL SELECT 'crm_atpt_cptd_cd', crm_atpt_cptd_cd_validity, count(*) FROM a GROUP BY 2
+UNION ALL SELECT 'law_cat_cd', law_cat_cd_validity, count(*) FROM a GROUP BY 2
+UNION ALL SELECT 'boro_nm', boro_nm_validity, count(*) FROM a GROUP BY 2
+"""
