@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 CATEGORY_FEATURES = 1 << 16
-TEXT_FEATURES = 1 << 18
+TEXT_FEATURES = 1 << 16
 
 
 def held_out_by_key(key: Column, seed: int, percent: int = 20) -> Column:
@@ -72,7 +72,7 @@ def fit_text_classifier(train: DataFrame, tokens: str, label: str) -> PipelineMo
     indexer = StringIndexer(inputCol=label, outputCol="label_index")
     tf = HashingTF(inputCol=tokens, outputCol="features", numFeatures=TEXT_FEATURES, binary=True)
     lr = LogisticRegression(featuresCol="features", labelCol="label_index", family="multinomial",
-                            maxIter=100, regParam=1e-4)
+                            maxIter=40, regParam=1e-4)
     model = Pipeline(stages=[indexer, tf, lr]).fit(train)
     labels = model.stages[0].labels
     decoder = IndexToString(inputCol="prediction", outputCol="predicted_label", labels=labels)

@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cityblotter.functions.calendar import day_token, month_token
 from cityblotter.functions.rules import BOROUGHS, LAW_CATEGORIES
 from cityblotter.operators.counting import count_by, order_by_keys, share, top_k, top_k_per_group
 from cityblotter.operators.reports import attach_lookup, domain_grid, rounded_ratio, unpadded, weekday_name
@@ -98,19 +99,20 @@ SELECT g.boro_nm, g.law_cat_cd, c.n FROM g LEFT JOIN c USING (boro_nm, law_cat_c
 
 
 def chart_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Day, month, level and borough counts as one ``(series, label, value)`` table."""
-    parts = [
-        ("day", C.complaints_by_day_of_month(spark, data_dir), "day", True),
-        ("month", C.complaints_by_month(spark, data_dir), "month", True),
-        ("law_category", C.complaints_by_law_category(spark, data_dir), "law_cat_cd", False),
-        ("borough", C.complaints_by_borough(spark, data_dir), "boro_nm", False),
-    ]
-    out = None
-    for series, df, key, strip in parts:
-        label = unpadded(F.col(key)) if strip else F.col(key)
-        part = df.select(F.lit(series).alias("series"), label.alias("label"), F.col("n").alias("value"))
-        out = part if out is None else out.unionByName(part)
-    return out
+    """Day, month, level and borough counts as one ``(series, label, value)`` table.
+
+    One scan feeds all four series: each kept row emits one ``(series, label)``
+    pair per series and a single partial aggregate counts them, instead of four
+    separate scans and shuffles.
+    """
+    kept = C.core_complaints(spark, data_dir)
+    pairs = F.explode(F.array(
+        F.struct(F.lit("day").alias("series"), unpadded(day_token("rpt_dt")).alias("label")),
+        F.struct(F.lit("month").alias("series"), unpadded(month_token("rpt_dt")).alias("label")),
+        F.struct(F.lit("law_category").alias("series"), F.col("law_cat_cd").alias("label")),
+        F.struct(F.lit("borough").alias("series"), F.col("boro_nm").alias("label")),
+    )).alias("p")
+    return count_by(kept.select(pairs).select("p.series", "p.label"), "series", "label", name="value")
 
 
 CHART_FEEDS_SQL = f"""
