@@ -20,10 +20,43 @@ CLOCK_24H = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
 CLOCK_12H_STAMP = r"^[0-9]{2}/[0-9]{2}/[0-9]{4} (0[1-9]|1[0-2]):[0-5][0-9]:[0-5][0-9] (AM|PM)\z"
 
 
+def days_in_month(year: Column, month: Column) -> Column:
+    """Days of a Gregorian month, leap years included."""
+    leap = ((year % 4 == 0) & (year % 100 != 0)) | (year % 400 == 0)
+    return (
+        F.when(month.isin(4, 6, 9, 11), F.lit(30))
+        .when(month == 2, F.when(leap, F.lit(29)).otherwise(F.lit(28)))
+        .otherwise(F.lit(31))
+    )
+
+
+def _padded_parts(c: Column) -> tuple[Column, Column, Column]:
+    """Year, month and day integers of text already shaped ``MM/DD/YYYY``."""
+    return (
+        F.substring(c, 7, 4).try_cast("int"),
+        F.substring(c, 1, 2).try_cast("int"),
+        F.substring(c, 4, 2).try_cast("int"),
+    )
+
+
+def is_padded_date(c: str | Column) -> Column:
+    """Text is a real calendar date written exactly ``MM/DD/YYYY``; never NULL.
+
+    Checked with integer arithmetic on the digits (month range, days in the
+    month, leap years) instead of a date parser, so it stays inside generated
+    code.
+    """
+    c = col_of(c)
+    year, month, day = _padded_parts(c)
+    real = (year >= 1) & month.between(1, 12) & (day >= 1) & (day <= days_in_month(year, month))
+    return matches(c, PADDED_DATE) & F.coalesce(real, F.lit(False))
+
+
 def padded_date(c: str | Column) -> Column:
     """A real calendar date written exactly ``MM/DD/YYYY``; NULL otherwise."""
     c = col_of(c)
-    return F.when(matches(c, PADDED_DATE), F.try_to_date(c, "MM/dd/yyyy"))
+    year, month, day = _padded_parts(c)
+    return F.when(is_padded_date(c), F.make_date(year, month, day))
 
 
 def loose_date(c: str | Column) -> Column:
@@ -34,7 +67,9 @@ def loose_date(c: str | Column) -> Column:
 
 def date_in_years(c: str | Column, first_year: int, last_year: int) -> Column:
     """Padded real date whose year lies in ``first_year..last_year``; never NULL."""
-    return F.coalesce(F.year(padded_date(c)).between(first_year, last_year), F.lit(False))
+    c = col_of(c)
+    year = F.substring(c, 7, 4).try_cast("int")
+    return is_padded_date(c) & F.coalesce(year.between(first_year, last_year), F.lit(False))
 
 
 def day_token(c: str | Column) -> Column:
@@ -66,7 +101,7 @@ def clock_24h_hour(c: str | Column) -> Column:
 def stamp_12h_date(c: str | Column) -> Column:
     """Date part of ``MM/DD/YYYY hh:mm:ss AM``; NULL unless the whole stamp is valid."""
     c = col_of(c)
-    return F.when(matches(c, CLOCK_12H_STAMP), F.try_to_date(F.substring(c, 1, 10), "MM/dd/yyyy"))
+    return F.when(matches(c, CLOCK_12H_STAMP), padded_date(F.substring(c, 1, 10)))
 
 
 def stamp_12h_hour(c: str | Column) -> Column:

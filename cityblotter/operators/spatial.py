@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
 from cityblotter.functions.rules import decimal_abs_at_most
+from cityblotter.session import ensure_checkpoint_dir
 from cityblotter.functions.text import col_of
 
 
@@ -76,7 +77,11 @@ def kmeans_fixed_point(
     cluster is re-seeded at the point farthest from its centre.  Returns
     ``(cluster, center_x, center_y, n)`` with ``n`` counting rows.
     """
-    points = weighted_points(df, x, y).persist(StorageLevel.MEMORY_AND_DISK)
+    # The distinct points are checkpointed to the shared checkpoint folder, so
+    # the Lloyd rounds never recompute them from the export, and kept in memory
+    # for speed; a lost executor's blocks are re-read from the checkpoint.
+    ensure_checkpoint_dir(df.sparkSession)
+    points = weighted_points(df, x, y).checkpoint(eager=True).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         n_points = points.count()
         k = min(k, n_points)

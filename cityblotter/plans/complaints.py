@@ -23,6 +23,7 @@ from cityblotter.functions.text import blank_to_null, is_blank
 from cityblotter.operators import cleaning
 from cityblotter.operators.counting import count_by, order_by_keys
 from cityblotter.sources.headers import drop_header_copies
+from cityblotter.schemas import CORE_COLUMNS
 from cityblotter.sources.tables import read_complaints
 
 
@@ -34,8 +35,15 @@ def raw_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def core_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows the core cleaner keeps (eight columns, repeats kept)."""
-    return cleaning.clean_core_complaints(raw_complaints(spark, data_dir))
+    """Rows the core cleaner keeps (eight columns, repeats kept).
+
+    Header copies are recognised on the eight core columns only, so the scan
+    reads those eight and skips the long free-text columns.  The result is the
+    same as comparing all 24: any row whose core columns hold the header names
+    fails the complaint-number gate anyway.
+    """
+    core = read_complaints(spark, data_dir).select(*CORE_COLUMNS)
+    return cleaning.clean_core_complaints(drop_header_copies(core))
 
 
 def full_complaints(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
