@@ -17,13 +17,17 @@ from pyspark.sql import functions as F
 
 
 def attach_lookup(bounded: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
-    """``bounded`` LEFT JOIN ``lookup`` on ``key``, broadcasting ``bounded``.
+    """``bounded`` LEFT JOIN ``lookup`` on ``key``, for a ``bounded`` side of a few rows.
 
-    Written as a right outer join so the small, bounded side is the one
-    broadcast; the lookup is streamed and never collected.  The lookup holds
+    An outer join can only broadcast its non-preserved side, so the lookup is
+    first cut down by a semi join against the broadcast keys of ``bounded``
+    (the lookup streams once, however large), and the at most
+    ``bounded.count()`` matching rows are then joined on.  The lookup holds
     each key at most once, so no row is multiplied.
     """
-    return lookup.join(F.broadcast(bounded), on=key, how="right")
+    keys = F.broadcast(bounded.select(key).distinct())
+    matches = lookup.join(keys, on=key, how="left_semi")
+    return bounded.join(F.broadcast(matches), on=key, how="left")
 
 
 def rounded_ratio(numerator: Column, denominator: Column, places: int) -> Column:

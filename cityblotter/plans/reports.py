@@ -39,7 +39,7 @@ def report_per_capita(spark: SparkSession, data_dir: str) -> DataFrame:
     """Offences per upper-cased borough against its population, both ways round."""
     counts = count_by(C.core_complaints(spark, data_dir), F.upper("boro_nm").alias("boro_nm"), name="offences")
     # Kept boroughs are upper-cased members of a five-name domain, so the
-    # counts side has at most five rows and is safe to broadcast.
+    # counts side has at most five rows.
     joined = attach_lookup(counts, read_population(spark, data_dir), "boro_nm")
     return joined.select(
         "boro_nm",
@@ -83,8 +83,9 @@ def report_borough_law_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     kept = C.core_complaints(spark, data_dir)
     counts = count_by(kept, F.upper("boro_nm").alias("boro_nm"), F.upper("law_cat_cd").alias("law_cat_cd"))
     grid = domain_grid(spark, [("boro_nm", BOROUGHS), ("law_cat_cd", LAW_CATEGORIES)])
-    # The grid is 15 rows from fixed domains and the counts at most 15 rows.
-    return F.broadcast(grid).join(counts, on=["boro_nm", "law_cat_cd"], how="left").select(
+    # Kept rows have upper-cased boroughs and levels inside their fixed domains,
+    # so the counts have at most 15 rows and are broadcast to the grid.
+    return grid.join(F.broadcast(counts), on=["boro_nm", "law_cat_cd"], how="left").select(
         "boro_nm", "law_cat_cd", "n"
     )
 
@@ -149,7 +150,7 @@ def top_offense_codes_per_borough(spark: SparkSession, data_dir: str) -> DataFra
     kept = C.core_complaints(spark, data_dir)
     counts = count_by(kept, F.upper("boro_nm").alias("boro_nm"), "ky_cd")
     top = top_k_per_group(counts, ["boro_nm"], [F.desc("n"), F.asc("ky_cd")], TOP_CODES_PER_BOROUGH)
-    # At most three rows per borough of a five-name domain.
+    # At most three rows for each borough of a five-name domain.
     named = attach_lookup(top, read_offense_names(spark, data_dir), "ky_cd")
     return named.select("boro_nm", "rank", "ky_cd", "description", "n")
 
@@ -191,10 +192,11 @@ def complaints_vs_requests_by_borough(spark: SparkSession, data_dir: str) -> Dat
         S.kept_requests(spark, data_dir), F.upper("borough").alias("boro_nm"), name="requests"
     )
     grid = domain_grid(spark, [("boro_nm", BOROUGHS)])
+    # Both count tables are keyed by an upper-cased borough inside the
+    # five-name domain (the cleaners enforce it), so each has at most five rows.
     out = (
-        F.broadcast(grid)
-        .join(complaints, on="boro_nm", how="left")
-        .join(requests, on="boro_nm", how="left")
+        grid.join(F.broadcast(complaints), on="boro_nm", how="left")
+        .join(F.broadcast(requests), on="boro_nm", how="left")
         .select(
             "boro_nm",
             F.coalesce("complaints", F.lit(0)).cast("bigint").alias("complaints"),
