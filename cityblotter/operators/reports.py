@@ -2,9 +2,9 @@
 
 Reports are built from counts, which are small, and only then joined to
 lookups.  A broadcast is requested only for a side whose size is bounded by
-construction (a top-k result, or counts over a fixed domain); other joins are
-left to adaptive execution, which broadcasts at run time when the measured
-size is under the threshold and falls back to a sort-merge join otherwise.
+construction (counts over a fixed domain); lookup joins carry no hint, so the
+planner broadcasts a lookup when its measured size is under the threshold and
+falls back to a sort-merge join otherwise.
 """
 
 from __future__ import annotations
@@ -16,18 +16,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def attach_lookup(bounded: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
-    """``bounded`` LEFT JOIN ``lookup`` on ``key``, for a ``bounded`` side of a few rows.
+def attach_lookup(counts: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
+    """``counts`` LEFT JOIN ``lookup`` on ``key``; rows without a match keep NULLs.
 
-    An outer join can only broadcast its non-preserved side, so the lookup is
-    first cut down by a semi join against the broadcast keys of ``bounded``
-    (the lookup streams once, however large), and the at most
-    ``bounded.count()`` matching rows are then joined on.  The lookup holds
-    each key at most once, so no row is multiplied.
+    No hint is given: the planner broadcasts the lookup when its measured size
+    is under the broadcast threshold (reference tables such as offence names
+    and borough populations are) and uses a sort-merge join otherwise, so a
+    large lookup is never pulled into memory.  The lookup holds each key at
+    most once, so no row is multiplied.
     """
-    keys = F.broadcast(bounded.select(key).distinct())
-    matches = lookup.join(keys, on=key, how="left_semi")
-    return bounded.join(F.broadcast(matches), on=key, how="left")
+    return counts.join(lookup, on=key, how="left")
 
 
 def rounded_ratio(numerator: Column, denominator: Column, places: int) -> Column:

@@ -65,12 +65,17 @@ def frequent_items(df: DataFrame, item: str, min_share: float, count_name: str =
 
     The total includes rows whose item is NULL; NULL itself is never listed.
     Counts are exact, which satisfies any error bound an estimate would have.
+    Both the per-item counts and the total read the same aggregate, so the
+    input is scanned and shuffled once.  The NULL test is written against the
+    joined total so that Catalyst keeps it above the join instead of pushing
+    it below the shared aggregate, which would split the plan into two scans.
     """
     counts = df.groupBy(item).agg(F.count(F.lit(1)).alias(count_name))
     total = counts.agg(F.sum(count_name).alias("_total"))
+    listed = F.when(F.col("_total") > 0, F.col(item).isNotNull())
     return (
         counts.crossJoin(F.broadcast(total))
-        .where(F.col(item).isNotNull() & (F.col(count_name) >= F.col("_total") * F.lit(min_share)))
+        .where(listed & (F.col(count_name) >= F.col("_total") * F.lit(min_share)))
         .select(item, count_name)
     )
 

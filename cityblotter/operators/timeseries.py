@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cityblotter.functions.calendar import month_start
+from cityblotter.session import ensure_checkpoint_dir
 
 
 def month_index(month: Column) -> Column:
@@ -83,7 +84,13 @@ def seasonal_trend_forecast(series: DataFrame, group: Sequence[str], horizon_yea
     multiplicative month-of-year factor (the mean ratio of actual to trend in
     that calendar month).  Everything is computed with aggregates: no group's
     history is gathered into one task or onto the driver.
+
+    The monthly series is small (groups x months) and feeds several branches,
+    so it is checkpointed once to the shared checkpoint folder; otherwise the
+    optimizer folds each branch's aggregate back onto the raw scan.
     """
+    ensure_checkpoint_dir(series.sparkSession)
+    series = series.checkpoint(eager=True)
     full = fill_month_gaps(series, group, n).withColumn("t", month_index(F.col("month")).cast("double"))
     fit = full.groupBy(*group).agg(
         F.regr_slope(F.col(n).cast("double"), "t").alias("slope"),
