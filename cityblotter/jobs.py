@@ -24,7 +24,8 @@ from cityblotter.functions.locations import location_class
 from cityblotter.operators import cleaning
 from cityblotter.operators.counting import count_by, order_by_keys
 from cityblotter.operators.reports import unpadded
-from cityblotter.plans.exports import DASHBOARD_ROUTES
+from cityblotter.plans.exports import DASHBOARD_ROUTES, SOURCE_FOLDER
+from cityblotter.plans.incidents import incidents
 from cityblotter.session import build_session, path_join
 from cityblotter.sources.headers import drop_header_copies
 from cityblotter.sources.sinks import write_csv, write_json_lines, write_table, write_text_column
@@ -92,9 +93,16 @@ def clean_requests(spark: SparkSession, data_dir: str, out_dir: str, mode: str =
 
 def publish_incident_dashboard(spark: SparkSession, data_dir: str, out_dir: str,
                                mode: str = "errorifexists") -> None:
-    """Write the six incident dashboard results as JSON Lines, one folder per route."""
+    """Write the six incident dashboard results as JSON Lines, one folder per route.
+
+    Header copies are removed once into a stored Parquet table, so each count
+    reads only its own columns.
+    """
+    source = path_join(out_dir, SOURCE_FOLDER)
+    write_table(incidents(spark, data_dir), source, mode)
+    rows = spark.read.parquet(source)
     for route, query in DASHBOARD_ROUTES:
-        write_json_lines(query(spark, data_dir), path_join(out_dir, route), mode)
+        write_json_lines(query(rows), path_join(out_dir, route), mode)
 
 
 def main(argv: list[str] | None = None) -> None:

@@ -17,17 +17,19 @@ from cityblotter.plans import incidents as I
 from cityblotter.schemas import CORE_COLUMNS, INCIDENT_COLUMNS
 from cityblotter.session import path_join, shared_dir
 from cityblotter.sources.csv import read_named_csv, read_positional_csv
-from cityblotter.sources.sinks import write_csv, write_json_lines, write_text_column
+from cityblotter.sources.sinks import write_csv, write_json_lines, write_table, write_text_column
 
-# The six dashboard routes and the incident queries behind them.
+# The six dashboard routes and the incident counts behind them, each a
+# function of the header-free incident rows.
 DASHBOARD_ROUTES = (
-    ("homicides_by_year", I.homicides_by_year),
-    ("incidents_by_type_year", I.incidents_by_type_year),
-    ("arrests_by_year", I.arrests_by_year),
-    ("incidents_by_type", I.incidents_by_type),
-    ("incidents_by_location", I.incidents_by_location),
-    ("incidents_by_type_location", I.incidents_by_type_location),
+    ("homicides_by_year", I.homicides_by_year_of),
+    ("incidents_by_type_year", I.incidents_by_type_year_of),
+    ("arrests_by_year", I.arrests_by_year_of),
+    ("incidents_by_type", I.incidents_by_type_of),
+    ("incidents_by_location", I.incidents_by_location_of),
+    ("incidents_by_type_location", I.incidents_by_type_location_of),
 )
+SOURCE_FOLDER = "_incidents"
 DASHBOARD_SCHEMA = T.StructType([
     T.StructField("primarytype", T.StringType()),
     T.StructField("year_t", T.StringType()),
@@ -62,11 +64,16 @@ def publish_incident_queries_json_to(spark: SparkSession, data_dir: str, out_dir
     """Write the six dashboard results as JSON Lines, one folder per route under
     ``out_dir``, and return their union as read back.
 
-    Storage credentials for ``out_dir`` come from the deployment's Hadoop
-    configuration, never from this code.
+    The header-free incident rows are stored once as Parquet under ``out_dir``
+    (removing header copies reads every column); the six counts then read only
+    the one or two columns each needs.  Storage credentials for ``out_dir``
+    come from the deployment's Hadoop configuration, never from this code.
     """
+    source = path_join(out_dir, SOURCE_FOLDER)
+    write_table(I.incidents(spark, data_dir), source)
+    rows = spark.read.parquet(source)
     for route, query in DASHBOARD_ROUTES:
-        write_json_lines(query(spark, data_dir), path_join(out_dir, route))
+        write_json_lines(query(rows), path_join(out_dir, route))
     parts = [
         spark.read.schema(DASHBOARD_SCHEMA).json(path_join(out_dir, route))
         .select(F.lit(route).alias("route"), "primarytype", "year_t", "locationdescription", "n")

@@ -23,7 +23,14 @@ HOMICIDE_TEXT = "HOMICIDE"
 
 
 def incidents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Incident rows by header name, header copies removed, repeats kept."""
+    """Incident rows by header name, header copies removed, repeats kept.
+
+    Recognising a header copy needs every column, so a query on this frame
+    reads the whole export.  Jobs that run several counts store the header-free
+    rows once (see :func:`cityblotter.plans.exports.publish_incident_queries_json_to`)
+    and run the ``*_of`` functions on the stored table, which read only their
+    own columns.
+    """
     return drop_header_copies(read_incidents(spark, data_dir))
 
 
@@ -38,10 +45,15 @@ WHERE NOT ({' AND '.join(f"{c} IS NOT DISTINCT FROM '{c.upper()}'" for c in _INC
 """
 
 
+def homicides_by_year_of(rows: DataFrame) -> DataFrame:
+    """Incidents of type exactly 'HOMICIDE' per year text, NULL first."""
+    homicides = rows.where(F.col("primarytype") == F.lit(HOMICIDE_TEXT))
+    return order_by_keys(count_by(homicides, "year_t"), "year_t")
+
+
 def homicides_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Incidents of type exactly 'HOMICIDE' per year text, NULL first."""
-    rows = incidents(spark, data_dir).where(F.col("primarytype") == F.lit(HOMICIDE_TEXT))
-    return order_by_keys(count_by(rows, "year_t"), "year_t")
+    return homicides_by_year_of(incidents(spark, data_dir))
 
 
 HOMICIDES_BY_YEAR_SQL = f"""
@@ -50,22 +62,31 @@ WHERE primarytype = 'HOMICIDE' GROUP BY 1 ORDER BY 1 NULLS FIRST
 """
 
 
-def incidents_by_type_year(spark: SparkSession, data_dir: str) -> DataFrame:
+def incidents_by_type_year_of(rows: DataFrame) -> DataFrame:
     """Incidents per (type, year) text pair, sorted by year then type."""
-    rows = incidents(spark, data_dir)
     return order_by_keys(count_by(rows, "primarytype", "year_t"), "year_t", "primarytype")
 
 
+def incidents_by_type_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incidents per (type, year) text pair, sorted by year then type."""
+    return incidents_by_type_year_of(incidents(spark, data_dir))
+
+
 INCIDENTS_BY_TYPE_YEAR_SQL = f"""
 SELECT primarytype, year_t, count(*) AS n FROM ({INCIDENTS_SQL}) AS i
 GROUP BY 1, 2 ORDER BY year_t NULLS FIRST, primarytype NULLS FIRST
 """
 
 
+def arrests_by_year_of(rows: DataFrame) -> DataFrame:
+    """Incidents whose arrest is exactly 'True', per year text."""
+    arrests = rows.where(F.col("arrest") == F.lit(ARREST_TEXT))
+    return order_by_keys(count_by(arrests, "year_t"), "year_t")
+
+
 def arrests_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Incidents whose arrest is exactly 'True', per year text."""
-    rows = incidents(spark, data_dir).where(F.col("arrest") == F.lit(ARREST_TEXT))
-    return order_by_keys(count_by(rows, "year_t"), "year_t")
+    return arrests_by_year_of(incidents(spark, data_dir))
 
 
 ARRESTS_BY_YEAR_SQL = f"""
@@ -74,9 +95,14 @@ WHERE arrest = 'True' GROUP BY 1 ORDER BY 1 NULLS FIRST
 """
 
 
+def incidents_by_type_of(rows: DataFrame) -> DataFrame:
+    """Incidents per type text, rarest first."""
+    return order_by_count(count_by(rows, "primarytype"), "primarytype")
+
+
 def incidents_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Incidents per type text, rarest first."""
-    return order_by_count(count_by(incidents(spark, data_dir), "primarytype"), "primarytype")
+    return incidents_by_type_of(incidents(spark, data_dir))
 
 
 INCIDENTS_BY_TYPE_SQL = f"""
@@ -84,11 +110,14 @@ SELECT primarytype, count(*) AS n FROM ({INCIDENTS_SQL}) AS i GROUP BY 1 ORDER B
 """
 
 
+def incidents_by_location_of(rows: DataFrame) -> DataFrame:
+    """Incidents per location description text, rarest first."""
+    return order_by_count(count_by(rows, "locationdescription"), "locationdescription")
+
+
 def incidents_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
     """Incidents per location description text, rarest first."""
-    return order_by_count(
-        count_by(incidents(spark, data_dir), "locationdescription"), "locationdescription"
-    )
+    return incidents_by_location_of(incidents(spark, data_dir))
 
 
 INCIDENTS_BY_LOCATION_SQL = f"""
@@ -96,14 +125,18 @@ SELECT locationdescription, count(*) AS n FROM ({INCIDENTS_SQL}) AS i GROUP BY 1
 """
 
 
-def incidents_by_type_location(spark: SparkSession, data_dir: str) -> DataFrame:
+def incidents_by_type_location_of(rows: DataFrame) -> DataFrame:
     """Incidents per (type, location) text pair; no threshold, sorted by both keys."""
-    rows = incidents(spark, data_dir)
     return order_by_keys(
         count_by(rows, "primarytype", "locationdescription"), "primarytype", "locationdescription"
     )
 
 
+def incidents_by_type_location(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incidents per (type, location) text pair; no threshold, sorted by both keys."""
+    return incidents_by_type_location_of(incidents(spark, data_dir))
+
+
 INCIDENTS_BY_TYPE_LOCATION_SQL = f"""
 SELECT primarytype, locationdescription, count(*) AS n FROM ({INCIDENTS_SQL}) AS i
 GROUP BY 1, 2 ORDER BY 1 NULLS FIRST, 2 NULLS FIRST

@@ -34,3 +34,17 @@ def test_request_job(spark, tmp_path):
     jobs.clean_requests(spark, src, out)
     stored = spark.read.parquet(f"{out}/{jobs.REQUEST_TABLE}")
     assert as_multiset(stored.collect()) == as_multiset(S.clean_service_requests(spark, src).collect())
+
+
+def test_dashboard_job_reads_narrow_columns(spark, tmp_path):
+    from cityblotter.plans import incidents as I
+
+    src, out = data_dir("odd"), str(tmp_path / "dash")
+    jobs.publish_incident_dashboard(spark, src, out)
+    rows = spark.read.parquet(f"{out}/_incidents")
+    assert rows.count() == I.incidents(spark, src).count()
+    counts = I.incidents_by_type_of(rows)
+    plan = counts._jdf.queryExecution().executedPlan().toString()
+    assert "ReadSchema: struct<primarytype:string>" in plan
+    back = spark.read.schema("primarytype string, n long").json(f"{out}/incidents_by_type")
+    assert as_multiset(back.collect()) == as_multiset(I.incidents_by_type(spark, src).collect())
