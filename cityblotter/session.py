@@ -64,21 +64,24 @@ def tune_for_rule_plans(spark: SparkSession) -> None:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder named by the session.
 
-    When unset, a local-mode session gets a fresh local folder; any other master
-    must name a shared folder, because executors cannot see a local one.
+    Read from ``spark.checkpoint.dir``, else from a folder already given to
+    ``SparkContext.setCheckpointDir``.  When neither is set, a local-mode
+    session gets a fresh local folder (set through ``setCheckpointDir``, since
+    the setting itself cannot change at run time); any other master must name
+    a shared folder, because executors cannot see a local one.
     """
     root = spark.conf.get(CHECKPOINT_DIR_KEY, None)
     if root:
         return root.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
+    given = spark.sparkContext.getCheckpointDir()
+    if given:
+        return given.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError(
             f"{CHECKPOINT_DIR_KEY} is not set; name a folder every executor can reach"
         )
-    root = tempfile.mkdtemp(prefix="cityblotter-")
-    spark.conf.set(CHECKPOINT_DIR_KEY, root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="cityblotter-"))
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def shared_dir(spark: SparkSession, purpose: str) -> str:
@@ -93,7 +96,7 @@ def shared_dir(spark: SparkSession, purpose: str) -> str:
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make ``DataFrame.checkpoint()`` write under the shared checkpoint folder."""
     root = checkpoint_root(spark)
-    if spark.sparkContext.getCheckpointDir() is None:
+    if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
 
 
