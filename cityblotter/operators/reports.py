@@ -20,7 +20,7 @@ def attach_lookup(counts: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
     """``counts`` LEFT JOIN ``lookup`` on ``key``; rows without a match keep NULLs.
 
     No hint is given: the planner broadcasts the lookup when its measured size
-    is under the broadcast threshold (reference tables such as offence names
+    is under the broadcast threshold (lookup tables such as offence names
     and borough populations are) and uses a sort-merge join otherwise, so a
     large lookup is never pulled into memory.  The lookup holds each key at
     most once, so no row is multiplied.
