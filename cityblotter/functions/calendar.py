@@ -104,25 +104,33 @@ def stamp_12h_date(c: str | Column) -> Column:
     return F.when(matches(c, CLOCK_12H_STAMP), padded_date(F.substring(c, 1, 10)))
 
 
+def _clock_12h_hour(c: Column) -> Column:
+    """Hour 0..23 read from positions 12-13 and the AM/PM marker, unchecked."""
+    hh = F.substring(c, 12, 2).try_cast("int")
+    pm = F.substring(c, 21, 2) == F.lit("PM")
+    return (hh % 12) + F.when(pm, 12).otherwise(0)
+
+
 def stamp_12h_hour(c: str | Column) -> Column:
     """Hour 0..23 of a valid ``MM/DD/YYYY hh:mm:ss AM`` stamp, else NULL."""
     c = col_of(c)
-    hh = F.substring(c, 12, 2).try_cast("int")
-    pm = F.substring(c, 21, 2) == F.lit("PM")
-    hour = (hh % 12) + F.when(pm, 12).otherwise(0)
-    return F.when(stamp_12h_date(c).isNotNull(), hour)
+    return F.when(stamp_12h_date(c).isNotNull(), _clock_12h_hour(c))
 
 
 def stamp_12h_seconds(c: str | Column) -> Column:
     """Seconds since 1970-01-01 00:00 on a zone-free calendar, for a valid
-    ``MM/DD/YYYY hh:mm:ss AM`` stamp; NULL otherwise."""
+    ``MM/DD/YYYY hh:mm:ss AM`` stamp; NULL otherwise.
+
+    The date part decides validity: for an invalid stamp it is NULL and so is
+    the sum, so the clock fields are read without a second check.
+    """
     c = col_of(c)
     day = stamp_12h_date(c)
     minute = F.substring(c, 15, 2).try_cast("bigint")
     second = F.substring(c, 18, 2).try_cast("bigint")
     return (
         F.unix_date(day).cast("bigint") * 86400
-        + stamp_12h_hour(c).cast("bigint") * 3600
+        + _clock_12h_hour(c).cast("bigint") * 3600
         + minute * 60
         + second
     )

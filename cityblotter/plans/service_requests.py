@@ -194,16 +194,22 @@ def service_request_resolution_hours(spark: SparkSession, data_dir: str) -> Data
     result does not depend on the session time zone.
     """
     raw = read_service_requests(spark, data_dir)
-    timed = raw.select(
+    # Each stamp is parsed once in its own projection; it is used twice above,
+    # so the optimizer keeps the projection rather than inlining the parse.
+    stamps = raw.select(
         F.upper(blank_to_null("agency")).alias("agency"),
         stamp_12h_seconds("created_date").alias("created"),
         stamp_12h_seconds("closed_date").alias("closed"),
-    ).where(F.col("created").isNotNull() & F.col("closed").isNotNull() & (F.col("closed") >= F.col("created")))
-    hours = (F.col("closed") - F.col("created")) / F.lit(3600.0)
-    return timed.groupBy("agency").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.avg(hours).alias("mean_hours"),
-        F.max(hours).alias("max_hours"),
+    )
+    # Hours are NULL for rows without two valid stamps in order; the aggregates
+    # skip NULLs, so no filter is placed on the parsed values (a filter there
+    # would be pushed below the projection and parse every stamp again).
+    hours = F.when(F.col("closed") >= F.col("created"), (F.col("closed") - F.col("created")) / F.lit(3600.0))
+    timed = stamps.select("agency", hours.alias("hours"))
+    return (
+        timed.groupBy("agency")
+        .agg(F.count("hours").alias("n"), F.avg("hours").alias("mean_hours"), F.max("hours").alias("max_hours"))
+        .where(F.col("n") > 0)
     )
 
 
