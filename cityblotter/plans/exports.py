@@ -29,7 +29,7 @@ DASHBOARD_ROUTES = (
     ("incidents_by_location", I.incidents_by_location_of),
     ("incidents_by_type_location", I.incidents_by_type_location_of),
 )
-SOURCE_FOLDER = "_incidents"
+SOURCE_FOLDER = "incident_rows"
 DASHBOARD_SCHEMA = T.StructType([
     T.StructField("primarytype", T.StringType()),
     T.StructField("year_t", T.StringType()),

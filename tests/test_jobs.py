@@ -41,7 +41,7 @@ def test_dashboard_job_reads_narrow_columns(spark, tmp_path):
 
     src, out = data_dir("odd"), str(tmp_path / "dash")
     jobs.publish_incident_dashboard(spark, src, out)
-    rows = spark.read.parquet(f"{out}/_incidents")
+    rows = spark.read.parquet(f"{out}/incident_rows")
     assert rows.count() == I.incidents(spark, src).count()
     counts = I.incidents_by_type_of(rows)
     plan = counts._jdf.queryExecution().executedPlan().toString()
