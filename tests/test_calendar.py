@@ -6,7 +6,6 @@ import datetime as dt
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from cityblotter.functions.calendar import is_padded_date, padded_date, stamp_12h_hour, stamp_12h_seconds
 
