@@ -71,17 +71,22 @@ def kmeans_fixed_point(
 ) -> DataFrame:
     """Cluster ``(x, y)`` rows into ``min(k, distinct points)`` groups.
 
-    Seeds come from Spark ML's k-means|| on the weighted distinct points; Lloyd
-    rounds then run until the centres stop moving, so every point sits with a
-    nearest centre and every centre is the mean of its points.  An emptied
-    cluster is re-seeded at the point farthest from its centre.  Returns
+    Spark ML's k-means (k-means|| seeding, then Lloyd iterations until no
+    centre moves) runs on the weighted distinct points.  Lloyd rounds written
+    as DataFrame aggregates then confirm the fixed point, re-seeding any
+    emptied cluster at the point farthest from its centre, so every point sits
+    with a nearest centre and every centre is the mean of its points.  Returns
     ``(cluster, center_x, center_y, n)`` with ``n`` counting rows.
     """
     # The distinct points are checkpointed to the shared checkpoint folder, so
-    # the Lloyd rounds never recompute them from the export, and kept in memory
-    # for speed; a lost executor's blocks are re-read from the checkpoint.
+    # the rounds never recompute them from the export, and kept in memory for
+    # speed; a lost executor's blocks are re-read from the checkpoint.
     ensure_checkpoint_dir(df.sparkSession)
-    points = weighted_points(df, x, y).checkpoint(eager=True).persist(StorageLevel.MEMORY_AND_DISK)
+    staged = weighted_points(df, x, y).persist(StorageLevel.MEMORY_AND_DISK)
+    # Writing a checkpoint recomputes its input unless cached, so the points are
+    # cached first; the checkpointed copy is then cached for the rounds.
+    points = staged.checkpoint(eager=True).persist(StorageLevel.MEMORY_AND_DISK)
+    staged.unpersist()
     try:
         n_points = points.count()
         k = min(k, n_points)
@@ -90,7 +95,7 @@ def kmeans_fixed_point(
         if k == 0:
             return spark.createDataFrame([], schema)
         vec = VectorAssembler(inputCols=["x", "y"], outputCol="features").transform(points)
-        model = KMeans(k=k, seed=seed, weightCol="w", maxIter=20).fit(vec)
+        model = KMeans(k=k, seed=seed, weightCol="w", maxIter=100, tol=0.0).fit(vec)
         centres = [(float(c[0]), float(c[1])) for c in model.clusterCenters()]
         while len(centres) < k:
             centres.append(centres[-1])
