@@ -90,7 +90,9 @@ def seasonal_trend_forecast(series: DataFrame, group: Sequence[str], horizon_yea
     optimizer folds each branch's aggregate back onto the raw scan.
     """
     ensure_checkpoint_dir(series.sparkSession)
-    series = series.checkpoint(eager=True)
+    staged = series.persist()
+    series = staged.checkpoint(eager=True)
+    staged.unpersist()
     full = fill_month_gaps(series, group, n).withColumn("t", month_index(F.col("month")).cast("double"))
     fit = full.groupBy(*group).agg(
         F.regr_slope(F.col(n).cast("double"), "t").alias("slope"),
