@@ -41,12 +41,14 @@ def report_per_capita(spark: SparkSession, data_dir: str) -> DataFrame:
     # Kept boroughs are upper-cased members of a five-name domain, so the
     # counts side has at most five rows.
     joined = attach_lookup(counts, read_population(spark, data_dir), "boro_nm")
+    # Both ratios are undefined without a positive population.
+    known = F.col("population") > 0
     return joined.select(
         "boro_nm",
         "offences",
         "population",
-        rounded_ratio(F.col("offences"), F.col("population"), 9).alias("offences_per_resident"),
-        rounded_ratio(F.col("population"), F.col("offences"), 2).alias("residents_per_offence"),
+        F.when(known, rounded_ratio(F.col("offences"), F.col("population"), 9)).alias("offences_per_resident"),
+        F.when(known, rounded_ratio(F.col("population"), F.col("offences"), 2)).alias("residents_per_offence"),
     )
 
 
@@ -56,7 +58,8 @@ WITH c AS (SELECT upper(boro_nm) AS boro_nm, count(*) AS offences
 SELECT c.boro_nm, c.offences, p.population,
        CAST(round(CAST(c.offences AS DECIMAL(38, 18)) / nullif(p.population, 0), 9) AS DOUBLE)
          AS offences_per_resident,
-       CAST(round(CAST(p.population AS DECIMAL(38, 18)) / nullif(c.offences, 0), 2) AS DOUBLE)
+       CASE WHEN p.population > 0
+            THEN CAST(round(CAST(p.population AS DECIMAL(38, 18)) / nullif(c.offences, 0), 2) AS DOUBLE) END
          AS residents_per_offence
 FROM c LEFT JOIN population AS p ON p.boro_nm = c.boro_nm
 """

@@ -118,3 +118,22 @@ def test_row_order_does_not_matter(spark, odd):
     a = cleaning.clean_core_complaints(raw).groupBy("boro_nm").count()
     b = cleaning.clean_core_complaints(shuffled).groupBy("boro_nm").count()
     assert as_multiset(a.collect()) == as_multiset(b.collect())
+
+
+def test_per_capita_without_population(spark, tmp_path):
+    """A borough with population 0 or no population row gets NULL ratios."""
+    import shutil
+
+    folder = tmp_path / "tables"
+    folder.mkdir()
+    for name in ("complaints_raw", "offense_names"):
+        shutil.copy(f"{data_dir(ODD)}/{name}.parquet", folder / f"{name}.parquet")
+    # Made-up population rows: one zero, one missing borough (QUEENS).
+    spark.createDataFrame(
+        [("BRONX", 0), ("BROOKLYN", 2500000), ("MANHATTAN", 1600000), ("STATEN ISLAND", 470000)],
+        "boro_nm string, population long",
+    ).write.parquet(str(folder / "population.parquet"))
+    rows = {r["boro_nm"]: r for r in R.report_per_capita(spark, str(folder)).collect()}
+    assert rows["BRONX"]["offences_per_resident"] is None and rows["BRONX"]["residents_per_offence"] is None
+    assert rows["QUEENS"]["population"] is None and rows["QUEENS"]["residents_per_offence"] is None
+    assert rows["BROOKLYN"]["offences_per_resident"] > 0
