@@ -22,14 +22,17 @@ def collapse_copies(df: DataFrame, columns: Sequence[str] | None = None, name: s
     return df.groupBy(*cols).agg(F.count(F.lit(1)).alias(name))
 
 
-def repeated_keys(df: DataFrame, key: str, min_rows: int = 2) -> DataFrame:
+def repeated_keys(df: DataFrame, key: str, min_rows: int = 2, skip_blank: bool = False) -> DataFrame:
     """Keys on at least ``min_rows`` rows: ``rows`` and distinct ``versions``.
 
-    Rows with a blank (NULL or '') key are left out.  ``versions`` counts
-    distinct rows over all columns, so 1 means every row is an exact copy.
+    ``versions`` counts distinct rows over all columns, so 1 means every row is
+    an exact copy.  A NULL key is never reported; with ``skip_blank=True`` rows
+    whose key is '' are left out too, otherwise '' is a key like any other.
     """
-    keyed = df.where(F.col(key).isNotNull() & (F.col(key) != F.lit("")))
-    distinct_rows = collapse_copies(keyed)
+    keep = F.col(key).isNotNull()
+    if skip_blank:
+        keep = keep & (F.col(key) != F.lit(""))
+    distinct_rows = collapse_copies(df.where(keep))
     return (
         distinct_rows.groupBy(key)
         .agg(F.sum("copies").cast("bigint").alias("rows"), F.count(F.lit(1)).alias("versions"))

@@ -48,7 +48,7 @@ FROM ({C.CLEAN_CORE_COMPLAINTS_SQL}) AS kept GROUP BY ALL
 
 def repeated_complaint_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Complaint numbers on two or more raw rows and their distinct versions."""
-    return repeated_keys(C.raw_complaints(spark, data_dir), "cmplnt_num")
+    return repeated_keys(C.raw_complaints(spark, data_dir), "cmplnt_num", skip_blank=True)
 
 
 REPEATED_COMPLAINT_NUMBERS_SQL = f"""

@@ -46,10 +46,13 @@ def test_collapse_and_repeated_keys(spark):
     df = spark.createDataFrame(rows, SCHEMA).repartition(5)
     copies = collections.Counter(rows)
     assert as_multiset(collapse_copies(df).collect()) == as_multiset([(*r, c) for r, c in copies.items()])
-    per_key_rows = collections.Counter(r[0] for r in rows if r[0])
-    per_key_versions = collections.Counter(r[0] for r in copies if r[0])
-    want = [(k, n, per_key_versions[k]) for k, n in per_key_rows.items() if n >= 2]
-    assert as_multiset(repeated_keys(df, "k").collect()) == as_multiset(want)
+    for skip_blank in (False, True):
+        keep = (lambda k: bool(k)) if skip_blank else (lambda k: k is not None)
+        per_key_rows = collections.Counter(r[0] for r in rows if keep(r[0]))
+        per_key_versions = collections.Counter(r[0] for r in copies if keep(r[0]))
+        want = [(k, n, per_key_versions[k]) for k, n in per_key_rows.items() if n >= 2]
+        got = repeated_keys(df, "k", skip_blank=skip_blank).collect()
+        assert as_multiset(got) == as_multiset(want)
 
 
 def test_top_k_per_group_matches_sorting(spark):
