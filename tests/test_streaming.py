@@ -65,6 +65,9 @@ def test_running_counts_resume_without_double_counting(spark, tmp_path):
     batch = cleaning.clean_core_complaints(spark.createDataFrame(rows, schema())).groupBy("boro_nm").agg(
         F.count(F.lit(1)).alias("n"))
     assert as_multiset(S.current_counts(spark, table, ["boro_nm"]).collect()) == as_multiset(batch.collect())
+    compacted = str(tmp_path / "compacted")
+    S.compact_counts(spark, table, ["boro_nm"], compacted)
+    assert as_multiset(S.current_counts(spark, compacted, ["boro_nm"]).collect()) == as_multiset(batch.collect())
 
 
 def test_watermark_drops_late_days(spark, tmp_path):
