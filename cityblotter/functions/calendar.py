@@ -59,12 +59,6 @@ def padded_date(c: str | Column) -> Column:
     return F.when(is_padded_date(c), F.make_date(year, month, day))
 
 
-def loose_date(c: str | Column) -> Column:
-    """A real calendar date written ``M/D/YYYY`` with or without padding."""
-    c = col_of(c)
-    return F.when(matches(c, DATE_SHAPE), F.try_to_date(c, "M/d/yyyy"))
-
-
 def date_in_years(c: str | Column, first_year: int, last_year: int) -> Column:
     """Padded real date whose year lies in ``first_year..last_year``; never NULL."""
     c = col_of(c)

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cityblotter.functions.calendar import month_start, padded_date
+from cityblotter.functions.calendar import padded_date
 from cityblotter.functions.text import blank_to_null
 from cityblotter.operators.counting import count_by, top_k
 from cityblotter.operators.duplicates import collapse_copies, repeated_keys
@@ -19,6 +19,7 @@ from cityblotter.operators.sketches import (
 from cityblotter.operators.spatial import decimal_in_range, floor_scaled, kmeans_fixed_point
 from cityblotter.operators.timeseries import (
     change_from_previous_month,
+    monthly_counts,
     high_days,
     seasonal_trend_forecast,
     trailing_total,
@@ -59,8 +60,9 @@ WHERE coalesce(cmplnt_num, '') <> '' GROUP BY cmplnt_num HAVING count(*) >= 2
 
 
 def _borough_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Kept complaints per upper-cased borough and report month."""
     kept = C.core_complaints(spark, data_dir)
-    return count_by(kept, F.upper("boro_nm").alias("boro_nm"), month_start(padded_date("rpt_dt")).alias("month"))
+    return monthly_counts(kept, [F.upper("boro_nm").alias("boro_nm")], padded_date("rpt_dt"))
 
 
 def rolling_12_month_complaints_by_borough(spark: SparkSession, data_dir: str) -> DataFrame:

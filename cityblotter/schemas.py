@@ -46,17 +46,6 @@ INCIDENT_COLUMNS: tuple[str, ...] = (
     "latitude", "longitude",
 )
 
-# Lookups.
-POPULATION_SCHEMA = T.StructType([
-    T.StructField("boro_nm", T.StringType(), False),
-    T.StructField("population", T.LongType(), False),
-])
-OFFENSE_NAMES_SCHEMA = T.StructType([
-    T.StructField("ky_cd", T.StringType(), False),
-    T.StructField("description", T.StringType(), False),
-])
-
-
 def text_schema(columns: tuple[str, ...] | list[str]) -> T.StructType:
     """An all-string, all-nullable schema: exports are text, never inferred."""
     return T.StructType([T.StructField(c, T.StringType(), True) for c in columns])
