@@ -48,3 +48,10 @@ def test_dashboard_job_reads_narrow_columns(spark, tmp_path):
     assert "ReadSchema: struct<primarytype:string>" in plan
     back = spark.read.schema("primarytype string, n long").json(f"{out}/incidents_by_type")
     assert as_multiset(back.collect()) == as_multiset(I.incidents_by_type(spark, src).collect())
+
+
+def test_command_line_runs_a_job(spark, tmp_path):
+    out = str(tmp_path / "cli")
+    jobs.main(["clean-requests", data_dir("odd"), out])
+    stored = spark.read.parquet(f"{out}/{jobs.REQUEST_TABLE}")
+    assert stored.count() == S.clean_service_requests(spark, data_dir("odd")).count()
