@@ -18,7 +18,7 @@ from cityblotter.functions.calendar import (
     padded_date,
     weekday_of,
 )
-from cityblotter.functions.rules import core_rules
+from cityblotter.functions.rules import core_rules, full_rules
 from cityblotter.functions.text import blank_to_null, is_blank
 from cityblotter.operators import cleaning
 from cityblotter.operators.counting import count_by, order_by_keys
@@ -47,8 +47,16 @@ def core_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def full_complaints(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
-    """Rows the full cleaner keeps (24 columns, repeats kept)."""
-    return cleaning.clean_full_complaints(raw_complaints(spark, data_dir), strict)
+    """Rows the full cleaner keeps (24 columns, repeats kept).
+
+    Header copies are recognised on the 16 gated columns, so a query that
+    needs only a few of the other columns does not read the long free-text
+    ones.  The result equals a comparison over all 24: a row holding the
+    header names in the gated columns fails the complaint-number gate anyway.
+    """
+    raw = read_complaints(spark, data_dir)
+    rows = drop_header_copies(raw, columns=list(full_rules(strict)))
+    return cleaning.clean_full_complaints(rows, strict)
 
 
 # ---------------------------------------------------------------- cleaning

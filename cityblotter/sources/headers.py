@@ -23,6 +23,15 @@ def is_header_copy(columns: Sequence[str], names: Sequence[str] | None = None) -
     return cond
 
 
-def drop_header_copies(df: DataFrame, names: Sequence[str] | None = None) -> DataFrame:
-    """Every row except header copies; repeats of data rows are kept."""
-    return df.where(~is_header_copy(df.columns, names))
+def drop_header_copies(
+    df: DataFrame, names: Sequence[str] | None = None, columns: Sequence[str] | None = None
+) -> DataFrame:
+    """Every row except header copies; repeats of data rows are kept.
+
+    ``columns`` limits the comparison to some columns (all by default).  That is
+    exact only when any row matching the header on those columns is rejected
+    later anyway, as validity gates reject a header's complaint number; it lets
+    the scan skip the other columns when the query does not need them.
+    """
+    cols = list(columns) if columns is not None else df.columns
+    return df.where(~is_header_copy(cols, names))

@@ -62,3 +62,10 @@ def test_count_scan_reads_only_needed_columns(spark):
 def test_top_k_per_group_limits_before_the_shuffle(spark):
     plan = physical(R.top_offense_codes_per_borough(spark, data_dir("sf0.01")))
     assert "WindowGroupLimit" in plan
+
+
+def test_full_cleaner_counts_skip_free_text(spark):
+    spark.conf.set("spark.sql.maxMetadataStringLength", "100000")
+    plan = physical(C.complaints_by_premises(spark, data_dir("sf0.01")))
+    read = plan.split("ReadSchema: struct<", 1)[1].split(">", 1)[0]
+    assert "pd_desc" not in read and "ofns_desc" not in read and "premises_desc" in read
