@@ -20,6 +20,27 @@ def count_by(df: DataFrame, *keys: str | Column, name: str = "n") -> DataFrame:
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
 
 
+def count_by_excluding(df: DataFrame, keys: Sequence[str], excluded: Column, name: str = "n") -> DataFrame:
+    """``count_by`` over the rows that do not match ``excluded``, computed as
+    the counts of all rows minus the counts of the excluded rows.
+
+    Used when deciding ``excluded`` needs many columns but the excluded rows
+    are rare and findable by pushed-down equality filters (header copies): the
+    main count reads only the key columns, the excluded rows are found with
+    Parquet statistics skipping most of the file, and the two small aggregates
+    are joined NULL-safely on the keys.  Keys left with no rows are dropped.
+    """
+    total = count_by(df, *keys, name=name).alias("t")
+    removed = count_by(df.where(excluded), *keys, name="_removed").alias("r")
+    cond = None
+    for k in keys:
+        c = F.col(f"t.{k}").eqNullSafe(F.col(f"r.{k}"))
+        cond = c if cond is None else cond & c
+    joined = total.join(removed, on=cond, how="left")
+    remaining = (F.col(f"t.{name}") - F.coalesce(F.col("r._removed"), F.lit(0))).alias(name)
+    return joined.select(*[F.col(f"t.{k}").alias(k) for k in keys], remaining).where(F.col(name) > 0)
+
+
 def order_by_keys(df: DataFrame, *keys: str) -> DataFrame:
     """Ascending by the keys, NULLs first; text sorts as text."""
     return df.orderBy(*[F.col(k).asc_nulls_first() for k in keys])

@@ -12,24 +12,37 @@ from pyspark.sql import functions as F
 
 from cityblotter.functions.calendar import stamp_12h_date
 from cityblotter.functions.text import is_blank
-from cityblotter.operators.counting import count_by, order_by_count, order_by_keys, top_k_per_group
+from cityblotter.operators.counting import (
+    count_by,
+    count_by_excluding,
+    order_by_count,
+    order_by_keys,
+    top_k_per_group,
+)
 from cityblotter.operators.duplicates import repeated_keys
 from cityblotter.operators.sketches import approx_distinct_per_group
-from cityblotter.sources.headers import drop_header_copies
+from cityblotter.schemas import INCIDENT_COLUMNS
+from cityblotter.sources.headers import drop_header_copies, is_header_copy
 from cityblotter.sources.tables import read_incidents
 
 ARREST_TEXT = "True"
 HOMICIDE_TEXT = "HOMICIDE"
 
 
+def _header():
+    """Header-copy test over every incident column."""
+    return is_header_copy(INCIDENT_COLUMNS)
+
+
 def incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Incident rows by header name, header copies removed, repeats kept.
 
     Recognising a header copy needs every column, so a query on this frame
-    reads the whole export.  Jobs that run several counts store the header-free
-    rows once (see :func:`cityblotter.plans.exports.publish_incident_queries_json_to`)
-    and run the ``*_of`` functions on the stored table, which read only their
-    own columns.
+    reads the whole export.  The counts below avoid that with
+    :func:`~cityblotter.operators.counting.count_by_excluding`; jobs that run
+    several counts store the header-free rows once (see
+    :func:`cityblotter.plans.exports.publish_incident_queries_json_to`) and run
+    the ``*_of`` functions on the stored table.
     """
     return drop_header_copies(read_incidents(spark, data_dir))
 
@@ -69,7 +82,8 @@ def incidents_by_type_year_of(rows: DataFrame) -> DataFrame:
 
 def incidents_by_type_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Incidents per (type, year) text pair, sorted by year then type."""
-    return incidents_by_type_year_of(incidents(spark, data_dir))
+    counts = count_by_excluding(read_incidents(spark, data_dir), ["primarytype", "year_t"], _header())
+    return order_by_keys(counts, "year_t", "primarytype")
 
 
 INCIDENTS_BY_TYPE_YEAR_SQL = f"""
@@ -102,7 +116,8 @@ def incidents_by_type_of(rows: DataFrame) -> DataFrame:
 
 def incidents_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Incidents per type text, rarest first."""
-    return incidents_by_type_of(incidents(spark, data_dir))
+    counts = count_by_excluding(read_incidents(spark, data_dir), ["primarytype"], _header())
+    return order_by_count(counts, "primarytype")
 
 
 INCIDENTS_BY_TYPE_SQL = f"""
@@ -117,7 +132,8 @@ def incidents_by_location_of(rows: DataFrame) -> DataFrame:
 
 def incidents_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
     """Incidents per location description text, rarest first."""
-    return incidents_by_location_of(incidents(spark, data_dir))
+    counts = count_by_excluding(read_incidents(spark, data_dir), ["locationdescription"], _header())
+    return order_by_count(counts, "locationdescription")
 
 
 INCIDENTS_BY_LOCATION_SQL = f"""
@@ -134,7 +150,10 @@ def incidents_by_type_location_of(rows: DataFrame) -> DataFrame:
 
 def incidents_by_type_location(spark: SparkSession, data_dir: str) -> DataFrame:
     """Incidents per (type, location) text pair; no threshold, sorted by both keys."""
-    return incidents_by_type_location_of(incidents(spark, data_dir))
+    counts = count_by_excluding(
+        read_incidents(spark, data_dir), ["primarytype", "locationdescription"], _header()
+    )
+    return order_by_keys(counts, "primarytype", "locationdescription")
 
 
 INCIDENTS_BY_TYPE_LOCATION_SQL = f"""
@@ -178,8 +197,8 @@ FROM t WHERE ts IS NOT NULL GROUP BY 1, 2
 
 def top_locations_per_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three most frequent non-blank locations of each non-blank type."""
-    rows = incidents(spark, data_dir).where(~is_blank("primarytype") & ~is_blank("locationdescription"))
-    counts = count_by(rows, "primarytype", "locationdescription")
+    rows = read_incidents(spark, data_dir).where(~is_blank("primarytype") & ~is_blank("locationdescription"))
+    counts = count_by_excluding(rows, ["primarytype", "locationdescription"], _header())
     top = top_k_per_group(counts, ["primarytype"], [F.desc("n"), F.asc("locationdescription")], 3)
     return top.select("primarytype", "rank", "locationdescription", "n")
 

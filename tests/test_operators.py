@@ -109,3 +109,17 @@ def test_monthly_windows_skip_missing_months(spark):
     assert change[("A", "2010-04-01")] == (0, 1)
     assert change[("A", "2011-01-01")] == (0, 2)
     assert change[("B", "2010-02-01")] == (0, 4)
+
+
+def test_count_by_excluding_matches_filtering(spark):
+    from cityblotter.operators.counting import count_by_excluding
+
+    rows = skewed_rows()
+    # Made-up header-like rows, some matching the excluded pattern exactly.
+    rows += [("K", "V", "W")] * 4 + [("K", "V", "1"), (None, "V", "W")]
+    df = spark.createDataFrame(rows, SCHEMA).repartition(4)
+    excluded = (F.col("k") == "K") & (F.col("v") == "V") & (F.col("w") == "W")
+    got = count_by_excluding(df, ["k", "v"], excluded).collect()
+    kept = [r for r in rows if r != ("K", "V", "W")]
+    want = collections.Counter((r[0], r[1]) for r in kept)
+    assert as_multiset(got) == as_multiset([(k, v, n) for (k, v), n in want.items()])

@@ -69,3 +69,13 @@ def test_full_cleaner_counts_skip_free_text(spark):
     plan = physical(C.complaints_by_premises(spark, data_dir("sf0.01")))
     read = plan.split("ReadSchema: struct<", 1)[1].split(">", 1)[0]
     assert "pd_desc" not in read and "ofns_desc" not in read and "premises_desc" in read
+
+
+def test_incident_counts_read_only_their_columns(spark):
+    spark.conf.set("spark.sql.maxMetadataStringLength", "100000")
+    plan = physical(I.incidents_by_type(spark, data_dir("sf0.01")))
+    schemas = [part.split(">", 1)[0] for part in plan.split("ReadSchema: struct<")[1:]]
+    assert "primarytype:string" in schemas
+    # The header branch reads every column, but only where pushed equality
+    # filters let Parquet statistics keep a row group.
+    assert "EqualNullSafe(id,ID)" in plan
