@@ -20,7 +20,9 @@ def count_by(df: DataFrame, *keys: str | Column, name: str = "n") -> DataFrame:
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
 
 
-def count_by_excluding(df: DataFrame, keys: Sequence[str], excluded: Column, name: str = "n") -> DataFrame:
+def count_by_excluding(
+    df: DataFrame, keys: Sequence[str], excluded: Column, name: str = "n", extra: Sequence[Column] = ()
+) -> DataFrame:
     """``count_by`` over the rows that do not match ``excluded``, computed as
     the counts of all rows minus the counts of the excluded rows.
 
@@ -29,8 +31,10 @@ def count_by_excluding(df: DataFrame, keys: Sequence[str], excluded: Column, nam
     main count reads only the key columns, the excluded rows are found with
     Parquet statistics skipping most of the file, and the two small aggregates
     are joined NULL-safely on the keys.  Keys left with no rows are dropped.
+    ``extra`` aggregates are computed over all rows and kept as they are, so
+    they must be ones the excluded rows cannot change.
     """
-    total = count_by(df, *keys, name=name).alias("t")
+    total = df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name), *extra).alias("t")
     removed = count_by(df.where(excluded), *keys, name="_removed").alias("r")
     cond = None
     for k in keys:
@@ -38,7 +42,8 @@ def count_by_excluding(df: DataFrame, keys: Sequence[str], excluded: Column, nam
         cond = c if cond is None else cond & c
     joined = total.join(removed, on=cond, how="left")
     remaining = (F.col(f"t.{name}") - F.coalesce(F.col("r._removed"), F.lit(0))).alias(name)
-    return joined.select(*[F.col(f"t.{k}").alias(k) for k in keys], remaining).where(F.col(name) > 0)
+    extras = [F.col(f"t.{c}") for c in total.columns if c not in (*keys, name)]
+    return joined.select(*[F.col(f"t.{k}").alias(k) for k in keys], remaining, *extras).where(F.col(name) > 0)
 
 
 def order_by_keys(df: DataFrame, *keys: str) -> DataFrame:

@@ -164,11 +164,11 @@ GROUP BY 1, 2 ORDER BY 1 NULLS FIRST, 2 NULLS FIRST
 
 def arrest_rate_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per type text: incidents, arrests (exactly 'True') and their ratio."""
-    rows = incidents(spark, data_dir)
-    return rows.groupBy("primarytype").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.count(F.when(F.col("arrest") == F.lit(ARREST_TEXT), 1)).alias("arrests"),
-    ).withColumn("arrest_rate", F.col("arrests") / F.col("n"))
+    # A header copy's arrest text is its column name, never 'True', so only the
+    # row count needs the header copies taken out.
+    arrests = F.count(F.when(F.col("arrest") == F.lit(ARREST_TEXT), 1)).alias("arrests")
+    counts = count_by_excluding(read_incidents(spark, data_dir), ["primarytype"], _header(), extra=[arrests])
+    return counts.withColumn("arrest_rate", F.col("arrests") / F.col("n"))
 
 
 ARREST_RATE_BY_TYPE_SQL = f"""
