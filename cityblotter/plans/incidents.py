@@ -66,6 +66,8 @@ def homicides_by_year_of(rows: DataFrame) -> DataFrame:
 
 def homicides_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Incidents of type exactly 'HOMICIDE' per year text, NULL first."""
+    # The type equality rules out header copies, so Catalyst folds the header
+    # test away and the scan reads only the type and year columns.
     return homicides_by_year_of(incidents(spark, data_dir))
 
 
@@ -100,6 +102,7 @@ def arrests_by_year_of(rows: DataFrame) -> DataFrame:
 
 def arrests_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Incidents whose arrest is exactly 'True', per year text."""
+    # As for homicides, the arrest equality folds the header test away.
     return arrests_by_year_of(incidents(spark, data_dir))
 
 
