@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cityblotter.llm import language_id, ngram_join, packing, pii
+from cityblotter.llm import language_id, ngram_join, packing, pii, suffix_arrays, word_graph
 from cityblotter.session import path_join
 
 
@@ -48,3 +48,15 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = [count(k).alias(f"n_{k}") for k in base]
     digest = F.sha2(pii.span_text(F.filter("spans", lambda s: s["kind"].isin(base))), 256)
     return docs.select("doc_id", *counts, digest.alias("base_sha256"), pii.span_text(F.col("spans")).alias("spans"))
+
+
+def without_repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without strings of 200 bytes that occur elsewhere."""
+    kept = suffix_arrays.without_repeated_bytes(_table(spark, data_dir, "documents"), size=200)
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without passages of 35 words that occur elsewhere."""
+    kept = word_graph.without_repeated_words(_table(spark, data_dir, "documents"), k=35)
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept_text").cast("binary"), 256).alias("kept_sha256"))
