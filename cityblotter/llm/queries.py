@@ -10,7 +10,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cityblotter.llm import language_id, ngram_join, packing, pii, suffix_arrays, word_graph
+from cityblotter.llm import (
+    decontamination,
+    html_text,
+    language_id,
+    ngram_join,
+    packing,
+    pii,
+    suffix_arrays,
+    vector_copies,
+    word_graph,
+)
 from cityblotter.session import path_join
 
 
@@ -60,3 +70,19 @@ def without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without passages of 35 words that occur elsewhere."""
     kept = word_graph.without_repeated_words(_table(spark, data_dir, "documents"), k=35)
     return kept.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept_text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = _table(spark, data_dir, "pages").select("page_id", "url", "html")
+    return html_text.with_main_text(pages).select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def near_copy_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Embedding vectors with their near copies of the same label."""
+    return vector_copies.vector_components(_table(spark, data_dir, "embeddings"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Benchmark items found in documents, one row per document and item."""
+    return decontamination.benchmark_matches(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
