@@ -42,37 +42,31 @@ def suffix_ranks(data: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
     multiple of eight; the end of the data sorts first.
     """
     n = len(data)
-    key = _eight_bytes(data)
-    order = np.argsort(key, kind="stable")
-    rank = _ranks(key[order], order, np.zeros(n, np.int64), np.arange(n))
+    keys = _eight_bytes(data)
+    order = np.argsort(keys)
+    rank = np.empty(n + 1, np.int64)
+    rank[n] = -1  # past the end
+    tied = _settle(keys[order], order, np.arange(n), rank)
     known = 8
-    while known < depth:
+    while known < depth and len(tied):
         step = min(known, depth - known)
-        sizes = np.bincount(rank, minlength=n)
-        tied = np.flatnonzero(sizes[rank[order]] > 1)  # places in the order that are not settled
-        if not len(tied):
-            break
         own = order[tied]
-        after = np.minimum(own + step, n)
-        behind = np.append(rank, -1)[after]
-        places = np.lexsort((behind, rank[own]))
+        # Only suffixes that still tie are sorted again, by the ranks of what follows.
+        keys = rank[own] * (n + 1) + rank[np.minimum(own + step, n)] + 1
+        places = np.argsort(keys)
         order[tied] = own[places]
-        settled = rank.copy()
-        _refine(order[tied], rank, behind[places], tied, settled)
-        rank = settled
+        tied = _settle(keys[places], order[tied], tied, rank)
         known += step
-    return order, rank
+    return order, rank[:n]
 
 
-def _ranks(keys: np.ndarray, order: np.ndarray, rank: np.ndarray, places: np.ndarray) -> np.ndarray:
-    first = np.append(True, keys[1:] != keys[:-1])
-    rank[order] = places[np.maximum.accumulate(np.where(first, np.arange(len(keys)), 0))]
-    return rank
-
-
-def _refine(own: np.ndarray, rank: np.ndarray, behind: np.ndarray, places: np.ndarray, out: np.ndarray) -> None:
-    first = np.append(True, (rank[own][1:] != rank[own][:-1]) | (behind[1:] != behind[:-1]))
-    out[own] = places[np.maximum.accumulate(np.where(first, np.arange(len(own)), 0))]
+def _settle(keys: np.ndarray, suffixes: np.ndarray, places: np.ndarray, rank: np.ndarray) -> np.ndarray:
+    """Give suffixes sorted by ``keys`` the first place of their group; return the places still tied."""
+    new = np.append(True, keys[1:] != keys[:-1])
+    starts = np.flatnonzero(new)
+    sizes = np.diff(np.append(starts, len(keys)))
+    rank[suffixes] = np.repeat(places[starts], sizes)
+    return places[np.repeat(sizes > 1, sizes)]
 
 
 def _gram_hashes(data: np.ndarray, size: int) -> np.ndarray:
@@ -171,42 +165,56 @@ def repeated_runs(pieces: list[bytes], counts: np.ndarray, size: int) -> tuple[n
 
 
 def _search_shards(size: int):
-    """Repeated runs of the pieces of whole grams, about ``SHARD_BYTES`` of distinct ones at a time."""
+    """Repeated runs of the pieces of whole grams, about ``SHARD_BYTES`` of distinct ones at a time.
+
+    A string's gram depends on its content, so it can only occur in pieces of one
+    gram.  Where all of these are equal, there is nothing to sort.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Where each distinct piece stands, until it is seen again; copies are reported at once.
-        first: dict[bytes, tuple[int, int] | None] = {}
+        shard: list[tuple[bytes, tuple[int, int] | None]] = []
+        group: dict[bytes, tuple[int, int] | None] = {}
         found: list[tuple[int, int, int]] = []
         held, last = 0, None
 
+        def end_group() -> None:
+            nonlocal held
+            if len(group) > 1:
+                shard.extend(group.items())
+                held += sum(map(len, group))
+            group.clear()
+
         def flush() -> pa.RecordBatch:
             nonlocal held
-            pieces = list(first)
-            if len(pieces) > 1:
-                places = list(first.values())
-                counts = np.array([1 if place else 2 for place in places])
-                for i, start, end in zip(*(x.tolist() for x in repeated_runs(pieces, counts, size)), strict=True):
-                    if places[i]:
-                        found.append((places[i][0], places[i][1] + start, places[i][1] + end))
+            if shard:
+                counts = np.array([1 if place else 2 for _, place in shard])
+                for i, start, end in zip(*(x.tolist() for x in repeated_runs([p for p, _ in shard], counts, size)), strict=True):
+                    if place := shard[i][1]:
+                        found.append((place[0], place[1] + start, place[1] + end))
             columns = np.array(found, np.int64).reshape(-1, 3)
-            first.clear()
+            shard.clear()
             found.clear()
             held = 0
             return pa.record_batch({"doc": columns[:, 0], "start": columns[:, 1], "end": columns[:, 2]})
 
         for batch in batches:
             for gram, doc, start, piece in zip(*(batch.column(c).to_pylist() for c in ("gram", "doc", "start", "piece")), strict=True):
-                if held > SHARD_BYTES and gram != last:
-                    yield flush()
-                last = gram
-                if piece not in first:
-                    first[piece] = (doc, start)
-                    held += len(piece)
+                if gram != last:
+                    end_group()
+                    last = gram
+                    if held > SHARD_BYTES:
+                        yield flush()
+                if piece not in group:
+                    group[piece] = (doc, start)
                     continue
-                if first[piece]:
-                    found.append((*first[piece], first[piece][1] + len(piece)))
-                    first[piece] = None
+                if before := group[piece]:
+                    found.append((*before, before[1] + len(piece)))
+                    group[piece] = None
                 found.append((doc, start, start + len(piece)))
+            if len(found) > 100_000:
+                yield flush()
+        end_group()
         yield flush()
 
     return run
