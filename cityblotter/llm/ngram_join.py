@@ -144,7 +144,7 @@ def _meetings(percent: int):
                 main = int(np.bincount(label).argmax())
             if i >= 8 and label[i] == label[main]:
                 continue
-            fits = (np.bitwise_count(sketch ^ sketch[i]) <= SKETCH_DIFFERENCE) & (100 * np.minimum(n, n[i]) >= percent * np.maximum(n, n[i]))
+            fits = (np.bitwise_count((sketch ^ sketch[i]).view(np.uint64)) <= SKETCH_DIFFERENCE) & (100 * np.minimum(n, n[i]) >= percent * np.maximum(n, n[i]))
             fits = np.flatnonzero(fits)
             touched, first = np.unique(label[fits], return_index=True)
             for j in fits[first[touched != label[i]]]:
