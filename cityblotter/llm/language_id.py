@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 UNDETERMINED = "und"
 # Bounds of the training sample: texts per language, and bytes of frequent words
 # kept from them.
-SAMPLE_TEXTS = 2_000
+SAMPLE_TEXTS = 1_000
 DICTIONARY_BYTES = 8_000
 # Long texts are compressed in pieces of this many bytes, so that a language's
 # dictionary, not the text's own beginning, explains every part of it.
