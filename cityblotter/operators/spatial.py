@@ -35,7 +35,7 @@ def floor_scaled(c: str | Column, digits: int = 2) -> Column:
     integer = F.split(body, r"\.").getItem(0).try_cast("bigint")
     fraction = F.coalesce(F.get(F.split(body, r"\."), 1), F.lit(""))
     head = F.rpad(fraction, digits, "0").substr(1, digits).try_cast("bigint")
-    rest_nonzero = F.substring(fraction, digits + 1, 1 << 20).rlike("[1-9]")
+    rest_nonzero = fraction.rlike(rf"^[0-9]{{{digits}}}[0-9]*[1-9]")
     magnitude = integer * (10 ** digits) + head
     return F.when(negative, -magnitude - F.when(rest_nonzero, 1).otherwise(0)).otherwise(magnitude)
 
@@ -67,7 +67,7 @@ def _means(assigned: DataFrame) -> dict[int, tuple[float, float, int]]:
 
 
 def kmeans_fixed_point(
-    df: DataFrame, x: str, y: str, k: int, seed: int = 7, max_rounds: int = 500, tol: float = 1e-12
+    df: DataFrame, x: str, y: str, k: int, seed: int = 7, tol: float = 1e-9
 ) -> DataFrame:
     """Cluster ``(x, y)`` rows into ``min(k, distinct points)`` groups.
 
@@ -75,7 +75,9 @@ def kmeans_fixed_point(
     centre moves) runs on the weighted distinct points.  Lloyd rounds written
     as DataFrame aggregates then confirm the fixed point, re-seeding any
     emptied cluster at the point farthest from its centre, so every point sits
-    with a nearest centre and every centre is the mean of its points.  Returns
+    with a nearest centre and every centre is the mean of its points.  The rounds
+    end when no centre moves by more than ``tol``, which lies above the noise of
+    distributed sums.  Returns
     ``(cluster, center_x, center_y, n)`` with ``n`` counting rows.
     """
     # The distinct points are checkpointed to the shared checkpoint folder, so
@@ -100,7 +102,7 @@ def kmeans_fixed_point(
         while len(centres) < k:
             centres.append(centres[-1])
         means: dict[int, tuple[float, float, int]] = {}
-        for _ in range(max_rounds):
+        while True:
             assigned = _assign(points, centres)
             means = _means(assigned)
             missing = [i for i in range(k) if i not in means]
