@@ -41,7 +41,7 @@ DASHBOARD_SCHEMA = T.StructType([
 def export_core_complaints_csv_to(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """Write kept core complaints as headerless quoted CSV parts; read them back."""
     write_csv(C.core_complaints(spark, data_dir), out_dir, header=False)
-    return read_positional_csv(spark, out_dir, CORE_COLUMNS, header=False)
+    return read_positional_csv(spark, out_dir, CORE_COLUMNS, header=False, multi_line=True)
 
 
 def export_core_complaints_csv(spark: SparkSession, data_dir: str) -> DataFrame:

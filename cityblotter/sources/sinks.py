@@ -12,14 +12,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+# Files whose fields may hold line breaks can't be split when they are read, so each
+# is kept small enough for one task.
+RECORDS_PER_FILE = 500_000
+
+
 def write_csv(df: DataFrame, path: str, header: bool = False, mode: str = "errorifexists") -> None:
-    """A folder of comma-separated part files, one column per field."""
+    """A folder of comma-separated part files, one column per field.
+
+    Line breaks inside a field stay as they are; read them with ``multi_line=True``.
+    """
     (
         df.write.mode(mode)
         .option("header", "true" if header else "false")
         .option("sep", ",")
         .option("quote", '"')
         .option("escape", '"')
+        .option("lineSep", "\n")
+        .option("maxRecordsPerFile", RECORDS_PER_FILE)
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
         .csv(path)

@@ -90,3 +90,11 @@ def test_writers_never_trim(spark, tmp_path):
     assert spark.read.options(ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false").csv(
         out
     ).select(F.col("_c0")).first()[0] == "  x  "
+
+
+def test_csv_round_trip_keeps_line_breaks(spark, tmp_path):
+    # Made-up values with every kind of line break.
+    rows = [("a\nb", "1"), ("c\rd", "2"), ("e\r\nf", "3"), ('g "h",', None)]
+    write_csv(spark.createDataFrame(rows, "v string, n string"), str(tmp_path / "out"))
+    back = read_positional_csv(spark, str(tmp_path / "out"), ["v", "n"], header=False, multi_line=True)
+    assert sorted((r.v, r.n or None) for r in back.collect()) == sorted(rows)
