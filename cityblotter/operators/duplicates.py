@@ -1,11 +1,10 @@
 """Exact copies and re-exported keys.
 
-Both jobs first collapse exact copies with a partial aggregate over every
-column, so a row repeated millions of times costs one shuffled row per task.
-Counting versions per key is then a second partial aggregate on the much
-smaller table of distinct rows; a hot key is again pre-aggregated map-side
-instead of being gathered whole in one task.  NULL equals NULL throughout, as
-in SQL grouping.
+Copies are collapsed with a partial aggregate over every column, so a row repeated
+millions of times costs one shuffled row per task.  Versions per key are counted on
+a digest of each row, so free text never crosses a shuffle.  A hot key is
+pre-aggregated map-side instead of being gathered whole in one task.  NULL equals
+NULL throughout, as in SQL grouping, and differs from an empty text.
 """
 
 from __future__ import annotations
@@ -32,7 +31,9 @@ def repeated_keys(df: DataFrame, key: str, min_rows: int = 2, skip_blank: bool =
     keep = F.col(key).isNotNull()
     if skip_blank:
         keep = keep & (F.col(key) != F.lit(""))
-    distinct_rows = collapse_copies(df.where(keep))
+    # JSON leaves NULL fields out and keeps empty ones, so the two stay apart.
+    digest = F.unhex(F.sha2(F.to_json(F.struct(*df.columns)), 256))
+    distinct_rows = collapse_copies(df.where(keep).select(key, digest.alias("digest")))
     return (
         distinct_rows.groupBy(key)
         .agg(F.sum("copies").cast("bigint").alias("rows"), F.count(F.lit(1)).alias("versions"))

@@ -123,3 +123,13 @@ def test_count_by_excluding_matches_filtering(spark):
     kept = [r for r in rows if r != ("K", "V", "W")]
     want = collections.Counter((r[0], r[1]) for r in kept)
     assert as_multiset(got) == as_multiset([(k, v, n) for (k, v), n in want.items()])
+
+
+def test_versions_tell_null_from_empty_text_and_shuffle_no_text(spark):
+    from cityblotter.operators.duplicates import repeated_keys
+
+    rows = [("k", None, "x"), ("k", "", "x"), ("k", "", "x"), ("m", "a", "x")]
+    found = repeated_keys(spark.createDataFrame(rows, "key string, a string, note string"), "key")
+    assert [tuple(r) for r in found.collect()] == [("k", 3, 2)]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "note" not in "".join(line for line in plan.splitlines() if "Exchange" in line)
