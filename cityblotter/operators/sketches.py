@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 # estimate well inside a 5% error bound.
 DISTINCT_RSD = 0.01
 # Quantile summary accuracy: rank error at most n / accuracy.
+# Keeps the error of frequent items far below 0.1% of all rows.
+TRACKED_ITEMS = 10_000
 QUANTILE_ACCURACY = 10000
 
 
@@ -60,24 +62,22 @@ def approx_quantiles_per_group(
     )
 
 
-def frequent_items(df: DataFrame, item: str, min_share: float, count_name: str = "est_n") -> DataFrame:
+def frequent_items(
+    df: DataFrame, item: str, min_share: float, count_name: str = "est_n", tracked: int = TRACKED_ITEMS
+) -> DataFrame:
     """Items whose row count is at least ``min_share`` of all rows.
 
-    The total includes rows whose item is NULL; NULL itself is never listed.
-    Counts are exact, which satisfies any error bound an estimate would have.
-    Both the per-item counts and the total read the same aggregate, so the
-    input is scanned and shuffled once.  The NULL test is written against the
-    joined total so that Catalyst keeps it above the join instead of pushing
-    it below the shared aggregate, which would split the plan into two scans.
+    The total includes rows whose item is NULL; NULL itself is never listed.  One
+    pass keeps at most ``tracked`` items in memory.  Counts are exact while there are
+    fewer distinct items, and else off by a few rows in ``tracked`` at most.
     """
-    counts = df.groupBy(item).agg(F.count(F.lit(1)).alias(count_name))
-    total = counts.agg(F.sum(count_name).alias("_total"))
-    listed = F.when(F.col("_total") > 0, F.col(item).isNotNull())
-    return (
-        counts.crossJoin(F.broadcast(total))
-        .where(listed & (F.col(count_name) >= F.col("_total") * F.lit(min_share)))
-        .select(item, count_name)
-    )
+    most = int(1 / min_share) + 1
+    top = F.expr(f"approx_top_k(`{item}`, {most}, {tracked})")
+    found = df.agg(top.alias("_top"), F.count(F.lit(1)).alias("_total"))
+    listed = found.select(F.explode("_top").alias("_top"), "_total")
+    return listed.select(F.col("_top.item").alias(item), F.col("_top.count").alias(count_name), "_total").where(
+        F.col(item).isNotNull() & (F.col(count_name) >= F.col("_total") * F.lit(min_share))
+    ).drop("_total")
 
 
 def bernoulli_sample(

@@ -3,10 +3,11 @@ precinct-to-borough consistency as a data-quality check."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cityblotter.functions.calendar import padded_date
+from cityblotter.functions.rules import housing_rule, park_rule
 from cityblotter.functions.text import blank_to_null
 from cityblotter.operators.counting import count_by, top_k_per_group
 from cityblotter.plans import complaints as C
@@ -81,3 +82,40 @@ m AS (SELECT precinct_cd, boro_nm, n,
 SELECT t.precinct_cd, t.n, t.boroughs, m.boro_nm AS main_borough, m.n::DOUBLE / t.n AS main_share
 FROM t JOIN m ON m.precinct_cd = t.precinct_cd AND m.r = 1
 """
+
+
+def label_park_and_housing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each fully cleaned complaint names a park and a housing development."""
+    kept = C.full_complaints(spark, data_dir)
+    return kept.select(
+        "cmplnt_num",
+        "parks_nm",
+        park_rule().label("parks_nm").alias("parks_nm_validity"),
+        "hadevelopt",
+        housing_rule().label("hadevelopt").alias("hadevelopt_validity"),
+    )
+
+
+LABEL_PARK_AND_HOUSING_SQL = f"""
+SELECT cmplnt_num, parks_nm, CASE WHEN coalesce(parks_nm, '') = '' THEN 'Not a park' ELSE 'VALID' END AS parks_nm_validity,
+       hadevelopt, CASE WHEN coalesce(hadevelopt, '') = '' THEN 'Not a hadevelopt' ELSE 'VALID' END AS hadevelopt_validity
+FROM ({C.CLEAN_FULL_COMPLAINTS_SQL}) AS kept
+"""
+
+
+def offense_code_level_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Offence codes whose cleaned complaints carry several levels, with each level's share."""
+    kept = C.core_complaints(spark, data_dir)
+    counts = count_by(kept, "ky_cd", F.upper("law_cat_cd").alias("law_cat_cd"))
+    code = Window.partitionBy("ky_cd")
+    counts = counts.withColumns({"levels": F.count("*").over(code), "share": F.col("n") / F.sum("n").over(code)})
+    return counts.where("levels > 1").select("ky_cd", "law_cat_cd", "n", "share")
+
+
+OFFENSE_CODE_LEVEL_CONFLICTS_SQL = f"""
+WITH counts AS (
+  SELECT ky_cd, upper(law_cat_cd) AS law_cat_cd, count(*) AS n FROM ({C.CLEAN_CORE_COMPLAINTS_SQL}) AS kept GROUP BY ALL
+)
+SELECT ky_cd, law_cat_cd, n, n / sum(n) OVER (PARTITION BY ky_cd) AS share FROM counts
+QUALIFY count(*) OVER (PARTITION BY ky_cd) > 1
+"""

@@ -45,6 +45,9 @@ def build_session(
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         CONSTRAINT_PROPAGATION_KEY: "false",
+        # The JVM never compiles methods above 8,000 bytes; longer gate chains run
+        # faster as separate operators than in one interpreted method.
+        "spark.sql.codegen.hugeMethodLimit": "8000",
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
