@@ -73,20 +73,22 @@ def linked_conversations(
     said = said.select("conv", "said_at", normal_form(F.col("said")).alias("said")).where("said <> ''")
     said = said.groupBy("conv", F.xxhash64("said").alias("hash")).agg(F.min("said_at").alias("said_at"))
 
-    # Equal messages of one turn quote the same, so each text is linked once.
-    quoting = messages.where(quotes).select(F.col(conversation).alias("conv"), F.col(turn).alias("at"), F.col(text).alias("quoting")).distinct()
-    found = quoting.select("*", F.posexplode(passages(quoted_lines(F.col("quoting")))).alias("n", "passage"))
+    # From here on, a message is known by its hash; equal messages of one turn quote the same.
+    found = messages.where(quotes).select(
+        F.col(conversation).alias("conv"), F.col(turn).alias("at"), F.xxhash64(text).alias("quoting"),
+        F.posexplode(passages(quoted_lines(F.col(text)))).alias("n", "passage"),
+    )
     parts = F.array_union(F.array("passage.text"), F.split("passage.text", r"\r?\n"))
     found = found.select("conv", "at", "quoting", "n", "passage.level", F.posexplode(parts).alias("part", "line"))
-    found = found.withColumn("hash", F.xxhash64(normal_form(F.col("line")))).join(said, ["conv", "hash"], "left")
+    found = found.withColumn("hash", F.xxhash64(normal_form(F.col("line")))).drop("line").join(said, ["conv", "hash"], "left")
     earlier = F.when(F.col("said_at") < F.col("at"), F.col("said_at"))
     # The whole passage comes first; after it, its first line that can be found.
     found = found.groupBy("conv", "at", "quoting", "n", "level").agg(F.min_by(earlier, F.when(earlier.isNotNull(), F.col("part"))).alias("source"))
     links = found.groupBy("conv", "at", "quoting").agg(
         F.count("*").alias("n_quotes"), F.count("source").alias("n_linked"), F.max(F.when(F.col("level") == 1, F.col("source"))).alias("source")
     )
-    same = (F.col(f"m.{conversation}") == F.col("l.conv")) & (F.col(f"m.{turn}") == F.col("l.at")) & (F.col(f"m.{text}") == F.col("l.quoting"))
-    joined = messages.select(*[f"`{c}`" for c in kept], plain.alias("__plain")).alias("m").join(links.alias("l"), same, "left")
+    same = (F.col(f"m.{conversation}") == F.col("l.conv")) & (F.col(f"m.{turn}") == F.col("l.at")) & (F.col("m.__hash") == F.col("l.quoting"))
+    joined = messages.select(*[f"`{c}`" for c in kept], plain.alias("__plain"), F.xxhash64(text).alias("__hash")).alias("m").join(links.alias("l"), same, "left")
     before = F.when(F.col(f"m.{turn}") > 0, F.col(f"m.{turn}") - 1)
     out = joined.select(
         *[F.col("m.__plain").alias(c) if c == text else F.col(f"m.`{c}`") for c in kept],
