@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cityblotter.functions.calendar import stamp_12h_seconds
+from cityblotter.functions.calendar import stamp_12h_date, stamp_12h_seconds
 from cityblotter.functions.locations import LOCATION_CLASS_SQL_TEMPLATE, location_class
 from cityblotter.functions.rules import BOROUGHS, service_request_rules
 from cityblotter.functions.text import blank_to_null, is_blank, upper_in
@@ -251,3 +251,56 @@ r AS (SELECT *, CAST(row_number() OVER (PARTITION BY borough ORDER BY n DESC, co
       FROM c)
 SELECT borough, rank, complaint_type, n FROM r WHERE rank <= 5
 """
+
+
+def _month_number(date: Column) -> Column:
+    return F.year(date) * 12 + F.month(date) - 1
+
+
+def open_service_requests_by_month_end(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests still open at each month end per upper-cased agency; copies count once.
+
+    Each request adds one where it opens and takes one away where it closes.  The
+    running sum of these changes per agency replaces a row per request and month.
+    """
+    requests = read_service_requests(spark, data_dir).where(
+        is_blank("closed_date") | stamp_12h_date("closed_date").isNotNull()
+    ).select(
+        F.upper(blank_to_null("agency")).alias("agency"),
+        "unique_key",
+        _month_number(stamp_12h_date("created_date")).alias("opened"),
+        _month_number(stamp_12h_date("closed_date")).alias("closed"),
+    ).where("opened is not null")
+    last = requests.agg(F.max("opened").alias("last"))
+    # Months that an earlier row of the same request covers are not counted again.
+    earlier = Window.partitionBy("agency", "unique_key").orderBy("opened", "closed").rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    never = F.lit(1 << 30)
+    spans = requests.where("closed is null or closed > opened").withColumn("closed", F.coalesce("closed", never))
+    spans = spans.withColumn("opened", F.greatest("opened", F.max("closed").over(earlier))).where("opened < closed")
+    changes = spans.select("agency", F.inline(F.array(
+        F.struct(F.col("opened").alias("month"), F.lit(1).alias("change")),
+        F.struct(F.col("closed").alias("month"), F.lit(-1).alias("change")),
+    ))).groupBy("agency", "month").agg(F.sum("change").alias("change"))
+    months = Window.partitionBy("agency").orderBy("month")
+    levels = changes.select(
+        "agency", "month", F.sum("change").over(months).alias("open_requests"), F.lead("month").over(months).alias("next")
+    ).where("open_requests > 0").crossJoin(F.broadcast(last)).where("month <= last")
+    each = levels.withColumn("month", F.explode(F.sequence("month", F.least(F.col("next") - 1, "last"))))
+    month_end = F.last_day(F.make_date(F.floor(F.col("month") / 12).cast("int"), F.col("month") % 12 + 1, F.lit(1)))
+    return each.select("agency", month_end.alias("month_end"), "open_requests")
+
+
+OPEN_SERVICE_REQUESTS_BY_MONTH_END_SQL = """
+WITH r AS (
+  SELECT upper(nullif(agency, '')) AS agency, unique_key, try_strptime(created_date, '%m/%d/%Y %I:%M:%S %p') AS created,
+         try_strptime(closed_date, '%m/%d/%Y %I:%M:%S %p') AS closed
+  FROM service_requests_raw
+  WHERE try_strptime(created_date, '%m/%d/%Y %I:%M:%S %p') IS NOT NULL
+    AND (coalesce(closed_date, '') = '' OR try_strptime(closed_date, '%m/%d/%Y %I:%M:%S %p') IS NOT NULL)),
+m AS (SELECT unnest(generate_series(date_trunc('month', min(created)), max(created), INTERVAL 1 MONTH)) AS month FROM r)
+SELECT agency, last_day(month) AS month_end, count(DISTINCT unique_key) AS open_requests
+FROM m JOIN r ON created < month + INTERVAL 1 MONTH AND (closed IS NULL OR closed >= month + INTERVAL 1 MONTH)
+GROUP BY ALL
+"""

@@ -46,6 +46,14 @@ INCIDENT_COLUMNS: tuple[str, ...] = (
     "latitude", "longitude",
 )
 
+
 def text_schema(columns: tuple[str, ...] | list[str]) -> T.StructType:
     """An all-string, all-nullable schema: exports are text, never inferred."""
     return T.StructType([T.StructField(c, T.StringType(), True) for c in columns])
+
+
+# Versions of complaints: the export that delivers them and the core columns.
+COMPLAINT_EXPORT_SCHEMA = T.StructType(
+    [T.StructField("export_id", T.LongType()), T.StructField("exported_on", T.DateType())]
+    + list(text_schema(CORE_COLUMNS))
+)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from cityblotter.schemas import (
     COMPLAINT_COLUMNS,
+    COMPLAINT_EXPORT_SCHEMA,
     INCIDENT_COLUMNS,
     SERVICE_REQUEST_COLUMNS,
 )
@@ -24,6 +25,7 @@ from cityblotter.session import path_join, tune_for_rule_plans
 COMPLAINTS = "complaints_raw"
 SERVICE_REQUESTS = "service_requests_raw"
 INCIDENTS = "incidents"
+COMPLAINT_EXPORTS = "complaint_exports"
 POPULATION = "population"
 OFFENSE_NAMES = "offense_names"
 
@@ -70,6 +72,14 @@ def read_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     ])
 
 
+def read_complaint_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Versions of complaints from weekly exports: export number and day, core columns as text."""
+    tune_for_rule_plans(spark)
+    return spark.read.parquet(table_path(data_dir, COMPLAINT_EXPORTS)).select(
+        *[F.col(f.name).cast(f.dataType) for f in COMPLAINT_EXPORT_SCHEMA]
+    )
+
+
 def read_population(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, POPULATION)).select(
         F.col("boro_nm").cast("string"), F.col("population").cast("bigint")

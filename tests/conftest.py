@@ -12,7 +12,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("complaints_raw", "service_requests_raw", "incidents", "population", "offense_names")
+TABLES = ("complaints_raw", "service_requests_raw", "incidents", "population", "offense_names", "complaint_exports")
 
 
 def data_root() -> str:

@@ -3,11 +3,19 @@ checkpoint, and the final table equals the batch result."""
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import functions as F
 
 from cityblotter.operators import cleaning
-from cityblotter.schemas import COMPLAINT_COLUMNS
+from cityblotter.schemas import COMPLAINT_COLUMNS, COMPLAINT_EXPORT_SCHEMA
 from cityblotter.streaming import incremental as S
+from cityblotter.streaming.current_complaints import (
+    current_complaints,
+    quarantined_complaints,
+    start_current_complaints,
+)
+from cityblotter.streaming.generations import publish
 from tests.conftest import as_multiset
 
 
@@ -64,10 +72,39 @@ def test_running_counts_resume_without_double_counting(spark, tmp_path):
     run()
     batch = cleaning.clean_core_complaints(spark.createDataFrame(rows, schema())).groupBy("boro_nm").agg(
         F.count(F.lit(1)).alias("n"))
-    assert as_multiset(S.current_counts(spark, table, ["boro_nm"]).collect()) == as_multiset(batch.collect())
-    compacted = str(tmp_path / "compacted")
-    S.compact_counts(spark, table, ["boro_nm"], compacted)
-    assert as_multiset(S.current_counts(spark, compacted, ["boro_nm"]).collect()) == as_multiset(batch.collect())
+    assert as_multiset(S.current_counts(spark, table, "boro_nm string").collect()) == as_multiset(batch.collect())
+
+
+def test_only_the_newest_counts_are_read_and_replays_change_nothing(spark, tmp_path):
+    table = str(tmp_path / "counts")
+    counts = [spark.createDataFrame([("BRONX", n)], "boro_nm string, n long") for n in (1, 2)]
+    publish(counts[0], table, 0)
+    publish(counts[1], table, 1)
+    publish(counts[1], table, 1)
+    assert [tuple(r) for r in S.current_counts(spark, table, "boro_nm string").collect()] == [("BRONX", 2)]
+
+
+def version(export_id, number, level):
+    """A made-up version of a complaint."""
+    day = datetime.date(2014, 1, 1) + datetime.timedelta(export_id)
+    return (export_id, day, number, "01/05/2010", "10:00:00", "01/06/2010", "341", "COMPLETED", level, "BRONX")
+
+
+def test_current_complaints_follow_the_latest_version_in_any_order(spark, tmp_path):
+    src, table, cp = str(tmp_path / "in"), str(tmp_path / "current"), str(tmp_path / "cp")
+    arrivals = [
+        [version(5, "100000001", "FELONY"), version(2, "100000002", "FELONY"), version(3, "100000003", "VIOLATION")],
+        # An older version arrives late, a valid one is replaced by an invalid one.
+        [version(1, "100000001", "VIOLATION"), version(6, "100000002", "INFRACTION"), version(4, "100000004", "")],
+        [version(7, "100000004", "FELONY"), version(8, None, "FELONY")],
+    ]
+    for rows in arrivals:
+        land(spark, rows, src, COMPLAINT_EXPORT_SCHEMA)
+        start_current_complaints(spark, src, table, cp).awaitTermination()
+    start_current_complaints(spark, src, table, cp).awaitTermination()
+    current = current_complaints(spark, table).select("export_id", "cmplnt_num").collect()
+    assert sorted(map(tuple, current)) == [(3, "100000003"), (5, "100000001"), (7, "100000004")]
+    assert sorted(r.export_id for r in quarantined_complaints(spark, table).collect()) == [6, 8]
 
 
 def test_watermark_drops_late_days(spark, tmp_path):
