@@ -24,12 +24,12 @@ from cityblotter.functions.locations import location_class
 from cityblotter.operators import cleaning
 from cityblotter.operators.counting import count_by, order_by_keys
 from cityblotter.operators.reports import unpadded
-from cityblotter.plans.exports import DASHBOARD_ROUTES, SOURCE_FOLDER
-from cityblotter.plans.incidents import incidents
+from cityblotter.plans.complaints import core_complaints, full_complaints, quarantine_rejected_complaints
+from cityblotter.plans.exports import publish_incident_queries_json_to
+from cityblotter.plans.service_requests import kept_requests
 from cityblotter.session import build_session, path_join
-from cityblotter.sources.headers import drop_header_copies
-from cityblotter.sources.sinks import write_csv, write_json_lines, write_table, write_text_column
-from cityblotter.sources.tables import read_complaints, read_service_requests
+from cityblotter.sources.sinks import write_csv, write_table, write_text_column
+from cityblotter.sources.tables import read_service_requests
 
 CORE_TABLE = "complaints_core"
 FULL_TABLE = "complaints_full"
@@ -39,14 +39,12 @@ REQUEST_TABLE = "service_requests_clean"
 REQUEST_QUARANTINE_TABLE = "service_requests_quarantine"
 
 
-def clean_complaints(spark: SparkSession, data_dir: str, out_dir: str, mode: str = "errorifexists") -> None:
+def clean_complaints(spark: SparkSession, data_dir: str, out_dir: str) -> None:
     """Write the core, full and strict cleaned tables and the core quarantine."""
-    raw = read_complaints(spark, data_dir)
-    rows = drop_header_copies(raw)
-    write_table(cleaning.clean_core_complaints(rows), path_join(out_dir, CORE_TABLE), mode)
-    write_table(cleaning.clean_full_complaints(rows), path_join(out_dir, FULL_TABLE), mode)
-    write_table(cleaning.clean_full_complaints(rows, strict=True), path_join(out_dir, STRICT_TABLE), mode)
-    write_table(cleaning.quarantine_core_complaints(raw), path_join(out_dir, QUARANTINE_TABLE), mode)
+    write_table(core_complaints(spark, data_dir), path_join(out_dir, CORE_TABLE))
+    write_table(full_complaints(spark, data_dir), path_join(out_dir, FULL_TABLE))
+    write_table(full_complaints(spark, data_dir, strict=True), path_join(out_dir, STRICT_TABLE))
+    write_table(quarantine_rejected_complaints(spark, data_dir), path_join(out_dir, QUARANTINE_TABLE))
 
 
 def complaint_counts(core: DataFrame) -> dict[str, DataFrame]:
@@ -64,45 +62,31 @@ def complaint_counts(core: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def write_complaint_counts(spark: SparkSession, out_dir: str, mode: str = "errorifexists") -> None:
+def write_complaint_counts(spark: SparkSession, out_dir: str) -> None:
     """Counts from the stored core table, each in its own CSV folder, plus the
     borough text lines and the four chart feeds with a ``label,value`` header."""
     core = spark.read.parquet(path_join(out_dir, CORE_TABLE))
     counts = complaint_counts(core)
     for name, df in counts.items():
-        write_csv(df, path_join(out_dir, "counts", name), header=False, mode=mode)
-    write_text_column(core, "boro_nm", path_join(out_dir, "borough_lines"), mode)
+        write_csv(df, path_join(out_dir, "counts", name), header=False)
+    write_text_column(core, "boro_nm", path_join(out_dir, "borough_lines"))
     feeds = {"day": ("by_day_of_month", "day", True), "month": ("by_month", "month", True),
              "law_category": ("by_law_category", "law_cat_cd", False), "borough": ("by_borough", "boro_nm", False)}
     for series, (name, key, strip) in feeds.items():
         label = unpadded(F.col(key)) if strip else F.col(key)
         feed = counts[name].select(label.alias("label"), F.col("n").alias("value"))
-        write_csv(feed.coalesce(1), path_join(out_dir, "chart_feeds", series), header=True, mode=mode)
+        write_csv(feed.coalesce(1), path_join(out_dir, "chart_feeds", series), header=True)
 
 
-def clean_requests(spark: SparkSession, data_dir: str, out_dir: str, mode: str = "errorifexists") -> None:
+def clean_requests(spark: SparkSession, data_dir: str, out_dir: str) -> None:
     """Write the cleaned request table, its quarantine and the police location counts."""
     raw = read_service_requests(spark, data_dir)
-    write_table(cleaning.clean_service_requests(drop_header_copies(raw)), path_join(out_dir, REQUEST_TABLE), mode)
-    write_table(cleaning.quarantine_service_requests(raw), path_join(out_dir, REQUEST_QUARANTINE_TABLE), mode)
+    write_table(kept_requests(spark, data_dir), path_join(out_dir, REQUEST_TABLE))
+    write_table(cleaning.quarantine_service_requests(raw), path_join(out_dir, REQUEST_QUARANTINE_TABLE))
     police = raw.where(F.col("agency") == F.lit("NYPD"))
     counts = order_by_keys(count_by(police, location_class("location_type").alias("location_class")),
                            "location_class")
-    write_csv(counts, path_join(out_dir, "counts", "police_location_classes"), header=False, mode=mode)
-
-
-def publish_incident_dashboard(spark: SparkSession, data_dir: str, out_dir: str,
-                               mode: str = "errorifexists") -> None:
-    """Write the six incident dashboard results as JSON Lines, one folder per route.
-
-    Header copies are removed once into a stored Parquet table, so each count
-    reads only its own columns.
-    """
-    source = path_join(out_dir, SOURCE_FOLDER)
-    write_table(incidents(spark, data_dir), source, mode)
-    rows = spark.read.parquet(source)
-    for route, query in DASHBOARD_ROUTES:
-        write_json_lines(query(rows), path_join(out_dir, route), mode)
+    write_csv(counts, path_join(out_dir, "counts", "police_location_classes"), header=False)
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -115,15 +99,13 @@ def main(argv: list[str] | None = None) -> None:
     p = sub.add_parser("complaint-counts")
     p.add_argument("out_dir")
     parser.add_argument("--master", default=None)
-    parser.add_argument("--overwrite", action="store_true")
     args = parser.parse_args(argv)
     spark = build_session(master=args.master)
-    mode = "overwrite" if args.overwrite else "errorifexists"
     if args.job == "clean-complaints":
-        clean_complaints(spark, args.data_dir, args.out_dir, mode)
+        clean_complaints(spark, args.data_dir, args.out_dir)
     elif args.job == "complaint-counts":
-        write_complaint_counts(spark, args.out_dir, mode)
+        write_complaint_counts(spark, args.out_dir)
     elif args.job == "clean-requests":
-        clean_requests(spark, args.data_dir, args.out_dir, mode)
+        clean_requests(spark, args.data_dir, args.out_dir)
     else:
-        publish_incident_dashboard(spark, args.data_dir, args.out_dir, mode)
+        publish_incident_queries_json_to(spark, args.data_dir, args.out_dir)

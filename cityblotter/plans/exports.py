@@ -64,13 +64,12 @@ def publish_incident_queries_json_to(spark: SparkSession, data_dir: str, out_dir
     """Write the six dashboard results as JSON Lines, one folder per route under
     ``out_dir``, and return their union as read back.
 
-    The header-free incident rows are stored once as Parquet under ``out_dir``
-    (removing header copies reads every column); the six counts then read only
-    the one or two columns each needs.  Storage credentials for ``out_dir``
+    The four columns that the counts need are stored once as Parquet under
+    ``out_dir``, without header copies (finding these reads every column).  Storage credentials for ``out_dir``
     come from the deployment's Hadoop configuration, never from this code.
     """
     source = path_join(out_dir, SOURCE_FOLDER)
-    write_table(I.incidents(spark, data_dir), source)
+    write_table(I.incidents(spark, data_dir).select("primarytype", "year_t", "arrest", "locationdescription"), source)
     rows = spark.read.parquet(source)
     for route, query in DASHBOARD_ROUTES:
         write_json_lines(query(rows), path_join(out_dir, route))

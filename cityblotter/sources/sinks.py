@@ -3,7 +3,8 @@
 Writers never trim.  CSV output quotes a field when it holds the separator, a
 quote or outer spaces (``quoteAll`` is not needed), doubling inner quotes, so
 reading it back with :func:`cityblotter.sources.csv.read_positional_csv` gives
-the same text.  NULL is written as an empty field.
+the same text.  NULL is written as an empty field.  A folder that exists already
+is an error, never overwritten.
 """
 
 from __future__ import annotations
@@ -17,14 +18,13 @@ from pyspark.sql import functions as F
 RECORDS_PER_FILE = 500_000
 
 
-def write_csv(df: DataFrame, path: str, header: bool = False, mode: str = "errorifexists") -> None:
+def write_csv(df: DataFrame, path: str, header: bool = False) -> None:
     """A folder of comma-separated part files, one column per field.
 
     Line breaks inside a field stay as they are; read them with ``multi_line=True``.
     """
     (
-        df.write.mode(mode)
-        .option("header", "true" if header else "false")
+        df.write.option("header", "true" if header else "false")
         .option("sep", ",")
         .option("quote", '"')
         .option("escape", '"')
@@ -36,16 +36,16 @@ def write_csv(df: DataFrame, path: str, header: bool = False, mode: str = "error
     )
 
 
-def write_text_column(df: DataFrame, column: str, path: str, mode: str = "errorifexists") -> None:
+def write_text_column(df: DataFrame, column: str, path: str) -> None:
     """One line per row holding the column's text; duplicates kept, NULL as ''."""
-    df.select(F.coalesce(F.col(column).cast("string"), F.lit("")).alias("value")).write.mode(mode).text(path)
+    df.select(F.coalesce(F.col(column).cast("string"), F.lit("")).alias("value")).write.text(path)
 
 
-def write_json_lines(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+def write_json_lines(df: DataFrame, path: str) -> None:
     """JSON Lines part files; NULL fields are omitted and read back as NULL."""
-    df.write.mode(mode).json(path)
+    df.write.json(path)
 
 
-def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+def write_table(df: DataFrame, path: str) -> None:
     """A Parquet table, the format for cleaned and quarantined rows."""
-    df.write.mode(mode).parquet(path)
+    df.write.parquet(path)

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import pytest
+from pyspark.errors import AnalysisException
+
 from cityblotter import jobs
 from cityblotter.plans import complaints as C
 from cityblotter.plans import service_requests as S
+from cityblotter.plans.exports import publish_incident_queries_json_to
 from cityblotter.schemas import CORE_COLUMNS
 from cityblotter.sources.csv import read_positional_csv
 from tests.conftest import as_multiset, data_dir
@@ -40,7 +44,7 @@ def test_dashboard_job_reads_narrow_columns(spark, tmp_path):
     from cityblotter.plans import incidents as I
 
     src, out = data_dir("odd"), str(tmp_path / "dash")
-    jobs.publish_incident_dashboard(spark, src, out)
+    publish_incident_queries_json_to(spark, src, out)
     rows = spark.read.parquet(f"{out}/incident_rows")
     assert rows.count() == I.incidents(spark, src).count()
     counts = I.incidents_by_type_of(rows)
@@ -55,3 +59,10 @@ def test_command_line_runs_a_job(spark, tmp_path):
     jobs.main(["clean-requests", data_dir("odd"), out])
     stored = spark.read.parquet(f"{out}/{jobs.REQUEST_TABLE}")
     assert stored.count() == S.clean_service_requests(spark, data_dir("odd")).count()
+
+
+def test_jobs_never_overwrite(spark, tmp_path):
+    out = str(tmp_path / "twice")
+    jobs.clean_requests(spark, data_dir("odd"), out)
+    with pytest.raises(AnalysisException, match="already exists"):
+        jobs.clean_requests(spark, data_dir("odd"), out)
