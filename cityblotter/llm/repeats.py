@@ -3,6 +3,9 @@
 Both searches first pick anchors: short grams with the smallest hash in their
 neighbourhood.  The choice depends on content alone, so two copies of a span
 always have an anchor in common, and only a few places of each text are shuffled.
+
+Places are combined before a shuffle: what occurs twice in one batch is known to be
+repeated, so a very frequent gram reaches the task that compares it once per batch.
 """
 
 from __future__ import annotations
@@ -14,6 +17,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cityblotter.llm.word_hashes import mix
+
+PLACES = "key long, doc long, at long, role byte"
+# A place still to be compared, one known to be repeated, and the sign that a key was
+# repeated in some batch.
+_OPEN, _KNOWN, _SIGN = 0, 1, 2
+
 
 def _sliding(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
     """``pick`` (minimum or maximum) over every run of ``width`` values."""
@@ -38,25 +48,47 @@ def anchors(grams: np.ndarray, fits: np.ndarray, width: int) -> np.ndarray:
     return np.flatnonzero((grams == highest) & (highest > 0))
 
 
+def place_rows(key: np.ndarray, doc: np.ndarray, at: np.ndarray) -> pa.RecordBatch:
+    """Rows of the form ``PLACES`` for one batch of keys and where they stand.
+
+    Places whose key is repeated within the batch are dealt out evenly; one sign
+    per such key stays behind for the places of other batches.
+    """
+    order = np.argsort(key)
+    key, doc, at = key[order].astype(np.uint64), doc[order].astype(np.int64), at[order].astype(np.int64)
+    new = np.append(True, key[1:] != key[:-1])[: len(key)]
+    known = ~(new & np.append(new[1:], True)[: len(key)])
+    signs = key[known & new]
+    none = np.zeros(len(signs), np.int64)
+    spread = mix(mix(doc.view(np.uint64)) + at.view(np.uint64))
+    return pa.record_batch({
+        "key": np.concatenate([np.where(known, spread, key), signs]).view(np.int64),
+        "doc": np.concatenate([doc, none]), "at": np.concatenate([at, none]),
+        "role": np.concatenate([np.where(known, _KNOWN, _OPEN), none + _SIGN]).astype(np.int8),
+    })
+
+
 def repeated(places: DataFrame) -> DataFrame:
-    """Rows ``(doc, at)`` of a table ``(key, doc, at)`` whose key occurs in more than one row.
+    """Rows ``(doc, at)`` of a table of ``place_rows`` whose key occurs at more than one place.
 
     Sorted partitions are read as a stream that looks at neighbouring rows only, so
     a very frequent key takes no memory.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, held_matches = [np.zeros(0, np.int64)] * 3, False
+        held, held_matches = [np.zeros(0, np.int64)] * 4, False
         for batch in batches:
             if not batch.num_rows:
                 continue
-            key, doc, at = (np.concatenate([h, np.asarray(batch.column(c))]) for h, c in zip(held, ("key", "doc", "at"), strict=True))
+            rows = [np.concatenate([h, np.asarray(batch.column(c))]) for h, c in zip(held, ("key", "doc", "at", "role"), strict=True)]
+            key, doc, at, role = rows
             same = np.append(held_matches, key[1:] == key[:-1])
-            keep = same[:-1] | same[1:]
-            held, held_matches = [key[-1:], doc[-1:], at[-1:]], bool(same[-1])
+            keep = (same[:-1] | same[1:] | (role[:-1] == _KNOWN)) & (role[:-1] != _SIGN)
+            held, held_matches = [x[-1:] for x in rows], bool(same[-1])
             yield pa.record_batch({"doc": doc[:-1][keep], "at": at[:-1][keep]})
-        if held_matches:
-            yield pa.record_batch({"doc": held[1], "at": held[2]})
+        _, doc, at, role = held
+        keep = (role == _KNOWN) | (held_matches & (role == _OPEN))
+        yield pa.record_batch({"doc": doc[keep], "at": at[keep]})
 
     ordered = places.repartition("key").sortWithinPartitions("key")
     return ordered.mapInArrow(run, "doc long, at long")

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cityblotter.llm.repeats import anchors, merged_spans, repeated
+from cityblotter.llm.repeats import PLACES, anchors, merged_spans, place_rows, repeated
 from cityblotter.llm.storage import small_side, stored
 from cityblotter.llm.word_hashes import mix, text_slices
 
@@ -90,7 +90,7 @@ def _anchor_rows(size: int):
                 fits = np.repeat(offsets[1:], np.diff(offsets)) - np.arange(len(data)) >= size
                 at = anchors(grams, fits, size - GRAM_BYTES + 1)
                 owner = np.searchsorted(offsets, at, "right") - 1
-                yield pa.record_batch({"key": grams[at].view(np.int64), "doc": docs[row + owner], "at": at - offsets[owner]})
+                yield place_rows(grams[at], docs[row + owner], at - offsets[owner])
 
     return run
 
@@ -118,28 +118,44 @@ def _owned(places: np.ndarray, order: np.ndarray, reach: int) -> list[tuple[int,
     return out
 
 
+def _place_only(doc: int, start: int, length: int) -> tuple[bytes, int, int, int, None]:
+    """A row of ``_pieces`` without the bytes, under a key of its own."""
+    return hash((doc, start)).to_bytes(8, "big", signed=True), doc, start, start + length, None
+
+
 def _pieces(size: int):
-    """The bytes around each shared anchor that make up its strings."""
+    """The bytes around each shared anchor that make up its strings.
+
+    Pieces that a batch holds twice are known to be repeated: their places are dealt
+    out evenly without the bytes (``piece`` is NULL), and the bytes go on once,
+    without a place (``doc`` is NULL).
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reach = size - GRAM_BYTES
         for batch in batches:
-            grams, docs, starts, pieces = [], [], [], []
+            first: dict[bytes, tuple[bytes, int | None, int]] = {}
+            rows: list[tuple[bytes, int | None, int, int, bytes | None]] = []
             for doc, text, places in zip(batch.column("doc").to_pylist(), batch.column("text"), batch.column("places").to_pylist(), strict=True):
                 data = text.as_py().encode()
                 joined = b"".join(data[at : at + GRAM_BYTES] for at in places)
                 order = _gram_hashes(np.frombuffer(joined, np.uint8), GRAM_BYTES)[::GRAM_BYTES].tolist()
                 for at, low, high in _owned(places, order, reach):
                     piece = data[low : high + size]
-                    if len(piece) >= size:
-                        grams.append(data[at : at + GRAM_BYTES])
-                        docs.append(doc)
-                        starts.append(low)
-                        pieces.append(piece)
-            yield pa.record_batch({
-                "gram": pa.array(grams, pa.binary()), "doc": pa.array(docs, pa.int64()), "start": pa.array(starts, pa.int64()),
-                "piece": pa.array(pieces, pa.binary()),
-            })
+                    if len(piece) < size:
+                        continue
+                    if piece not in first:
+                        first[piece] = (data[at : at + GRAM_BYTES], doc, low)
+                        continue
+                    gram, before, start = first[piece]
+                    if before is not None:
+                        rows.append(_place_only(before, start, len(piece)))
+                        first[piece] = (gram, None, 0)
+                    rows.append(_place_only(doc, low, len(piece)))
+            rows += [(gram, doc, start, start + len(piece), piece) for piece, (gram, doc, start) in first.items()]
+            columns = zip(*rows, strict=True) if rows else [()] * 5
+            types = (pa.binary(), pa.int64(), pa.int64(), pa.int64(), pa.binary())
+            yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, types, strict=True)], ["gram", "doc", "start", "end", "piece"])
 
     return run
 
@@ -199,19 +215,24 @@ def _search_shards(size: int):
             return pa.record_batch({"doc": columns[:, 0], "start": columns[:, 1], "end": columns[:, 2]})
 
         for batch in batches:
-            for gram, doc, start, piece in zip(*(batch.column(c).to_pylist() for c in ("gram", "doc", "start", "piece")), strict=True):
+            for gram, doc, start, end, piece in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                if piece is None:
+                    found.append((doc, start, end))
+                    continue
                 if gram != last:
                     end_group()
                     last = gram
                     if held > SHARD_BYTES:
                         yield flush()
+                place = None if doc is None else (doc, start)
                 if piece not in group:
-                    group[piece] = (doc, start)
+                    group[piece] = place
                     continue
                 if before := group[piece]:
                     found.append((*before, before[1] + len(piece)))
                     group[piece] = None
-                found.append((doc, start, start + len(piece)))
+                if place:
+                    found.append((doc, start, end))
             if len(found) > 100_000:
                 yield flush()
         end_group()
@@ -251,9 +272,9 @@ def without_repeated_bytes(docs: DataFrame, size: int = 200, id_column: str = "d
     of eight above the anchors' 32 bytes.
     """
     docs = docs.select(F.col(id_column).cast("long").alias("doc"), F.col(text_column).alias("text"))
-    shared = repeated(docs.mapInArrow(_anchor_rows(size), "key long, doc long, at long"))
+    shared = repeated(docs.mapInArrow(_anchor_rows(size), PLACES))
     places = stored(shared.groupBy("doc").agg(F.array_sort(F.collect_list("at")).alias("places")), "shared-anchors")
-    pieces = docs.join(small_side(places), "doc").mapInArrow(_pieces(size), "gram binary, doc long, start long, piece binary")
+    pieces = docs.join(small_side(places), "doc").mapInArrow(_pieces(size), "gram binary, doc long, start long, end long, piece binary")
     pieces = pieces.repartition("gram").sortWithinPartitions("gram")
     runs = pieces.mapInArrow(_search_shards(size), "doc long, start long, end long")
     removed = stored(merged_spans(runs), "repeated-bytes")

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cityblotter.llm.repeats import anchors, around, inside, merged_spans, repeated, span_pairs
+from cityblotter.llm.repeats import PLACES, anchors, around, inside, merged_spans, place_rows, repeated, span_pairs
 from cityblotter.llm.storage import small_side, stored
 from cityblotter.llm.word_hashes import text_slices, window_hashes, word_hashes, word_spans
 
@@ -41,7 +41,7 @@ def _anchor_rows(k: int, gram: int):
                 owner = np.repeat(np.arange(len(firsts) - 1), np.diff(firsts))
                 fits = firsts[owner + 1] - np.arange(len(words)) >= k
                 at = anchors(grams, fits, k - gram + 1)
-                yield pa.record_batch({"key": grams[at].view(np.int64), "doc": docs[row + owner[at]], "at": at - firsts[owner[at]]})
+                yield place_rows(grams[at], docs[row + owner[at]], at - firsts[owner[at]])
 
     return run
 
@@ -55,7 +55,7 @@ def _edge_rows(k: int):
                 wanted = np.concatenate([inside(spans[row + i], n) for i, n in enumerate(np.diff(firsts))])
                 edges, at = edges[wanted[at]], at[wanted[at]]
                 owner = np.searchsorted(firsts, at, "right") - 1
-                yield pa.record_batch({"key": edges.view(np.int64), "doc": docs[row + owner], "at": at - firsts[owner]})
+                yield place_rows(edges, docs[row + owner], at - firsts[owner])
 
     return run
 
@@ -86,10 +86,9 @@ def without_repeated_words(docs: DataFrame, k: int = 35, id_column: str = "doc_i
     words.  Other columns are ignored.  ``k`` must exceed the anchors' 12 words.
     """
     docs = docs.select(F.col(id_column).cast("long").alias("doc"), F.col(text_column).alias("text"))
-    places = "key long, doc long, at long"
-    shared = repeated(docs.mapInArrow(_anchor_rows(k, GRAM_WORDS), places))
+    shared = repeated(docs.mapInArrow(_anchor_rows(k, GRAM_WORDS), PLACES))
     regions = stored(merged_spans(shared.select("doc", *around(F.col("at"), k - GRAM_WORDS, 1))), "shared-regions")
-    edges = docs.join(small_side(regions), "doc").mapInArrow(_edge_rows(k), places)
+    edges = docs.join(small_side(regions), "doc").mapInArrow(_edge_rows(k), PLACES)
     paths = stored(merged_spans(repeated(edges).select("doc", *around(F.col("at"), 0, k))), "repeated-paths")
     out = docs.join(small_side(paths), "doc", "left").select("doc", "text", "spans")
     out = out.mapInArrow(_kept_words, "doc long, n_words long, n_removed long, kept_text string")
