@@ -98,21 +98,27 @@ def _sum_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _rarest(text_column: str, size: int, percent: int, levels):
-    """Rows for the rarest shingles of each text, enough for the prefix filter."""
+    """Rows for the rarest shingles of each text, enough for the prefix filter.
+
+    Texts with equal sets are described once per task, so a large group of copies
+    adds few rows.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         level = np.frombuffer(levels.value, np.uint8)
+        seen: set[int] = set()
         for batch in batches:
             tokens, owners, n, sketches, counts = [], [], [], [], []
             for _, s in shingle_sets(batch.column(text_column), size):
-                if not len(s):
+                if not len(s) or (identity := set_identity(s)) in seen:
                     continue
+                seen.add(identity)
                 take = len(s) - -(-percent * len(s) // 100) + 1
                 rank = level[(s >> np.uint64(64 - SKETCH_BITS)).astype(np.int64)]
                 # Ties are broken by the hash, so the order is the same in every text.
                 order = (rank.astype(np.uint64) << np.uint64(56)) | (mix(s) >> np.uint64(8))
                 tokens.append(s[np.argpartition(order, take - 1)[:take]] if take < len(s) else s)
-                owners.append(set_identity(s))
+                owners.append(identity)
                 n.append(len(s))
                 sketches.append(set_sketch(s))
                 counts.append(take)
