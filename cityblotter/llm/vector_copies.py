@@ -5,6 +5,9 @@ projection says little, but similar pairs fall into each other's window in nearl
 all of many projections, and others do not.  A few coarse projections deal the
 vectors to cells; in a cell, the collisions of each pair are counted over finer
 windows, and pairs with enough of them are verified by their cosine.
+
+A crowded cell is split into blocks.  Each pair of blocks is one piece of work, so
+every pair of vectors still meets, but no task holds the whole cell.
 """
 
 from __future__ import annotations
@@ -17,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cityblotter.llm.components import connected_components
-from cityblotter.llm.storage import stored
+from cityblotter.llm.storage import small_side, stored
 from cityblotter.llm.word_hashes import mix
 
 # A pair at a cosine of 0.98 shares a cell in at least one of the tables with a
@@ -32,6 +35,8 @@ WINDOW = 2.0
 MIN_COLLISIONS = 19
 # Pairs looked at together, which bounds memory.
 PAIR_BLOCK = 1_000_000
+# Vectors of a block; a cell with more is split.
+BLOCK_VECTORS = 10_000
 
 
 def _directions(dimensions: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -47,7 +52,7 @@ def _unit(column: pa.Array) -> np.ndarray:
 
 
 def _cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per vector and table, with the vector's cells in all tables."""
+    """The vectors with their cells in all tables."""
     for batch in batches:
         sizes = np.asarray(batch.column("vector").value_lengths())
         for size in np.unique(sizes):
@@ -59,11 +64,28 @@ def _cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 cells = mix(cells * np.uint64(31) + places[:, i::CELL_PROJECTIONS])
             cells = (cells + np.arange(TABLES, dtype=np.uint64)).view(np.int64)
             lists = pa.ListArray.from_arrays(np.arange(0, cells.size + 1, TABLES, dtype=np.int32), pa.array(cells.ravel()))
-            for table in range(TABLES):
-                yield pa.record_batch({
-                    "cell": cells[:, table].copy(), "table": np.full(len(cells), table, np.int32), "node": rows.column("node"),
-                    "copies": rows.column("copies"), "cells": lists, "vector": rows.column("vector"),
-                })
+            yield pa.record_batch({
+                "node": rows.column("node"), "copies": rows.column("copies"), "cells": lists, "vector": rows.column("vector"),
+            })
+
+
+def _dealt(placed: DataFrame, block_vectors: int) -> DataFrame:
+    """One row per vector, table and piece of work (``cell``).
+
+    In a piece made of two blocks, only pairs across them count; ``block`` tells them
+    apart.  It is -1 where all pairs count.
+    """
+    met = placed.select(F.posexplode("cells").alias("table", "cell"), "*")
+    crowded = met.groupBy("cell").count().where(F.col("count") > block_vectors)
+    crowded = stored(crowded.select("cell", F.ceil(F.col("count") / block_vectors).cast("int").alias("blocks")), "crowded-cells")
+    if crowded.isEmpty():
+        return met.withColumn("block", F.lit(-1))
+    met = met.join(small_side(crowded), "cell", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+    met = met.withColumn("own", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
+    met = met.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    work = F.xxhash64("cell", F.least("own", "other"), F.greatest("own", "other"))
+    across = F.when(F.col("own") != F.col("other"), F.col("own")).otherwise(-1)
+    return met.select("table", work.alias("cell"), *placed.columns, across.alias("block"))
 
 
 def _pair_blocks(starts: np.ndarray, sizes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -83,7 +105,7 @@ def _links(min_cosine: float):
 
     def search(rows: pa.Table) -> pa.RecordBatch:
         table = rows.column("table").to_numpy()
-        cell, node, copies = (rows.column(c).to_numpy() for c in ("cell", "node", "copies"))
+        cell, node, copies, block = (rows.column(c).to_numpy() for c in ("cell", "node", "copies", "block"))
         cells = rows.column("cells").combine_chunks().flatten().to_numpy().reshape(-1, TABLES)
         unit = _unit(rows.column("vector").combine_chunks())
         finer = unit @ _directions(unit.shape[1])[2]
@@ -91,6 +113,8 @@ def _links(min_cosine: float):
         starts = np.flatnonzero(np.append(True, cell[1:] != cell[:-1]))
         links, label = np.zeros(len(node), np.int64), np.arange(len(node))
         for a, b in _pair_blocks(starts, np.diff(np.append(starts, len(cell)))):
+            meet = (block[a] < 0) | (block[a] != block[b])
+            a, b = a[meet], b[meet]
             collisions = np.zeros(len(a), np.int8)
             for i in range(COUNTED_PROJECTIONS):
                 collisions += np.abs(finer[a, i] - finer[b, i]) <= window
@@ -138,6 +162,7 @@ def vector_components(
     vector_column: str = "embedding",
     label_column: str = "label",
     min_cosine: float = 0.98,
+    block_vectors: int = BLOCK_VECTORS,
 ) -> DataFrame:
     """Link vectors of equal label whose cosine is at least ``min_cosine``.
 
@@ -156,9 +181,10 @@ def vector_components(
     classes = stored(
         usable_rows.groupBy("label", "vector").agg(F.min("id").alias("node"), F.count("*").alias("copies")), "vector-classes"
     )
-    dealt = classes.select(F.xxhash64("label").alias("label_hash"), "node", "copies", "vector").mapInArrow(
-        _cells, f"cell long, table int, node long, copies long, cells array<long>, vector {dict(rows.dtypes)['vector']}"
+    placed = classes.select(F.xxhash64("label").alias("label_hash"), "node", "copies", "vector").mapInArrow(
+        _cells, f"node long, copies long, cells array<long>, vector {dict(rows.dtypes)['vector']}"
     )
+    dealt = _dealt(stored(placed, "vector-cells"), block_vectors)
     found = dealt.repartition("cell").sortWithinPartitions("cell").mapInArrow(_links(min_cosine), "node long, other long, links long")
     found = stored(found, "vector-links")
     links = found.groupBy("node").agg(F.sum("links").alias("links"))

@@ -67,6 +67,8 @@ def test_vector_links_reach_the_promised_recall(spark):
     odd = [(900, None, 1), (901, [], 1), (902, [0.0] * 32, 1), (903, [float("nan")] * 32, 1), (904, [None] * 32, 1), (905, rows[0][1], None), (906, [float("inf")] * 32, 0)]
     table = spark.createDataFrame(rows + odd, "vec_id long, embedding array<float>, label int")
     got = {r.vec_id: r for r in vector_components(table).collect()}
+    split = vector_components(table, block_vectors=4)  # crowded cells give the same links
+    assert {r.vec_id: r for r in split.collect()} == got
     unit = np.array([r[1] for r in rows])
     unit /= np.linalg.norm(unit, axis=1, keepdims=True)
     close = (unit @ unit.T >= 0.98) & (np.array([r[2] for r in rows])[:, None] == np.array([r[2] for r in rows]))
