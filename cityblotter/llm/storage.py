@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cityblotter.session import shared_dir
 
 # A side of a join is broadcast only when it has been counted and holds at most
-# this many rows of a few numbers each (tens of megabytes).
+# this many rows of a few numbers each, and this many array elements in them (tens
+# of megabytes).
 BROADCAST_ROWS = 1_000_000
+BROADCAST_ELEMENTS = 4_000_000
 
 
 def stored(df: DataFrame, purpose: str) -> DataFrame:
@@ -22,9 +24,13 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def small_side(df: DataFrame) -> DataFrame:
+def small_side(df: DataFrame, elements: Column | None = None) -> DataFrame:
     """``df`` with a broadcast hint if it is small, else as it is (a shuffled join).
 
-    ``df`` should be a stored table, since it is counted first.
+    ``elements`` is the length of a row's arrays, if it has any.  ``df`` should be a
+    stored table, since it is counted first.
     """
-    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
+    small = df.count() <= BROADCAST_ROWS
+    if small and elements is not None:
+        small = (df.agg(F.sum(elements)).first()[0] or 0) <= BROADCAST_ELEMENTS
+    return F.broadcast(df) if small else df

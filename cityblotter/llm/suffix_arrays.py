@@ -274,10 +274,10 @@ def without_repeated_bytes(docs: DataFrame, size: int = 200, id_column: str = "d
     docs = docs.select(F.col(id_column).cast("long").alias("doc"), F.col(text_column).alias("text"))
     shared = repeated(docs.mapInArrow(_anchor_rows(size), PLACES))
     places = stored(shared.groupBy("doc").agg(F.array_sort(F.collect_list("at")).alias("places")), "shared-anchors")
-    pieces = docs.join(small_side(places), "doc").mapInArrow(_pieces(size), "gram binary, doc long, start long, end long, piece binary")
+    pieces = docs.join(small_side(places, F.size("places")), "doc").mapInArrow(_pieces(size), "gram binary, doc long, start long, end long, piece binary")
     pieces = pieces.repartition("gram").sortWithinPartitions("gram")
     runs = pieces.mapInArrow(_search_shards(size), "doc long, start long, end long")
     removed = stored(merged_spans(runs), "repeated-bytes")
-    out = docs.join(small_side(removed), "doc", "left").select("doc", "text", "spans")
+    out = docs.join(small_side(removed, F.size("spans")), "doc", "left").select("doc", "text", "spans")
     out = out.mapInArrow(_kept_bytes, "doc long, n_bytes long, n_removed long, n_spans long, kept binary")
     return out.withColumnRenamed("doc", id_column)

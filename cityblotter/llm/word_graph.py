@@ -88,8 +88,8 @@ def without_repeated_words(docs: DataFrame, k: int = 35, id_column: str = "doc_i
     docs = docs.select(F.col(id_column).cast("long").alias("doc"), F.col(text_column).alias("text"))
     shared = repeated(docs.mapInArrow(_anchor_rows(k, GRAM_WORDS), PLACES))
     regions = stored(merged_spans(shared.select("doc", *around(F.col("at"), k - GRAM_WORDS, 1))), "shared-regions")
-    edges = docs.join(small_side(regions), "doc").mapInArrow(_edge_rows(k), PLACES)
+    edges = docs.join(small_side(regions, F.size("spans")), "doc").mapInArrow(_edge_rows(k), PLACES)
     paths = stored(merged_spans(repeated(edges).select("doc", *around(F.col("at"), 0, k))), "repeated-paths")
-    out = docs.join(small_side(paths), "doc", "left").select("doc", "text", "spans")
+    out = docs.join(small_side(paths, F.size("spans")), "doc", "left").select("doc", "text", "spans")
     out = out.mapInArrow(_kept_words, "doc long, n_words long, n_removed long, kept_text string")
     return out.withColumnRenamed("doc", id_column)
