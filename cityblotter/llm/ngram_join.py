@@ -11,6 +11,7 @@ of them.  The join runs in three steps, none of which emits all pairs of a group
    families.  A family's texts are sent once to its blocks.
 3. In a block, DivideSkip solves the T-occurrence problem exactly: short lists are
    merged, long ones only probed by binary search for the texts still in the race.
+   Texts of a split family that are not linked yet then meet in pairs of blocks.
 """
 
 from __future__ import annotations
@@ -31,7 +32,7 @@ SKETCH_PARTS = 16
 # Sketch bits in which two sets above a similarity of 0.8 may differ.  The
 # expected number is at most 6.4 of 64, with a deviation of 2.4.
 SKETCH_DIFFERENCE = 24
-# Shingles per block of a family: bounds a task's memory at some 100 MB.
+# Shingles per block of a family.  A task holds two blocks at most, some 200 MB.
 BLOCK_SHINGLES = 2_000_000
 HUBS = 16
 
@@ -242,6 +243,27 @@ def _search_block(size: int, percent: int):
     return run
 
 
+def _block_pairs(members: DataFrame, roots: DataFrame, block_shingles: int) -> DataFrame:
+    """The block of each text (``own``) and the blocks it has to be compared with (``others``).
+
+    Texts of a family's largest component are linked already, so their blocks meet only
+    those of the other texts.  Each pair of blocks is one piece of work: every
+    remaining pair of texts meets, and no task holds more than two blocks.
+    """
+    texts = members.join(roots, "identity", "left").select(
+        "doc", "identity", "family", "n", F.coalesce("component", "identity").alias("root")
+    )
+    largest = texts.groupBy("family", "root").count().groupBy("family").agg(F.max_by("root", "count").alias("main"))
+    texts = texts.join(largest, "family").withColumn("linked", F.col("root") == F.col("main"))
+    blocks = lambda chosen: F.ceil(F.sum(F.when(chosen, F.col("n")).otherwise(0)) / block_shingles).cast("int")
+    counts = texts.groupBy("family").agg(blocks(~F.col("linked")).alias("open"), blocks(F.col("linked")).alias("closed"))
+    texts = texts.join(counts.where("open > 0"), "family")
+    place = lambda count: F.pmod(F.xxhash64("identity"), count).cast("int")
+    own = F.when(F.col("linked"), F.col("open") + place(F.col("closed"))).otherwise(place(F.col("open")))
+    last = F.when(F.col("linked"), F.col("open")).otherwise(F.col("open") + F.col("closed")) - 1
+    return texts.select("doc", "family", own.alias("own"), F.sequence(F.lit(0), last).alias("others"))
+
+
 def shingle_components(
     docs: DataFrame,
     id_column: str = "doc_id",
@@ -301,17 +323,13 @@ def shingle_components(
         placed = texts.select("identity", "family", "text", F.lit(0).alias("block"))
     links = stored(placed.groupBy("family", "block").applyInArrow(search, "a long, b long"), "shingle-links")
     if split:
-        # Texts outside the largest component of a split family still have to meet every block.
+        # Texts outside the largest component of a split family still have to meet all others.
         roots = connected_components(links, "a", "b").withColumnRenamed("node", "identity")
-        big = members.where("blocks > 1").join(roots, "identity", "left").select(
-            "doc", "family", F.coalesce("component", "identity").alias("root")
-        )
-        largest = big.groupBy("family", "root").count().groupBy("family").agg(F.max_by("root", "count").alias("main"))
-        rest = big.join(largest, "family").where("root <> main").select("doc")
-        visits = texts.join(rest, "doc", "left_semi").select("identity", "family", "text", every_block)
-        homes = texts.where("blocks > 1").select("identity", "family", "text", home.alias("block"))
-        again = homes.unionByName(visits).dropDuplicates(["identity", "block"])
-        links = links.unionByName(again.groupBy("family", "block").applyInArrow(search, "a long, b long"))
+        work = stored(_block_pairs(members.where("blocks > 1"), roots, block_shingles), "family-blocks")
+        again = texts.select("doc", "identity", "text").join(small_side(work, F.size("others")), "doc")
+        again = again.withColumn("other", F.explode("others"))
+        again = again.select("identity", "family", "text", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
+        links = links.unionByName(again.groupBy("family", "low", "high").applyInArrow(search, "a long, b long"))
 
     roots = connected_components(links, "a", "b").withColumnsRenamed({"node": "identity", "component": "root"})
     roots = classes.join(roots, "identity", "left").select("identity", "doc", F.coalesce("root", "identity").alias("root"))

@@ -5,6 +5,7 @@ from itertools import combinations
 
 import numpy as np
 
+from cityblotter.llm import ngram_join
 from cityblotter.llm.ngram_join import shingle_components
 from cityblotter.llm.vector_copies import vector_components
 
@@ -57,6 +58,30 @@ def test_shingle_join_finds_every_link(spark):
         assert {i: r.n_shingles for i, r in got.items()} == {i: len(s) for i, s in enumerate(sets)}
 
 
+def test_family_of_many_small_groups_is_compared_in_bounded_blocks(spark, monkeypatch):
+    random.seed(4)
+    stream = [f"w{random.randrange(10**6)}" for _ in range(1000)]
+    # Each text overlaps with the next, but only its own changed copy is similar enough.
+    texts = [" ".join(stream[i : i + 24]) for i in range(0, 900, 3)]
+    texts += [t.rsplit(" ", 1)[0] + " changed" for t in texts]
+    search = ngram_join._search_block
+
+    def bounded(size, percent):
+        run = search(size, percent)
+
+        def checked(table):
+            if table.num_rows > 150:
+                raise ValueError(f"{table.num_rows} texts in one task")
+            return run(table)
+
+        return checked
+
+    monkeypatch.setattr(ngram_join, "_search_block", bounded)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in shingle_components(docs, block_shingles=1000).collect()}
+    assert got == {i: i % 300 for i in range(600)}
+
+
 def test_vector_links_reach_the_promised_recall(spark):
     random_ = np.random.default_rng(1)
     base = random_.standard_normal((60, 32))
