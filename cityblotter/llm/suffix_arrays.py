@@ -4,14 +4,19 @@ Texts that share an anchor send the bytes around it to the same shard.  A shard
 sorts its suffixes by refinement: first by eight bytes, then, only where suffixes
 still tie, by the ranks of what follows, doubling the compared length each time.
 Neighbours in that order with a long enough common prefix are repeats.
+
+An anchor that stands in very many different surroundings would overload its shard.
+Its strings are dealt out by a hash of the whole string instead.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +27,8 @@ from cityblotter.llm.word_hashes import mix, text_slices
 GRAM_BYTES = 32
 # Distinct bytes sorted together.
 SHARD_BYTES = 2_000_000
+# One in so many texts is looked at to find the anchors with more than that around them.
+SAMPLED = 10
 
 _LIFT = np.uint64(0x9E3779B97F4A7C15)
 
@@ -79,6 +86,16 @@ def _gram_hashes(data: np.ndarray, size: int) -> np.ndarray:
     return mix(h)
 
 
+def _string_hashes(data: np.ndarray, size: int) -> np.ndarray:
+    """A hash of each string of ``size`` bytes, a multiple of eight."""
+    eight = mix(_eight_bytes(data) + np.uint64(1))
+    n = len(data) - size + 1
+    h = np.zeros(n, np.uint64)
+    for at in range(0, size, 8):
+        h = h * _LIFT + eight[at : at + n]
+    return mix(h)
+
+
 def _anchor_rows(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -123,8 +140,52 @@ def _place_only(doc: int, start: int, length: int) -> tuple[bytes, int, int, int
     return hash((doc, start)).to_bytes(8, "big", signed=True), doc, start, start + length, None
 
 
-def _pieces(size: int):
-    """The bytes around each shared anchor that make up its strings.
+def _surroundings(batch: pa.RecordBatch, size: int) -> Iterator[tuple[int, int, int, int, bytes]]:
+    """Text, place and hash of each shared anchor, with the start and bytes of the piece that makes up its strings."""
+    for doc, text, places in zip(batch.column("doc").to_pylist(), batch.column("text"), batch.column("places").to_pylist(), strict=True):
+        data = text.as_py().encode()
+        joined = b"".join(data[at : at + GRAM_BYTES] for at in places)
+        order = _gram_hashes(np.frombuffer(joined, np.uint8), GRAM_BYTES)[::GRAM_BYTES].tolist()
+        hashes = dict(zip(places, order, strict=True))
+        for at, low, high in _owned(places, order, size - GRAM_BYTES):
+            piece = data[low : high + size]
+            if len(piece) >= size:
+                yield doc, at, hashes[at], low, piece
+
+
+def _piece_sizes(size: int):
+    """The length of each distinct piece, by its anchor's hash."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = {(gram, piece) for _, _, gram, _, piece in _surroundings(batch, size)}
+            yield pa.record_batch({
+                "gram": np.array([gram for gram, _ in found], np.uint64).view(np.int64),
+                "piece": pa.array([blake2b(piece, digest_size=16).digest() for _, piece in found], pa.binary()),
+                "length": np.array([len(piece) for _, piece in found], np.int64),
+            })
+
+    return run
+
+
+def _crowded_strings(size: int, crowded: Broadcast):
+    """Every string of the crowded anchors, as rows for ``repeated``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys, docs, starts = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+            for doc, _, gram, low, piece in _surroundings(batch, size):
+                if gram in crowded.value:
+                    keys.append(_string_hashes(np.frombuffer(piece, np.uint8), size))
+                    docs.append(np.full(len(keys[-1]), doc))
+                    starts.append(low + np.arange(len(keys[-1])))
+            yield place_rows(np.concatenate(keys), np.concatenate(docs), np.concatenate(starts))
+
+    return run
+
+
+def _pieces(size: int, crowded: Broadcast):
+    """The bytes around each shared anchor that make up its strings, without the crowded anchors.
 
     Pieces that a batch holds twice are known to be repeated: their places are dealt
     out evenly without the bytes (``piece`` is NULL), and the bytes go on once,
@@ -132,26 +193,20 @@ def _pieces(size: int):
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        reach = size - GRAM_BYTES
         for batch in batches:
             first: dict[bytes, tuple[bytes, int | None, int]] = {}
             rows: list[tuple[bytes, int | None, int, int, bytes | None]] = []
-            for doc, text, places in zip(batch.column("doc").to_pylist(), batch.column("text"), batch.column("places").to_pylist(), strict=True):
-                data = text.as_py().encode()
-                joined = b"".join(data[at : at + GRAM_BYTES] for at in places)
-                order = _gram_hashes(np.frombuffer(joined, np.uint8), GRAM_BYTES)[::GRAM_BYTES].tolist()
-                for at, low, high in _owned(places, order, reach):
-                    piece = data[low : high + size]
-                    if len(piece) < size:
-                        continue
-                    if piece not in first:
-                        first[piece] = (data[at : at + GRAM_BYTES], doc, low)
-                        continue
-                    gram, before, start = first[piece]
-                    if before is not None:
-                        rows.append(_place_only(before, start, len(piece)))
-                        first[piece] = (gram, None, 0)
-                    rows.append(_place_only(doc, low, len(piece)))
+            for doc, at, gram_hash, low, piece in _surroundings(batch, size):
+                if gram_hash in crowded.value:
+                    continue
+                if piece not in first:
+                    first[piece] = (piece[at - low : at - low + GRAM_BYTES], doc, low)
+                    continue
+                gram, before, start = first[piece]
+                if before is not None:
+                    rows.append(_place_only(before, start, len(piece)))
+                    first[piece] = (gram, None, 0)
+                rows.append(_place_only(doc, low, len(piece)))
             rows += [(gram, doc, start, start + len(piece), piece) for piece, (gram, doc, start) in first.items()]
             columns = zip(*rows, strict=True) if rows else [()] * 5
             types = (pa.binary(), pa.int64(), pa.int64(), pa.int64(), pa.binary())
@@ -261,7 +316,22 @@ def _kept_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         })
 
 
-def without_repeated_bytes(docs: DataFrame, size: int = 200, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def _crowded_anchors(docs: DataFrame, places: DataFrame, size: int, shard_bytes: int) -> set[int]:
+    """Hashes of anchors with more than about ``shard_bytes`` of different bytes around them.
+
+    They are estimated from a sample of the texts and all texts with very many
+    anchors.  The choice only decides how strings are compared, not which are found.
+    """
+    chosen = (F.pmod(F.xxhash64("doc"), F.lit(SAMPLED)) == 0) | (F.size("places") * size > shard_bytes)
+    sample = docs.join(small_side(places.where(chosen), F.size("places")), "doc")
+    sizes = sample.mapInArrow(_piece_sizes(size), "gram long, piece binary, length long").distinct()
+    crowded = sizes.groupBy("gram").agg(F.sum("length").alias("bytes")).where(F.col("bytes") * SAMPLED > shard_bytes)
+    return {r.gram % (1 << 64) for r in crowded.select("gram").collect()}
+
+
+def without_repeated_bytes(
+    docs: DataFrame, size: int = 200, id_column: str = "doc_id", text_column: str = "text", shard_bytes: int = SHARD_BYTES
+) -> DataFrame:
     """Remove every byte covered by a string of ``size`` bytes that also starts anywhere else.
 
     Texts are compared in their UTF-8 form; strings never cross texts, may lie in the
@@ -274,9 +344,15 @@ def without_repeated_bytes(docs: DataFrame, size: int = 200, id_column: str = "d
     docs = docs.select(F.col(id_column).cast("long").alias("doc"), F.col(text_column).alias("text"))
     shared = repeated(docs.mapInArrow(_anchor_rows(size), PLACES))
     places = stored(shared.groupBy("doc").agg(F.array_sort(F.collect_list("at")).alias("places")), "shared-anchors")
-    pieces = docs.join(small_side(places, F.size("places")), "doc").mapInArrow(_pieces(size), "gram binary, doc long, start long, end long, piece binary")
+    found = _crowded_anchors(docs, places, size, shard_bytes)
+    crowded = docs.sparkSession.sparkContext.broadcast(found)
+    around = docs.join(small_side(places, F.size("places")), "doc")
+    pieces = around.mapInArrow(_pieces(size, crowded), "gram binary, doc long, start long, end long, piece binary")
     pieces = pieces.repartition("gram").sortWithinPartitions("gram")
     runs = pieces.mapInArrow(_search_shards(size), "doc long, start long, end long")
+    if found:
+        strings = repeated(around.mapInArrow(_crowded_strings(size, crowded), PLACES))
+        runs = runs.unionByName(strings.select("doc", F.col("at").alias("start"), (F.col("at") + size).alias("end")))
     removed = stored(merged_spans(runs), "repeated-bytes")
     out = docs.join(small_side(removed, F.size("spans")), "doc", "left").select("doc", "text", "spans")
     out = out.mapInArrow(_kept_bytes, "doc long, n_bytes long, n_removed long, n_spans long, kept binary")

@@ -7,6 +7,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from cityblotter.llm import suffix_arrays
 from cityblotter.llm.suffix_arrays import without_repeated_bytes
 from cityblotter.llm.word_graph import without_repeated_words
 
@@ -59,6 +60,35 @@ def test_repeated_strings_match_direct_count(spark):
         assert (got[i].n_bytes, got[i].n_removed, got[i].n_spans, bytes(got[i].kept)) == (len(marks), sum(marks), runs, kept)
 
 
+def test_line_in_many_surroundings_is_not_gathered_in_one_task(spark, monkeypatch):
+    random.seed(6)
+    say = lambda n: "".join(random.choices("abcdefgh ", k=n))
+    line = say(150)
+    texts = [say(200) + line + say(200) for _ in range(300)]
+    texts += [say(50) + t[150:400] + say(50) for t in texts[:20]]  # the line with some of its surroundings
+    search = suffix_arrays._search_shards
+
+    def bounded(size):
+        run = search(size)
+
+        def checked(batches):
+            for batch in batches:
+                around = sum(line[40:110].encode() in (piece or b"") for piece in batch.column("piece").to_pylist())
+                if around > 100:
+                    raise ValueError(f"{around} pieces around one line in one task")
+                yield batch
+
+        return lambda batches: run(checked(batches))
+
+    monkeypatch.setattr(suffix_arrays, "_search_shards", bounded)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(5)
+    got = {r.doc_id: bytes(r.kept) for r in without_repeated_bytes(docs, size=200, shard_bytes=20_000).collect()}
+    data = [t.encode() for t in texts]
+    for i, marks in enumerate(_covered(data, 200)):
+        assert got[i] == bytes(b for b, gone in zip(data[i], marks, strict=True) if not gone)
+    assert sum(map(len, got.values())) < sum(map(len, data))
+
+
 @pytest.mark.parametrize("remove", [without_repeated_words, without_repeated_bytes])
 def test_empty_table(spark, remove):
     assert remove(spark.createDataFrame([], SCHEMA).select(F.col("doc_id"), "text")).count() == 0
