@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from cityblotter.llm import decontamination, html_text, language_id, packing, pii, quotations
 
 
@@ -31,6 +32,15 @@ def test_packing_keeps_every_token(spark):
     assert packing.pack_pieces(packing.token_pieces(docs.limit(0))).count() == 0
 
 
+def test_packed_corpus_holds_its_tokens(spark):
+    texts = ["One text.", "Another, longer text. " * 400, ""]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    packed = corpus_pipeline.pack_sequences(spark, docs, "")
+    path = os.path.join(os.environ["TOKENIZER_DIR"], packing.VOCABULARY)
+    ids = [i for r in packing.packed_sequences(packed).collect() for i in r.ids]
+    assert sorted(ids) == sorted(i for t in texts for i in [*packing.encode(t, path), 2])
+
+
 def test_best_fit_takes_the_tightest_sequence():
     sequence, offset = packing.best_fit_decreasing(np.array([6, 5, 4, 3, 1]), 10)
     assert sequence.tolist() == [0, 1, 0, 1, 1] and offset.tolist() == [0, 0, 6, 5, 8]
