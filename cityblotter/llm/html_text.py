@@ -8,6 +8,7 @@ The minimum cut is the labelling that contradicts the evidence least.
 
 from __future__ import annotations
 
+import math
 import re
 from collections import deque
 from collections.abc import Iterator
@@ -45,6 +46,12 @@ _BOILERPLATE_NAME = re.compile(
     re.I,
 )
 _CONTENT_NAME = re.compile(r"(?:^|[\s_-])(?:article|content|entry|post|story|text|body|main)(?=$|[\s_-])", re.I)
+# Names that tell what a page has or lacks, not what the element is.
+_MODIFIER = re.compile(r"(?<!\S)(?:has|with|without|no)[-_]\S*", re.I)
+# Boxes filled with articles other than the page's own.
+_OTHER_ARTICLES = re.compile(
+    r"(?:^|[\s_-])(?:ads?|promo|promotion|sponsor(?:ed)?|comments?|disqus|repl(?:y|ies)|respond|related|recommended)(?=$|[\s_-])", re.I
+)
 _SENTENCE_END = re.compile(r"[.!?:;]")
 
 
@@ -55,28 +62,46 @@ class Block:
     text: str
     parents: tuple[int, ...]  # numbers of the open block elements, outermost first
     evidence: float
+    # For text in an article or main element: what the names of the elements around it
+    # took from the evidence; infinite in a box of other articles.
+    around: float | None = None
 
 
-def _own_evidence(tag: str, attributes: str, in_article: bool) -> float:
+def _own_evidence(tag: str, attributes: str, in_article: bool) -> tuple[float, float]:
+    """An element's evidence, and how much its name took from it (see ``Block.around``)."""
     evidence = _TAG_EVIDENCE.get(tag, 0.0)
     if tag == "header" and not in_article:
         evidence -= 9.0
     if attributes:
         if _HIDDEN.search(attributes):
-            return -99.0
-        names = " ".join(a or b or c for a, b, c in _NAMES.findall(attributes))
+            return -99.0, math.inf
+        names = _MODIFIER.sub("", " ".join(a or b or c for a, b, c in _NAMES.findall(attributes)))
         if names and tag not in ("html", "body"):
             if _BOILERPLATE_NAME.search(names):
-                evidence -= 9.0
-            elif _CONTENT_NAME.search(names):
+                return evidence - 9.0, math.inf if _OTHER_ARTICLES.search(names) else 9.0
+            if _CONTENT_NAME.search(names):
                 evidence += 2.0
-    return evidence
+    return evidence, 0.0
+
+
+def _free_wrapped_articles(blocks: list[Block]) -> None:
+    """Take back what the names of wrappers say against the page's own article.
+
+    A name that stands around all articles of a page, and around more text than is
+    content without them, belongs to a wrapper of the page, not to a box beside it.
+    """
+    inside = [b for b in blocks if b.around is not None and b.around < math.inf]
+    shared = min((b.around for b in inside), default=0.0)
+    if shared and sum(len(b.text) for b in inside) > sum(len(b.text) for b in blocks if b.evidence > 0):
+        for block in inside:
+            block.evidence += shared
 
 
 def page_blocks(html: str) -> list[Block]:
     """Split a page into its text blocks; unclosed and misnested tags are tolerated."""
     blocks: list[Block] = []
-    stack: list[tuple[str, int, float]] = [("", 0, 0.0)]  # tag, number, evidence with that of all parents
+    # Tag, number, evidence with that of all parents, what names took from it, and that around the outermost article.
+    stack: list[tuple[str, int, float, float, float | None]] = [("", 0, 0.0, 0.0, None)]
     text: list[str] = []
     linked = links = count = at = 0
 
@@ -92,7 +117,7 @@ def page_blocks(html: str) -> list[Block]:
                 evidence -= 3.0
             if any(s[0] in ("h1", "h2", "h3") for s in stack[-2:]):
                 evidence += 0.5
-            blocks.append(Block(joined, tuple(s[1] for s in stack if s[0] in _BLOCKS), evidence))
+            blocks.append(Block(joined, tuple(s[1] for s in stack if s[0] in _BLOCKS), evidence, stack[-1][4]))
         linked = 0
 
     for match in _MARKUP.finditer(html):
@@ -128,16 +153,20 @@ def page_blocks(html: str) -> list[Block]:
                             del stack[i:]
                         break
             count += 1
-            evidence = stack[-1][2]
+            evidence, named, around = stack[-1][2:]
+            if around is None and tag in ("article", "main"):
+                around = named
             if is_block or match[4]:
-                evidence += _own_evidence(tag, match[4], any(s[0] == "article" for s in stack))
+                own, by_name = _own_evidence(tag, match[4], any(s[0] == "article" for s in stack))
+                evidence, named = evidence + own, named + by_name
             if is_block:
                 # Inline elements left open do not reach into the next block.
                 while stack[-1][0] and stack[-1][0] not in _BLOCKS:
                     stack.pop()
-            stack.append((tag, count, evidence))
+            stack.append((tag, count, evidence, named, around))
     text.append(html[at:])
     close()
+    _free_wrapped_articles(blocks)
     return blocks
 
 

@@ -98,6 +98,22 @@ PAGE = """<html><head><title>T</title></head><body><header><a href=x>Home</a></h
 <script>if (a < b) "</p>"</script><footer>c 2020</footer></body></html>"""
 
 
+LONG = "A long paragraph of the article. " * 8
+
+
+@pytest.mark.parametrize("name", ["content has-sidebar", "with-sidebar", "no-comments", "search-page"])
+def test_article_in_a_wrapper_named_after_something_else(name):
+    beside = "<div class=comments><article><p>I liked it.</p></article></div><div class=sidebar><p>Popular posts.</p></div>"
+    page = f"<div class='{name}'><article><p>{LONG}</p></article>{beside}</div>"
+    assert html_text.main_text(page) == LONG.strip()
+
+
+@pytest.mark.parametrize("box", ["related", "comments", "sidebar"])
+def test_articles_in_a_box_beside_the_text_are_left_out(box):
+    page = f"<div id=content><p>{LONG}</p></div><div class={box}><article><p>Another story.</p></article></div>"
+    assert html_text.main_text(page) == LONG.strip()
+
+
 @pytest.mark.parametrize(
     ("html", "text"),
     [
