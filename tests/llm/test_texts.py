@@ -150,6 +150,15 @@ def test_benchmark_items_are_found_changed_or_not(spark):
     assert decontamination.benchmark_matches(docs.limit(0), benchmark).count() == 0
 
 
+def test_changed_copy_of_a_repeated_benchmark_item_is_found(spark):
+    words = [f"k{i}" for i in range(60)]
+    benchmark = spark.createDataFrame([(i, " ".join(words)) for i in range(4)], "item_id long, text string")
+    changed = " ".join([*words[:30], "other", *words[31:]])
+    docs = spark.createDataFrame([(1, changed)], "doc_id long, text string")
+    got = {r.item_id: r.similarity for r in decontamination.benchmark_matches(docs, benchmark).collect()}
+    assert got == pytest.approx(dict.fromkeys(range(4), 51 / 61))
+
+
 def test_quotes_are_removed_and_linked(spark):
     # Made-up messages.
     rows = [
