@@ -61,6 +61,11 @@ def test_language_of_held_out_texts(spark):
     assert {r.lang_pred for r in language_id.with_language(docs, {}).collect()} == {"und"}
 
 
+def test_documents_without_any_language_label_are_kept(spark):
+    docs = spark.createDataFrame([(1, "Some words.", None), (2, "12 !?", None), (3, None, None)], "doc_id long, text string, lang string")
+    assert [r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()] == [1]
+
+
 @pytest.mark.parametrize(
     ("text", "spans"),
     [
