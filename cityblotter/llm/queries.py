@@ -11,12 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cityblotter.llm import (
+    centroid_clusters,
     decontamination,
     html_text,
+    infilling,
     language_id,
     ngram_join,
     packing,
     pii,
+    sharding,
     suffix_arrays,
     vector_copies,
     word_graph,
@@ -86,3 +89,32 @@ def near_copy_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Benchmark items found in documents, one row per document and item."""
     return decontamination.benchmark_matches(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every complete embedding vector's cluster among 16, with exact distances."""
+    vectors, centroids = centroid_clusters.centroid_clusters(_table(spark, data_dir, "embeddings"))
+    digest = F.sha2(F.array_join("centroid", ",").cast("binary"), 256).alias("centroid_sha256")
+    facts = centroids.select("cluster", "cluster_inertia", "inertia", digest)
+    return vectors.join(F.broadcast(facts), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256"
+    )
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's shard among 16 that hold equally many documents."""
+    dealt = sharding.with_shards(_table(spark, data_dir, "documents"))
+    return dealt.select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )
+
+
+def infilling_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document as a fill-in-the-middle sample, with checksums of the sample and of the text rebuilt from it."""
+    docs = infilling.with_infilling(_table(spark, data_dir, "documents").select("doc_id", "text"))
+    digest = lambda text: F.sha2(text.cast("binary"), 256)
+    return docs.select(
+        "doc_id", F.col("units").alias("n"), "form", "prefix_chars", "middle_chars",
+        digest(F.col("infilling")).alias("output_sha256"),
+        digest(infilling.restored(F.col("infilling"), F.col("form"))).alias("restored_sha256"),
+    )
