@@ -14,22 +14,18 @@ from pyspark.sql import functions as F
 
 from cityblotter.functions.text import col_of, matches
 
-PADDED_DATE = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}\z"
+# Real calendar dates written MM/DD/YYYY: every month's days, then 29 February of leap years.
+_REAL_DATE = (
+    r"(?!.{6}0000)(?:"
+    r"(?:(?:0[13578]|1[02])/(?:0[1-9]|[12][0-9]|3[01])|(?:0[469]|11)/(?:0[1-9]|[12][0-9]|30)|02/(?:0[1-9]|1[0-9]|2[0-8]))/[0-9]{4}"
+    r"|02/29/(?:[0-9]{2}(?:0[48]|[2468][048]|[13579][26])|(?:[02468][048]|[13579][26])00)"
+    r")\z"
+)
 DATE_SHAPE = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"
 CLOCK_24H = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
 CLOCK_12H_STAMP = r"^[0-9]{2}/[0-9]{2}/[0-9]{4} (0[1-9]|1[0-2]):[0-5][0-9]:[0-5][0-9] (AM|PM)\z"
 
 
-def days_in_month(year: Column, month: Column) -> Column:
-    """Days of a Gregorian month, leap years included."""
-    leap = ((year % 4 == 0) & (year % 100 != 0)) | (year % 400 == 0)
-    return (
-        F.when(month.isin(4, 6, 9, 11), F.lit(30))
-        .when(month == 2, F.when(leap, F.lit(29)).otherwise(F.lit(28)))
-        .otherwise(F.lit(31))
-    )
-
-
 def _padded_parts(c: Column) -> tuple[Column, Column, Column]:
     """Year, month and day integers of text already shaped ``MM/DD/YYYY``."""
     return (
@@ -42,28 +38,23 @@ def _padded_parts(c: Column) -> tuple[Column, Column, Column]:
 def is_padded_date(c: str | Column) -> Column:
     """Text is a real calendar date written exactly ``MM/DD/YYYY``; never NULL.
 
-    Checked with integer arithmetic on the digits (month range, days in the
-    month, leap years) instead of a date parser, so it stays inside generated
-    code.
+    One pattern checks it all, which keeps the generated code short and needs no
+    date parser.
     """
-    c = col_of(c)
-    year, month, day = _padded_parts(c)
-    real = (year >= 1) & month.between(1, 12) & (day >= 1) & (day <= days_in_month(year, month))
-    return matches(c, PADDED_DATE) & F.coalesce(real, F.lit(False))
+    return matches(c, "^" + _REAL_DATE)
 
 
 def padded_date(c: str | Column) -> Column:
     """A real calendar date written exactly ``MM/DD/YYYY``; NULL otherwise."""
     c = col_of(c)
     year, month, day = _padded_parts(c)
-    return F.when(is_padded_date(c), F.make_date(year, month, day))
+    return F.when(c.rlike("^" + _REAL_DATE), F.make_date(year, month, day))
 
 
 def date_in_years(c: str | Column, first_year: int, last_year: int) -> Column:
-    """Padded real date whose year lies in ``first_year..last_year``; never NULL."""
-    c = col_of(c)
-    year = F.substring(c, 7, 4).try_cast("int")
-    return is_padded_date(c) & F.coalesce(year.between(first_year, last_year), F.lit(False))
+    """Padded real date whose year lies in ``first_year..last_year``; NULL for NULL."""
+    years = "|".join(f"{year:04d}" for year in range(first_year, last_year + 1))
+    return col_of(c).rlike(rf"^(?=.{{6}}(?:{years})\z){_REAL_DATE}")
 
 
 def day_token(c: str | Column) -> Column:

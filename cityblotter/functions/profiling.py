@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from cityblotter.functions.calendar import DATE_SHAPE
-from cityblotter.functions.text import col_of, matches
+from cityblotter.functions.text import col_of
 
 # Base and semantic type labels.
 STRING = "STRING"
@@ -31,11 +31,12 @@ COMPLAINT_DATE_SHAPE = r"^(?!0/)[0-9]{1,2}/(?!0/)[0-9]{1,2}/[0-9]{4}\z"
 
 
 def _tag(test: Column, label: str, fallback: str) -> Column:
+    """``label`` where the test is true, ``fallback`` where it is false or NULL."""
     return F.when(test, F.lit(label)).otherwise(F.lit(fallback))
 
 
 def _length_between(c: Column, low: int, high: int) -> Column:
-    return F.coalesce(F.length(c), F.lit(0)).between(low, high)
+    return F.length(c).between(low, high)
 
 
 def base_string(c: str | Column) -> Column:
@@ -43,15 +44,15 @@ def base_string(c: str | Column) -> Column:
 
 
 def base_int(c: str | Column) -> Column:
-    return _tag(matches(col_of(c), INTEGER_TEXT), INT, STRING)
+    return _tag(col_of(c).rlike(INTEGER_TEXT), INT, STRING)
 
 
 def base_date(c: str | Column) -> Column:
-    return _tag(matches(col_of(c), DATE_SHAPE), DATE, STRING)
+    return _tag(col_of(c).rlike(DATE_SHAPE), DATE, STRING)
 
 
 def semantic_date(c: str | Column) -> Column:
-    return _tag(matches(col_of(c), COMPLAINT_DATE_SHAPE), COMPLAINT_DATE, OTHER)
+    return _tag(col_of(c).rlike(COMPLAINT_DATE_SHAPE), COMPLAINT_DATE, OTHER)
 
 
 def semantic_borough(c: str | Column) -> Column:
@@ -67,7 +68,7 @@ def semantic_crime_type(c: str | Column) -> Column:
 
 
 def semantic_code(c: str | Column) -> Column:
-    return _tag(matches(col_of(c), r"^[0-9]{3}\z"), OFFENSE_KEY_CODE, OTHER)
+    return _tag(col_of(c).rlike(r"^[0-9]{3}\z"), OFFENSE_KEY_CODE, OTHER)
 
 
 TagFn = Callable[[str | Column], Column]

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -26,7 +27,8 @@ from cityblotter.functions.text import (
     digit_code_in_range,
     is_blank,
     matches,
-    upper_in,
+    upper_is_one_of,
+    whole_number_below,
 )
 
 VALID = "VALID"
@@ -60,29 +62,27 @@ LONGITUDE_LIMIT = 180
 
 @dataclass(frozen=True)
 class Rule:
-    """A validity rule for one text column."""
+    """A validity rule for one text column.
+
+    ``test`` is false for the empty text and may be NULL for NULL.
+    """
 
     test: Callable[[Column], Column]
     blank_label: str = NULL_LABEL
     accepts_blank: bool = False
 
-    def holds(self, c: str | Column) -> Column:
-        """The rule's test on the cell, forced to a non-NULL boolean."""
-        return F.coalesce(self.test(col_of(c)), F.lit(False))
-
     def label(self, c: str | Column) -> Column:
         c = col_of(c)
-        return (
-            F.when(is_blank(c), F.lit(self.blank_label))
-            .when(self.holds(c), F.lit(VALID))
-            .otherwise(F.lit(INVALID))
-        )
+        return F.when(self.test(c), F.lit(VALID)).when(c != "", F.lit(INVALID)).otherwise(F.lit(self.blank_label))
 
-    def passes(self, c: str | Column) -> Column:
+    def gate(self, c: str | Column) -> Column:
+        """True where the cell passes, false or NULL where it does not: what a filter needs."""
         c = col_of(c)
-        if self.accepts_blank:
-            return is_blank(c) | self.holds(c)
-        return ~is_blank(c) & self.holds(c)
+        return is_blank(c) | self.test(c) if self.accepts_blank else self.test(c)
+
+    def passes(self, c: str | Column) -> Column:
+        """Whether the cell passes; never NULL."""
+        return F.coalesce(self.gate(c), F.lit(False))
 
     def with_blank(self, label: str, accepts: bool) -> Rule:
         return Rule(self.test, label, accepts)
@@ -92,12 +92,12 @@ class Rule:
 
 def presence() -> Rule:
     """Any non-blank text is valid."""
-    return Rule(lambda c: F.lit(True))
+    return Rule(lambda c: c != "")
 
 
 def domain(values: tuple[str, ...]) -> Rule:
     """Upper-cased text is one of ``values``."""
-    return Rule(lambda c: upper_in(c, values))
+    return Rule(lambda c: upper_is_one_of(c, values))
 
 
 def digit_code(n_digits: int, low: int, high: int) -> Rule:
@@ -116,12 +116,7 @@ def coordinate_lenient(limit: int) -> Rule:
     This is the historical coordinate check, kept so that cleaned tables stay
     comparable with earlier runs.  ``coordinate_strict`` is the real range test.
     """
-    return Rule(
-        lambda c: ~(
-            matches(c, r"^[0-9]+\z")
-            & F.coalesce(c.try_cast("double") < F.lit(float(limit)), F.lit(False))
-        )
-    )
+    return Rule(lambda c: c.rlike(rf"(?s)^(?!{whole_number_below(limit)}\z)."))
 
 
 DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
@@ -133,18 +128,12 @@ def decimal_integer_part(c: Column) -> Column:
 
 
 def decimal_abs_below(c: Column, limit: int) -> Column:
-    """Decimal text (sign, digits, optional fraction) with ``|x| < limit``, exactly.
+    """Decimal text (sign, digits, optional fraction) with ``|x| < limit``, exactly; NULL for NULL.
 
     ``|x| < limit`` holds exactly when the integer part is below ``limit``, so the
     test reads digits and never rounds through a floating-point value.
     """
-    ip = decimal_integer_part(c)
-    width = len(str(limit))
-    return (
-        matches(c, DECIMAL_TEXT)
-        & (F.length(ip) <= width)
-        & (F.coalesce(F.nullif(ip, F.lit("")).try_cast("int"), F.lit(0)) < limit)
-    )
+    return c.rlike(rf"^[+-]?{whole_number_below(limit)}(\.[0-9]+)?\z")
 
 
 def decimal_abs_at_most(c: Column, limit: int) -> Column:
@@ -167,7 +156,7 @@ def coordinate_strict(limit: int) -> Rule:
 
 def clock_time_strict() -> Rule:
     """Exactly ``HH:MM:SS`` with hour 00..23 and minute, second 00..59."""
-    return Rule(lambda c: matches(c, CLOCK_24H))
+    return Rule(lambda c: c.rlike(CLOCK_24H))
 
 
 # --------------------------------------------------------------- rule sets
@@ -245,9 +234,11 @@ def service_request_rules() -> dict[str, Rule]:
     }
 
 
-def all_pass(df_rules: dict[str, Rule]) -> Column:
-    """AND of every gate in a rule set."""
-    cond = F.lit(True)
-    for name, rule in df_rules.items():
-        cond = cond & rule.passes(name)
-    return cond
+def gates(rules: dict[str, Rule]) -> Column:
+    """AND of every gate; false or NULL where one fails, which a filter drops alike."""
+    return reduce(Column.__and__, (rule.gate(name) for name, rule in rules.items()))
+
+
+def all_pass(rules: dict[str, Rule]) -> Column:
+    """Whether every gate passes; never NULL."""
+    return F.coalesce(gates(rules), F.lit(False))

@@ -37,13 +37,30 @@ def digits_pattern(n: int) -> str:
 
 
 def digit_code_in_range(c: str | Column, n_digits: int, low: int, high: int) -> Column:
-    """Exactly ``n_digits`` ASCII digits whose value lies in ``low..high``."""
+    """Exactly ``n_digits`` ASCII digits whose value lies in ``low..high``; NULL for NULL.
+
+    Numbers of equal length are ordered like their text.
+    """
     c = col_of(c)
-    return matches(c, digits_pattern(n_digits)) & F.coalesce(
-        c.try_cast("bigint").between(low, high), F.lit(False)
-    )
+    return c.rlike(digits_pattern(n_digits)) & c.between(f"{low:0{n_digits}d}", f"{high:0{n_digits}d}")
+
+
+def whole_number_below(limit: int) -> str:
+    """Pattern of ASCII digits, leading zeros allowed, whose value is below ``limit`` (10 or more)."""
+    text = str(limit)
+    shorter = [f"[0-9]{{1,{len(text) - 1}}}"]
+    smaller = [
+        f"{text[:i]}[{int(i == 0)}-{int(d) - 1}][0-9]{{{len(text) - i - 1}}}"
+        for i, d in enumerate(text) if int(d) > int(i == 0)
+    ]
+    return f"0*(?:{'|'.join(shorter + smaller)})"
 
 
 def upper_in(c: str | Column, values: tuple[str, ...] | list[str]) -> Column:
-    """Upper-cased text is one of ``values``; nothing is trimmed."""
-    return F.coalesce(F.upper(col_of(c)).isin(list(values)), F.lit(False))
+    """Upper-cased text is one of ``values``; nothing is trimmed.  False for NULL."""
+    return F.coalesce(upper_is_one_of(c, values), F.lit(False))
+
+
+def upper_is_one_of(c: str | Column, values: tuple[str, ...] | list[str]) -> Column:
+    """Like :func:`upper_in`, but NULL for NULL."""
+    return F.upper(col_of(c)).isin(list(values))

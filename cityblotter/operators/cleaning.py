@@ -23,6 +23,7 @@ from cityblotter.functions.rules import (
     all_pass,
     core_rules,
     full_rules,
+    gates,
     service_request_rules,
 )
 from cityblotter.functions.text import is_blank
@@ -117,7 +118,7 @@ def annotate(df: DataFrame, spec: AnnotationSpec) -> DataFrame:
 
 def clean(df: DataFrame, rules: dict[str, Rule], keep: Sequence[str]) -> DataFrame:
     """Rows passing every gate, projected to ``keep``; values are never changed."""
-    return df.where(all_pass(rules)).select(*keep)
+    return df.where(gates(rules)).select(*keep)
 
 
 def failed_rules(rules: dict[str, Rule]) -> Column:

@@ -18,12 +18,11 @@ from cityblotter.functions.calendar import (
     padded_date,
     weekday_of,
 )
-from cityblotter.functions.rules import core_rules, full_rules
+from cityblotter.functions.rules import core_rules
 from cityblotter.functions.text import blank_to_null, is_blank
 from cityblotter.operators import cleaning
 from cityblotter.operators.counting import count_by, order_by_keys
 from cityblotter.sources.headers import drop_header_copies
-from cityblotter.schemas import CORE_COLUMNS
 from cityblotter.sources.tables import read_complaints
 
 
@@ -37,26 +36,17 @@ def raw_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
 def core_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows the core cleaner keeps (eight columns, repeats kept).
 
-    Header copies are recognised on the eight core columns only, so the scan
-    reads those eight and skips the long free-text columns.  The result is the
-    same as comparing all 24: any row whose core columns hold the header names
-    fails the complaint-number gate anyway.
+    Header copies need no test of their own: they fail the complaint-number gate.
     """
-    core = read_complaints(spark, data_dir).select(*CORE_COLUMNS)
-    return cleaning.clean_core_complaints(drop_header_copies(core))
+    return cleaning.clean_core_complaints(read_complaints(spark, data_dir))
 
 
 def full_complaints(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Rows the full cleaner keeps (24 columns, repeats kept).
 
-    Header copies are recognised on the 16 gated columns, so a query that
-    needs only a few of the other columns does not read the long free-text
-    ones.  The result equals a comparison over all 24: a row holding the
-    header names in the gated columns fails the complaint-number gate anyway.
+    Header copies fail the complaint-number gate.
     """
-    raw = read_complaints(spark, data_dir)
-    rows = drop_header_copies(raw, columns=list(full_rules(strict)))
-    return cleaning.clean_full_complaints(rows, strict)
+    return cleaning.clean_full_complaints(read_complaints(spark, data_dir), strict)
 
 
 # ---------------------------------------------------------------- cleaning

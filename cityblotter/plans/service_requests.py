@@ -13,7 +13,6 @@ from cityblotter.operators import cleaning
 from cityblotter.operators.counting import count_by, order_by_keys, top_k_per_group
 from cityblotter.operators.duplicates import repeated_keys
 from cityblotter.sources.headers import drop_header_copies
-from cityblotter.schemas import SERVICE_REQUEST_GATED_COLUMNS
 from cityblotter.sources.tables import read_service_requests
 
 
@@ -25,12 +24,9 @@ def raw_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def kept_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows the request cleaner keeps: agency, location type, borough as given.
 
-    Header copies are recognised on the three gated columns only, so the scan
-    reads just those; a row holding the header names there fails the agency
-    gate anyway, so the result equals a comparison over all 26 columns.
+    Header copies need no test of their own: they fail the agency gate.
     """
-    gated = read_service_requests(spark, data_dir).select(*SERVICE_REQUEST_GATED_COLUMNS)
-    return cleaning.clean_service_requests(drop_header_copies(gated))
+    return cleaning.clean_service_requests(read_service_requests(spark, data_dir))
 
 
 CLEAN_SERVICE_REQUESTS_SQL = """
