@@ -106,9 +106,14 @@ FROM ({I.INCIDENTS_BY_TYPE_LOCATION_SQL}) AS q
 """
 
 
-def load_named_incident_csv(spark: SparkSession, uri: str) -> DataFrame:
-    """Incidents read from a headed CSV at ``uri``, as 21 text columns by name."""
-    return read_named_csv(spark, uri, INCIDENT_COLUMNS)
+def load_named_incident_csv(spark: SparkSession, uri: str, multi_line: bool = True) -> DataFrame:
+    """Incidents read from a headed CSV at ``uri``, as 21 text columns by name.
+
+    Line breaks inside quoted fields come back unchanged.  For that, each file is
+    read by one task, so large exports should come in parts.  ``multi_line=False``
+    splits large files; their fields must then hold no line breaks.
+    """
+    return read_named_csv(spark, uri, INCIDENT_COLUMNS, multi_line)
 
 
 # A round trip changes nothing: the CSV export reads back as the cleaned core

@@ -6,7 +6,8 @@ import os
 
 from pyspark.sql import functions as F
 
-from cityblotter.schemas import CORE_COLUMNS
+from cityblotter.plans.exports import load_named_incident_csv
+from cityblotter.schemas import CORE_COLUMNS, INCIDENT_COLUMNS
 from cityblotter.sources.csv import read_named_csv, read_positional_csv
 from cityblotter.sources.headers import drop_header_copies
 from cityblotter.sources.sinks import write_csv, write_json_lines, write_text_column
@@ -92,6 +93,16 @@ def test_writers_never_trim(spark, tmp_path):
     ).select(F.col("_c0")).first()[0] == "  x  "
 
 
+def test_named_incident_export_keeps_line_breaks(spark, tmp_path):
+    # Made-up incidents with every kind of line break, in a field and at its end.
+    given = [("1", "a\nb", "x\n"), ("2", "c\r\nd", 'said "no",\r'), ("3", None, "plain")]
+    write_csv(spark.createDataFrame(given, "ID string, Block string, LocationDescription string"), str(tmp_path / "out"), header=True)
+    back = load_named_incident_csv(spark, f"file://{tmp_path}/out")
+    assert back.columns == list(INCIDENT_COLUMNS)
+    assert sorted((r.id, r.block, r.locationdescription) for r in back.collect()) == given
+    assert {r.casenumber for r in back.collect()} == {None}
+
+
 def test_csv_round_trip_keeps_line_breaks(spark, tmp_path):
     # Made-up values with every kind of line break.
     rows = [("a\nb", "1"), ("c\rd", "2"), ("e\r\nf", "3"), ('g "h",', None)]
