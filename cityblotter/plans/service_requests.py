@@ -300,3 +300,54 @@ SELECT agency, last_day(month) AS month_end, count(DISTINCT unique_key) AS open_
 FROM m JOIN r ON created < month + INTERVAL 1 MONTH AND (closed IS NULL OR closed >= month + INTERVAL 1 MONTH)
 GROUP BY ALL
 """
+
+
+def request_survival_by_agency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long requests stay open, per agency and age in whole days at which any closed.
+
+    A request that is still open counts up to the latest time in the table, so an
+    agency with a backlog doesn't look fast.  ``share_open`` is the estimated share of
+    requests open for longer than ``days`` (product-limit estimate).  Rows of one
+    request count once, from their earliest creation to their latest closing.
+    """
+    stamps = read_service_requests(spark, data_dir).where(
+        is_blank("closed_date") | stamp_12h_date("closed_date").isNotNull()
+    ).select(
+        F.upper(blank_to_null("agency")).alias("agency"),
+        "unique_key",
+        stamp_12h_seconds("created_date").alias("created"),
+        stamp_12h_seconds("closed_date").alias("closed"),
+    ).where("created is not null")
+    requests = stamps.groupBy("agency", "unique_key").agg(F.min("created").alias("created"), F.max("closed").alias("closed"))
+    latest = stamps.agg(F.max(F.greatest("created", "closed")).alias("latest"))
+    aged = requests.where("closed is null or closed >= created").crossJoin(F.broadcast(latest)).select(
+        "agency", F.floor((F.coalesce("closed", "latest") - F.col("created")) / 86400).cast("int").alias("days"), "closed"
+    )
+    counts = aged.groupBy("agency", "days").agg(F.count("*").alias("n"), F.count("closed").alias("closed"))
+    ages = Window.partitionBy("agency").orderBy("days")
+    at_risk = F.sum("n").over(ages.rowsBetween(Window.currentRow, Window.unboundedFollowing))
+    table = counts.withColumn("at_risk", at_risk).where("closed > 0")
+    return table.select(
+        "agency", "days", "at_risk", "closed", F.product(1 - F.col("closed") / F.col("at_risk")).over(ages).alias("share_open")
+    )
+
+
+REQUEST_SURVIVAL_BY_AGENCY_SQL = """
+WITH t AS (
+  SELECT upper(nullif(agency, '')) AS agency, unique_key, try_strptime(created_date, '%m/%d/%Y %I:%M:%S %p') AS created,
+         try_strptime(closed_date, '%m/%d/%Y %I:%M:%S %p') AS closed
+  FROM service_requests_raw
+  WHERE try_strptime(created_date, '%m/%d/%Y %I:%M:%S %p') IS NOT NULL
+    AND (coalesce(closed_date, '') = '' OR try_strptime(closed_date, '%m/%d/%Y %I:%M:%S %p') IS NOT NULL)),
+r AS (SELECT agency, unique_key, min(created) AS created, max(closed) AS closed FROM t GROUP BY ALL),
+a AS (
+  SELECT agency, closed IS NOT NULL AS done,
+         floor(epoch(coalesce(closed, (SELECT max(greatest(created, closed)) FROM t)) - created) / 86400)::INTEGER AS days
+  FROM r WHERE closed IS NULL OR closed >= created),
+d AS (SELECT DISTINCT agency, days FROM a WHERE done),
+c AS (
+  SELECT d.agency, d.days, count(*) AS at_risk, count(*) FILTER (WHERE done AND a.days = d.days) AS closed
+  FROM d JOIN a ON a.agency IS NOT DISTINCT FROM d.agency AND a.days >= d.days GROUP BY ALL)
+SELECT agency, days, at_risk, closed, product(1 - closed / at_risk) OVER (PARTITION BY agency ORDER BY days) AS share_open
+FROM c
+"""
