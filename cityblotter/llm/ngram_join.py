@@ -23,8 +23,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cityblotter.llm.components import connected_components
-from cityblotter.llm.storage import small_side, stored
+from cityblotter.operators.components import connected_components
+from cityblotter.llm.storage import small_side
+from cityblotter.operators.storage import stored
 from cityblotter.llm.word_hashes import mix, shingle_sets
 
 SKETCH_BITS = 20

@@ -1,11 +1,10 @@
-"""Intermediate tables in the cluster's shared folder, and size-checked broadcasts."""
+"""Broadcasts of joined tables whose size has been checked."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cityblotter.session import shared_dir
 
 # A side of a join is broadcast only when it has been counted and holds at most
 # this many rows of a few numbers each, and this many array elements in them (tens
@@ -14,16 +13,6 @@ BROADCAST_ROWS = 1_000_000
 BROADCAST_ELEMENTS = 4_000_000
 
 
-def stored(df: DataFrame, purpose: str) -> DataFrame:
-    """Write ``df`` to a new folder under the shared checkpoint folder and read it back.
-
-    This cuts the lineage: a lost executor costs a reread, not a recomputation.
-    """
-    path = shared_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def small_side(df: DataFrame, elements: Column | None = None) -> DataFrame:
     """``df`` with a broadcast hint if it is small, else as it is (a shuffled join).
 

@@ -21,7 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cityblotter.llm.repeats import PLACES, anchors, merged_spans, place_rows, repeated
-from cityblotter.llm.storage import small_side, stored
+from cityblotter.llm.storage import small_side
+from cityblotter.operators.storage import stored
 from cityblotter.llm.word_hashes import mix, text_slices
 
 GRAM_BYTES = 32
