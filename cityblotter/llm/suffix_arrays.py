@@ -6,22 +6,26 @@ still tie, by the ranks of what follows, doubling the compared length each time.
 Neighbours in that order with a long enough common prefix are repeats.
 
 An anchor that stands in very many different surroundings would overload its shard.
-Its strings are dealt out by a hash of the whole string instead.
+Its strings are dealt out by a digest of the whole string instead.
+
+Texts are joined with their anchors, and later with what is to be removed, by
+shuffles that carry them compressed.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
 from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cityblotter.llm.repeats import PLACES, anchors, merged_spans, place_rows, repeated
-from cityblotter.llm.storage import small_side
 from cityblotter.operators.storage import stored
 from cityblotter.llm.word_hashes import mix, text_slices
 
@@ -30,6 +34,8 @@ GRAM_BYTES = 32
 SHARD_BYTES = 2_000_000
 # One in so many texts is looked at to find the anchors with more than that around them.
 SAMPLED = 10
+# Crowded anchors are known by their hash modulo this number, which bounds the list.
+CROWDED_SLOTS = 1 << 20
 
 _LIFT = np.uint64(0x9E3779B97F4A7C15)
 
@@ -87,14 +93,22 @@ def _gram_hashes(data: np.ndarray, size: int) -> np.ndarray:
     return mix(h)
 
 
-def _string_hashes(data: np.ndarray, size: int) -> np.ndarray:
-    """A hash of each string of ``size`` bytes, a multiple of eight."""
-    eight = mix(_eight_bytes(data) + np.uint64(1))
-    n = len(data) - size + 1
-    h = np.zeros(n, np.uint64)
-    for at in range(0, size, 8):
-        h = h * _LIFT + eight[at : at + n]
-    return mix(h)
+@cache
+def _zstandard() -> tuple[zstandard.ZstdCompressor, zstandard.ZstdDecompressor]:
+    return zstandard.ZstdCompressor(level=1), zstandard.ZstdDecompressor()
+
+
+def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts as compressed bytes; a NULL text is an empty one."""
+    pack = _zstandard()[0].compress
+    for batch in batches:
+        data = [pack((text.as_py() or "").encode()) for text in batch.column("text")]
+        yield pa.record_batch({"doc": batch.column("doc"), "data": pa.array(data, pa.binary())})
+
+
+def _unpacked(column: pa.Array) -> Iterator[bytes]:
+    unpack = _zstandard()[1].decompress
+    return (unpack(data.as_py()) for data in column)
 
 
 def _anchor_rows(size: int):
@@ -136,15 +150,14 @@ def _owned(places: np.ndarray, order: np.ndarray, reach: int) -> list[tuple[int,
     return out
 
 
-def _place_only(doc: int, start: int, length: int) -> tuple[bytes, int, int, int, None]:
+def _place_only(doc: int, start: int, end: int) -> tuple[bytes, int, int, int, None]:
     """A row of ``_pieces`` without the bytes, under a key of its own."""
-    return hash((doc, start)).to_bytes(8, "big", signed=True), doc, start, start + length, None
+    return hash((doc, start)).to_bytes(8, "big", signed=True), doc, start, end, None
 
 
 def _surroundings(batch: pa.RecordBatch, size: int) -> Iterator[tuple[int, int, int, int, bytes]]:
     """Text, place and hash of each shared anchor, with the start and bytes of the piece that makes up its strings."""
-    for doc, text, places in zip(batch.column("doc").to_pylist(), batch.column("text"), batch.column("places").to_pylist(), strict=True):
-        data = text.as_py().encode()
+    for doc, data, places in zip(batch.column("doc").to_pylist(), _unpacked(batch.column("data")), batch.column("places").to_pylist(), strict=True):
         joined = b"".join(data[at : at + GRAM_BYTES] for at in places)
         order = _gram_hashes(np.frombuffer(joined, np.uint8), GRAM_BYTES)[::GRAM_BYTES].tolist()
         hashes = dict(zip(places, order, strict=True))
@@ -169,46 +182,39 @@ def _piece_sizes(size: int):
     return run
 
 
-def _crowded_strings(size: int, crowded: Broadcast):
-    """Every string of the crowded anchors, as rows for ``repeated``."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys, docs, starts = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-            for doc, _, gram, low, piece in _surroundings(batch, size):
-                if gram in crowded.value:
-                    keys.append(_string_hashes(np.frombuffer(piece, np.uint8), size))
-                    docs.append(np.full(len(keys[-1]), doc))
-                    starts.append(low + np.arange(len(keys[-1])))
-            yield place_rows(np.concatenate(keys), np.concatenate(docs), np.concatenate(starts))
-
-    return run
-
-
 def _pieces(size: int, crowded: Broadcast):
-    """The bytes around each shared anchor that make up its strings, without the crowded anchors.
+    """The bytes around each shared anchor that make up its strings.
+
+    Strings of crowded anchors come one by one, by a digest instead of the bytes: their
+    key is the digest and ``piece`` is empty.
 
     Pieces that a batch holds twice are known to be repeated: their places are dealt
     out evenly without the bytes (``piece`` is NULL), and the bytes go on once,
     without a place (``doc`` is NULL).
     """
 
+    def keyed(batch: pa.RecordBatch) -> Iterator[tuple[bytes, bytes, int, int, int]]:
+        for doc, at, gram_hash, low, piece in _surroundings(batch, size):
+            if gram_hash % CROWDED_SLOTS not in crowded.value:
+                yield piece[at - low : at - low + GRAM_BYTES], piece, doc, low, low + len(piece)
+                continue
+            for i in range(len(piece) - size + 1):
+                yield blake2b(piece[i : i + size], digest_size=16).digest(), b"", doc, low + i, low + i + size
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            first: dict[bytes, tuple[bytes, int | None, int]] = {}
+            first: dict[tuple[bytes, bytes], tuple[int | None, int, int]] = {}
             rows: list[tuple[bytes, int | None, int, int, bytes | None]] = []
-            for doc, at, gram_hash, low, piece in _surroundings(batch, size):
-                if gram_hash in crowded.value:
-                    continue
-                if piece not in first:
-                    first[piece] = (piece[at - low : at - low + GRAM_BYTES], doc, low)
+            for gram, piece, doc, start, end in keyed(batch):
+                if (gram, piece) not in first:
+                    first[gram, piece] = doc, start, end
                     continue
-                gram, before, start = first[piece]
-                if before is not None:
-                    rows.append(_place_only(before, start, len(piece)))
-                    first[piece] = (gram, None, 0)
-                rows.append(_place_only(doc, low, len(piece)))
-            rows += [(gram, doc, start, start + len(piece), piece) for piece, (gram, doc, start) in first.items()]
+                before = first[gram, piece]
+                if before[0] is not None:
+                    rows.append(_place_only(*before))
+                    first[gram, piece] = None, 0, 0
+                rows.append(_place_only(doc, start, end))
+            rows += [(gram, *place, piece) for (gram, piece), place in first.items()]
             columns = zip(*rows, strict=True) if rows else [()] * 5
             types = (pa.binary(), pa.int64(), pa.int64(), pa.int64(), pa.binary())
             yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, types, strict=True)], ["gram", "doc", "start", "end", "piece"])
@@ -245,8 +251,8 @@ def _search_shards(size: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Where each distinct piece stands, until it is seen again; copies are reported at once.
-        shard: list[tuple[bytes, tuple[int, int] | None]] = []
-        group: dict[bytes, tuple[int, int] | None] = {}
+        shard: list[tuple[bytes, tuple[int, int, int] | None]] = []
+        group: dict[bytes, tuple[int, int, int] | None] = {}
         found: list[tuple[int, int, int]] = []
         held, last = 0, None
 
@@ -280,15 +286,15 @@ def _search_shards(size: int):
                     last = gram
                     if held > SHARD_BYTES:
                         yield flush()
-                place = None if doc is None else (doc, start)
+                place = None if doc is None else (doc, start, end)
                 if piece not in group:
                     group[piece] = place
                     continue
                 if before := group[piece]:
-                    found.append((*before, before[1] + len(piece)))
+                    found.append(before)
                     group[piece] = None
                 if place:
-                    found.append((doc, start, end))
+                    found.append(place)
             if len(found) > 100_000:
                 yield flush()
         end_group()
@@ -300,8 +306,7 @@ def _search_shards(size: int):
 def _kept_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         kept, sizes, removed, runs = [], [], [], []
-        for text, spans in zip(batch.column("text"), batch.column("spans").to_pylist(), strict=True):
-            data = (text.as_py() or "").encode()
+        for data, spans in zip(_unpacked(batch.column("data")), batch.column("spans").to_pylist(), strict=True):
             at, parts = 0, []
             for span in spans or ():
                 parts.append(data[at : span["start"]])
@@ -317,17 +322,27 @@ def _kept_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         })
 
 
+def _by_document(docs: DataFrame, side: DataFrame, how: str = "inner") -> DataFrame:
+    """Whole texts (``data``) joined with one row per ``doc``, by a shuffle at every size of ``side``."""
+    return docs.mapInArrow(_packed, "doc long, data binary").join(side.hint("shuffle_hash"), "doc", how)
+
+
 def _crowded_anchors(docs: DataFrame, places: DataFrame, size: int, shard_bytes: int) -> set[int]:
-    """Hashes of anchors with more than about ``shard_bytes`` of different bytes around them.
+    """Slots of anchors with more than about ``shard_bytes`` of different bytes around them.
 
     They are estimated from a sample of the texts and all texts with very many
-    anchors.  The choice only decides how strings are compared, not which are found.
+    anchors.  The choice only decides how strings are compared, not which are found,
+    so an anchor that shares the slot of a crowded one does no harm.
     """
-    chosen = (F.pmod(F.xxhash64("doc"), F.lit(SAMPLED)) == 0) | (F.size("places") * size > shard_bytes)
-    sample = docs.join(small_side(places.where(chosen), F.size("places")), "doc")
+    sampled = F.pmod(F.xxhash64("doc"), F.lit(SAMPLED)) == 0
+    many = shard_bytes // size
+    sample = _by_document(
+        docs.where(sampled | (F.octet_length("text") > many)), places.where(sampled | (F.size("places") > many))
+    )
     sizes = sample.mapInArrow(_piece_sizes(size), "gram long, piece binary, length long").distinct()
     crowded = sizes.groupBy("gram").agg(F.sum("length").alias("bytes")).where(F.col("bytes") * SAMPLED > shard_bytes)
-    return {r.gram % (1 << 64) for r in crowded.select("gram").collect()}
+    # The slot of the unsigned hash, which the signed one has, too.
+    return {r.slot for r in crowded.select(F.pmod("gram", F.lit(CROWDED_SLOTS)).alias("slot")).distinct().collect()}
 
 
 def without_repeated_bytes(
@@ -345,16 +360,11 @@ def without_repeated_bytes(
     docs = docs.select(F.col(id_column).cast("long").alias("doc"), F.col(text_column).alias("text"))
     shared = repeated(docs.mapInArrow(_anchor_rows(size), PLACES))
     places = stored(shared.groupBy("doc").agg(F.array_sort(F.collect_list("at")).alias("places")), "shared-anchors")
-    found = _crowded_anchors(docs, places, size, shard_bytes)
-    crowded = docs.sparkSession.sparkContext.broadcast(found)
-    around = docs.join(small_side(places, F.size("places")), "doc")
+    crowded = docs.sparkSession.sparkContext.broadcast(_crowded_anchors(docs, places, size, shard_bytes))
+    around = _by_document(docs, places)
     pieces = around.mapInArrow(_pieces(size, crowded), "gram binary, doc long, start long, end long, piece binary")
     pieces = pieces.repartition("gram").sortWithinPartitions("gram")
-    runs = pieces.mapInArrow(_search_shards(size), "doc long, start long, end long")
-    if found:
-        strings = repeated(around.mapInArrow(_crowded_strings(size, crowded), PLACES))
-        runs = runs.unionByName(strings.select("doc", F.col("at").alias("start"), (F.col("at") + size).alias("end")))
-    removed = stored(merged_spans(runs), "repeated-bytes")
-    out = docs.join(small_side(removed, F.size("spans")), "doc", "left").select("doc", "text", "spans")
+    removed = merged_spans(pieces.mapInArrow(_search_shards(size), "doc long, start long, end long"))
+    out = _by_document(docs, removed, "left").select("doc", "data", "spans")
     out = out.mapInArrow(_kept_bytes, "doc long, n_bytes long, n_removed long, n_spans long, kept binary")
     return out.withColumnRenamed("doc", id_column)
