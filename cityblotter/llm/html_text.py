@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Elements whose content is never text of the page.
-_DROPPED = "script|style|noscript|template|textarea|select|button|svg|math|iframe|object|canvas|audio|video|title"
+_DROPPED = "script|style|noscript|template|textarea|select|button|svg|iframe|object|canvas|audio|video|title"
 _MARKUP = re.compile(
     rf"<!--.*?(?:-->|\Z)|<({_DROPPED})\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*+>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<[/!?a-zA-Z][^>]*>",
@@ -46,8 +46,11 @@ _BOILERPLATE_NAME = re.compile(
     re.I,
 )
 _CONTENT_NAME = re.compile(r"(?:^|[\s_-])(?:article|content|entry|post|story|text|body|main)(?=$|[\s_-])", re.I)
-# Names that tell what a page has or lacks, not what the element is.
-_MODIFIER = re.compile(r"(?<!\S)(?:has|with|without|no)[-_]\S*", re.I)
+# Names that tell what a page has or lacks, or where a story is placed, not what the element is.
+_MODIFIER = re.compile(
+    r"(?<![^\s_-])(?:(?:has|with|without|no)[-_]\S*|comments?[-_](?:open|closed|enabled|disabled)(?!\S)"
+    r"|(?:side|search|header|notice|alert|legal|tags?|share|widget)[-_](?=(?:story|article|post|page|entry|text)(?!\S)))", re.I,
+)
 # Boxes filled with articles other than the page's own.
 _OTHER_ARTICLES = re.compile(
     r"(?:^|[\s_-])(?:ads?|promo|promotion|sponsor(?:ed)?|comments?|disqus|repl(?:y|ies)|respond|related|recommended)(?=$|[\s_-])", re.I
@@ -77,7 +80,8 @@ def _own_evidence(tag: str, attributes: str, in_article: bool) -> tuple[float, f
             return -99.0, math.inf
         names = _MODIFIER.sub("", " ".join(a or b or c for a, b, c in _NAMES.findall(attributes)))
         if names and tag not in ("html", "body"):
-            if _BOILERPLATE_NAME.search(names):
+            # An article's own names often list its tags; they count only if they make it another kind of text.
+            if (_OTHER_ARTICLES if tag in ("article", "main") else _BOILERPLATE_NAME).search(names):
                 return evidence - 9.0, math.inf if _OTHER_ARTICLES.search(names) else 9.0
             if _CONTENT_NAME.search(names):
                 evidence += 2.0
@@ -189,7 +193,9 @@ def minimum_cut(evidence: list[float], edges: list[tuple[int, int, float]]) -> l
     """Which nodes stay with the source.
 
     ``evidence`` is a node's capacity to the source if positive, to the sink if
-    negative; ``edges`` are undirected.  Maximum flow by shortest augmenting paths.
+    negative; ``edges`` are undirected.  Maximum flow by shortest augmenting paths,
+    from one node at a time.  What such a search reaches without finding the sink
+    never will, so no later search enters it.
     """
     room: list[dict[int, float]] = [{} for _ in evidence]
     for a, b, weight in edges:
@@ -197,29 +203,33 @@ def minimum_cut(evidence: list[float], edges: list[tuple[int, int, float]]) -> l
             room[a][b] = room[a].get(b, 0.0) + weight
             room[b][a] = room[b].get(a, 0.0) + weight
     left = list(evidence)
-    while True:
-        came = {i: i for i, e in enumerate(left) if e > 1e-9}
-        queue, end = deque(came), None
-        while queue and end is None:
-            node = queue.popleft()
-            for other, free in room[node].items():
-                if free > 1e-9 and other not in came:
-                    came[other] = node
-                    if left[other] < -1e-9:
-                        end = other
-                        break
-                    queue.append(other)
-        if end is None:
-            return [i in came for i in range(len(evidence))]
-        path = [end]
-        while came[path[-1]] != path[-1]:
-            path.append(came[path[-1]])
-        flow = min(-left[end], left[path[-1]], *(room[b][a] for a, b in zip(path, path[1:], strict=False)))
-        left[end] += flow
-        left[path[-1]] -= flow
-        for a, b in zip(path, path[1:], strict=False):
-            room[b][a] -= flow
-            room[a][b] += flow
+    kept = [False] * len(evidence)
+    for source in range(len(evidence)):
+        while left[source] > 1e-9 and not kept[source]:
+            came, queue, end = {source: source}, deque([source]), None
+            while queue and end is None:
+                node = queue.popleft()
+                for other, free in room[node].items():
+                    if free > 1e-9 and other not in came and not kept[other]:
+                        came[other] = node
+                        if left[other] < -1e-9:
+                            end = other
+                            break
+                        queue.append(other)
+            if end is None:
+                for node in came:
+                    kept[node] = True
+                break
+            path = [end]
+            while path[-1] != source:
+                path.append(came[path[-1]])
+            flow = min(-left[end], left[source], *(room[b][a] for a, b in zip(path, path[1:], strict=False)))
+            left[end] += flow
+            left[source] -= flow
+            for a, b in zip(path, path[1:], strict=False):
+                room[b][a] -= flow
+                room[a][b] += flow
+    return kept
 
 
 def main_text(html: str | None) -> str:
