@@ -41,8 +41,12 @@ def learn_dictionaries(
     The sample is the ``sample_texts`` rows of each language whose hashed ids are
     smallest.  Rows with a NULL label are not used; NULL texts add no words.
     """
-    order = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id"))
     ids = labelled.select(F.col(id_column).alias("id"), F.col(label_column).alias("lang")).where("lang is not null")
+    # Of each language, about twice as many rows as needed are ranked, however many there are.
+    share = 2.0 * sample_texts / F.col("texts") + 100.0 / F.col("texts")
+    drawn = F.xxhash64("id") / 2.0**64 + 0.5 < share
+    ids = ids.join(ids.groupBy("lang").agg(F.count("*").alias("texts")), "lang").where(drawn)
+    order = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id"))
     ids = ids.withColumn("place", order).where(F.col("place") <= sample_texts).select("id", "lang")
     texts = labelled.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)")))
@@ -87,7 +91,9 @@ def identify(text: str | None, dictionaries: tuple[tuple[str, bytes], ...]) -> t
     What is compressed are the text's distinct words in lower case, so repetition,
     digits and symbols say nothing about the language.
     """
-    words = dict.fromkeys(_WORD.findall(text.lower())) if text and dictionaries else None
+    found = _WORD.findall(text.lower()) if text and dictionaries else ()
+    # Fractions and raised digits are word characters, but no letters.
+    words = dict.fromkeys(word for word in found if word.isalpha() or any(map(str.isalpha, word)))
     if not words:
         return UNDETERMINED, 0.0
     data = (" " + " ".join(words) + " ").encode()
