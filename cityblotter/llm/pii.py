@@ -1,8 +1,8 @@
 """Personal data in texts: where it stands, how sure it is, and texts without it.
 
 Regular expressions propose spans, checksums confirm them (Luhn for card numbers,
-mod 97 for bank accounts), and words close by raise or lower the score.  All of it
-runs as DataFrame expressions.
+mod 97 for bank accounts), and words close by raise the score.  All of it runs as
+DataFrame expressions.
 """
 
 from __future__ import annotations
@@ -75,7 +75,24 @@ def mod97_valid(account: Column) -> Column:
     return F.aggregate(F.split(moved, "(?!^)(?=.)"), F.lit(0), step) == 1
 
 
+def _account(value: Column) -> Column:
+    """The longest run of groups from the start that passes the mod 97 check; NULL if none does.
+
+    A short word in capitals after an account number looks like its last group.
+    """
+    groups = F.split(value, " ")
+    runs = F.transform(F.sequence(F.size(groups), F.lit(1)), lambda n: F.array_join(F.slice(groups, F.lit(1), n), " "))
+    return F.get(F.filter(runs, lambda run: (F.length(run) >= 12) & mod97_valid(F.replace(run, F.lit(" "), F.lit("")))), 0)
+
+
 def _confirmed(kind: Kind, value: Column) -> Column:
+    """What of a proposal is personal data, or NULL."""
+    if kind is IBAN:
+        return _account(value)
+    return F.when(_passes(kind, value), value)
+
+
+def _passes(kind: Kind, value: Column) -> Column:
     count = F.length(_digits(value))
     if kind is IP:
         return value.rlike(rf"^{_PART}(?:\.{_PART}){{3}}$")
@@ -83,8 +100,6 @@ def _confirmed(kind: Kind, value: Column) -> Column:
         return count.between(14, 19) & luhn_valid(_digits(value))
     if kind is PHONE:
         return count.between(10, 15)
-    if kind is IBAN:
-        return mod97_valid(F.regexp_replace(value, " ", ""))
     return F.lit(True)
 
 
@@ -92,7 +107,8 @@ def spans_of(text: Column, kind: Kind, rank: int) -> Column:
     """Confirmed spans of one kind: ``start``, ``rank``, ``end`` (code points, exclusive), ``kind``, ``score``.
 
     The text between two matches and the matches themselves, in turn, give the
-    positions.
+    positions.  Only confirmed spans are gathered, so long lists of other numbers cost
+    no more than their length.
     """
     found = F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0))
     between = F.split(text, kind.pattern, -1)
@@ -101,13 +117,14 @@ def spans_of(text: Column, kind: Kind, rank: int) -> Column:
     def place(held: Column, pair: Column) -> Column:
         start = held["at"] + F.length(pair["gap"])
         before = F.lower(F.substring(pair["gap"], -CONTEXT_CHARS, CONTEXT_CHARS))
-        item = F.struct(start.alias("start"), pair["value"].alias("value"), before.alias("before"))
-        return F.struct((start + F.length(pair["value"])).alias("at"), F.concat(held["spans"], F.array(item)).alias("spans"))
+        item = F.struct(start.alias("start"), pair["confirmed"].alias("value"), before.alias("before"))
+        spans = F.when(pair["confirmed"].isNull(), held["spans"]).otherwise(F.concat(held["spans"], F.array(item)))
+        return F.struct((start + F.length(pair["value"])).alias("at"), spans.alias("spans"))
 
     pairs = F.filter(F.arrays_zip(between.alias("gap"), found.alias("value")), lambda p: p["value"].isNotNull())
+    checked = F.transform(pairs, lambda p: F.struct(p["gap"].alias("gap"), p["value"].alias("value"), _confirmed(kind, p["value"]).alias("confirmed")))
     start = F.struct(F.lit(0).alias("at"), empty.alias("spans"))
-    placed = F.aggregate(pairs, start, place, lambda held: held["spans"])
-    kept = F.filter(placed, lambda s: _confirmed(kind, s["value"]))
+    kept = F.aggregate(checked, start, place, lambda held: held["spans"])
     score = lambda s: F.lit(kind.score) + F.when(s["before"].rlike(rf"\b(?:{kind.context})"), 0.3).otherwise(0.0)
     spans = F.transform(
         kept,

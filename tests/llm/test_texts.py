@@ -1,6 +1,10 @@
 """Packing, language, personal data, page text, benchmark items and quotations."""
 
+import itertools
 import os
+import random
+import re
+import time
 import zlib
 
 import numpy as np
@@ -52,7 +56,7 @@ def test_language_of_held_out_texts(spark):
     make = lambda parts: " ".join("".join(random_.choice(parts, 3)) for _ in range(30))
     parts = {"aa": ["ti", "on", "the", "er", "ing"], "bb": ["sch", "ung", "ein", "keit", "ü"]}
     rows = [(i, make(parts[lang]), lang, 0.5) for i, lang in enumerate(["aa", "bb"] * 60)]
-    rows += [(500, None, "aa", 0.1), (501, "12 !?", "bb", 0.1), (502, make(parts["aa"]), None, 0.1)]
+    rows += [(500, None, "aa", 0.1), (501, "12 ½ ² !?", "bb", 0.1), (502, make(parts["aa"]), None, 0.1)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, score double")
     known = language_id.learn_dictionaries(docs.where("doc_id < 60 or doc_id >= 500"))
     got = {r.doc_id: r for r in language_id.with_language(docs, known).collect()}
@@ -78,6 +82,7 @@ def test_documents_without_any_language_label_are_kept(spark):
         ("call +49 (30) 1234-5678.", "phone:5:23"),
         ("IBAN GB82 WEST 1234 5698 7654 32", "iban:5:32"),
         ("IBAN GB82 WEST 1234 5698 7654 33", ""),
+        ("AT61 1904 3002 3457 3201 BIC", "iban:0:24"),
         ("ssn 078-05-1120, part 078-05-1120", "national_id:4:15"),
         ("9" * 20_000, ""),
         ("", ""),
@@ -91,6 +96,41 @@ def test_personal_data(spark, text, spans):
     assert (row.r == text) == (not spans)
 
 
+def _base_spans(text):
+    """E-mail and IP addresses, cards and phone numbers as plain regular expressions find them."""
+    def luhn(digits):
+        doubled = [int(d) * (2 if i % 2 else 1) for i, d in enumerate(reversed(digits))]
+        return sum(d - 9 if d > 9 else d for d in doubled) % 10 == 0
+
+    digits = lambda value: re.sub("[^0-9]", "", value)
+    kinds = [
+        ("email", r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda v: True),
+        ("ip", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda v: all(int(part) <= 255 for part in v.split("."))),
+        ("card", r"[0-9]([\x20-]?[0-9])+", lambda v: 14 <= len(digits(v)) <= 19 and luhn(digits(v))),
+        ("phone", r"\+[0-9][\x20().0-9-]+[0-9]", lambda v: 10 <= len(digits(v)) <= 15),
+    ]
+    found = [(m.start(), rank, m.end(), name) for rank, (name, p, ok) in enumerate(kinds) for m in re.finditer(p, text) if ok(m[0])]
+    return ",".join(f"{name}:{start}:{end}" for start, _, end, name in sorted(found))
+
+
+def test_base_spans_equal_plain_regular_expressions(spark):
+    # Invented text made of pieces of addresses and numbers.
+    random.seed(8)
+    pieces = ["a@b.c", "@", ".", "1.2.3.4", "256", "+49", " ", "-", "(0)", "4111 1111 1111 1111", "é", "7", "30.", "x", "5500-0000-0000-0004", "😀"]
+    texts = ["".join(random.choices(pieces, k=random.randrange(30))) for _ in range(1500)]
+    docs = pii.with_personal_data(spark.createDataFrame(list(enumerate(texts)), "id int, text string").repartition(4))
+    base = F.filter("spans", lambda s: s["kind"].isin([k.name for k in pii.BASE_KINDS]))
+    got = {r.id: r.s for r in docs.select("id", pii.span_text(base).alias("s")).collect()}
+    assert got == {i: _base_spans(t) for i, t in enumerate(texts)}
+
+
+def test_long_list_of_numbers_takes_seconds(spark):
+    docs = spark.createDataFrame([("12345, " * 150_000 + "a@b.co",)], "text string")
+    started = time.monotonic()
+    assert [s.kind for s in pii.with_personal_data(docs).first().spans] == ["email"]
+    assert time.monotonic() - started < 60
+
+
 def test_redaction_replaces_only_the_spans(spark):
     docs = pii.with_personal_data(spark.createDataFrame([("to a@b.co or 1.2.3.4!",)], "text string"))
     assert docs.select(pii.redacted(F.col("text"), F.col("spans"))).first()[0] == "to <EMAIL> or <IP>!"
@@ -106,6 +146,49 @@ PAGE = """<html><head><title>T</title></head><body><header><a href=x>Home</a></h
 LONG = "A long paragraph of the article. " * 8
 
 
+@pytest.mark.parametrize("page", [
+    "<article class='post tag-politics comments-open'><p>{}</p></article>", "<div class=page-with-header><p>{}</p></div>",
+    "<div class=side-story><p>{}</p></div>",
+])
+def test_names_do_not_hide_the_article(page):
+    assert html_text.main_text(page.format(LONG)) == LONG.strip()
+
+
+def test_reader_comments_marked_up_as_articles_are_left_out():
+    comment = "<article class='comment-body'><p>I liked this text, and I will read it again.</p></article>"
+    assert html_text.main_text(f"<article><p>{LONG}</p></article><div>{comment * 2}</div>") == LONG.strip()
+
+
+def test_formulas_stay():
+    page = f"<article><p>{LONG}</p><p>Here <math><mi>x</mi><mo>=</mo><mn>2</mn></math> holds, as shown above.</p></article>"
+    assert "Here x=2 holds" in html_text.main_text(page)
+
+
+def _lowest_cut(evidence, edges):
+    """The labels with the lowest cost, by trying all of them."""
+    def cost(labels):
+        against = sum(abs(e) for e, label in zip(evidence, labels, strict=True) if (e > 0) != label)
+        return against + sum(w for a, b, w in edges if labels[a] != labels[b])
+    return min(map(cost, itertools.product((False, True), repeat=len(evidence)))), cost
+
+
+def test_minimum_cut_costs_no_more_than_any_other():
+    random.seed(6)
+    for _ in range(150):
+        n = random.randrange(1, 9)
+        evidence = [random.choice((-1, 1)) * random.uniform(0.1, 4) for _ in range(n)]
+        edges = [(i - 1, i, random.uniform(0, 2)) for i in range(1, n)] + [(i, j, 0.5) for i in range(n) for j in range(i + 2, n) if random.random() < 0.3]
+        lowest, cost = _lowest_cut(evidence, edges)
+        assert cost(html_text.minimum_cut(evidence, edges)) == pytest.approx(lowest)
+
+
+def test_very_long_page_takes_seconds():
+    rows = "".join(f"<li><a href=x>Link {i}</a></li><p>{LONG}</p>" for i in range(20_000))
+    started = time.monotonic()
+    text = html_text.main_text(f"<main>{rows}</main>")
+    assert text.count(LONG.strip()) == 20_000 and time.monotonic() - started < 30
+
+
 @pytest.mark.parametrize("name", ["content has-sidebar", "with-sidebar", "no-comments", "search-page"])
 def test_article_in_a_wrapper_named_after_something_else(name):
     beside = "<div class=comments><article><p>I liked it.</p></article></div><div class=sidebar><p>Popular posts.</p></div>"
