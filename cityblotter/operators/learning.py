@@ -30,6 +30,11 @@ def held_out_by_key(key: Column, seed: int, percent: int = 20) -> Column:
     return F.pmod(F.xxhash64(F.lit(seed), key), F.lit(100)) < percent
 
 
+def hashed_draw(*columns: str) -> Column:
+    """A pseudo-random number from 0 to 1 that depends on the row's content only, fine enough for any number of rows."""
+    return F.xxhash64(F.lit("draw"), *columns) / 2.0**64 + 0.5
+
+
 def blank_as_value(c: str | Column, marker: str = "(blank)") -> Column:
     """Text with NULL and '' mapped to one explicit category value."""
     col = F.col(c) if isinstance(c, str) else c

@@ -13,16 +13,17 @@ from cityblotter.operators.learning import (
     field_tokens,
     fit_binary_classifier,
     fit_text_classifier,
+    hashed_draw,
     held_out_by_key,
     positive_probability,
 )
+from cityblotter.operators.storage import stored
 from cityblotter.plans import complaints as C
 from cityblotter.plans.incidents import incidents
 
 ARREST_SEED = 4242
 # Bound of the labelled rows that the offence-level model learns from.
 LAW_CATEGORY_TRAINING_ROWS = 50_000
-DRAWS = 1_000_000
 LAW_CATEGORY_SEED = 1717
 HELD_OUT_SHARE = 0.2
 ARREST_FEATURES = ("primarytype", "locationdescription", "domestic", "district", "hour")
@@ -78,18 +79,19 @@ def law_category_training(spark: SparkSession, data_dir: str) -> DataFrame:
         F.upper("law_cat_cd").alias("law_category"),
         field_tokens(TEXT_FIELDS).alias("tokens"),
         held_out_by_key(F.struct(*kept.columns), LAW_CATEGORY_SEED, int(HELD_OUT_SHARE * 100)).alias("held_out"),
-        F.pmod(F.xxhash64(F.lit("draw"), *kept.columns), F.lit(DRAWS)).alias("draw"),
+        hashed_draw(*kept.columns).alias("draw"),
     )
 
 
 def fit_law_category_model(spark: SparkSession, data_dir: str):
     """The offence-level model, fitted on about ``LAW_CATEGORY_TRAINING_ROWS`` rows at most.
 
-    The rows are drawn by a hash of the whole row, so every pass sees the same ones.
+    They are stored once, since fitting reads them many times.
     """
     training = law_category_training(spark, data_dir).where(~F.col("held_out"))
-    share = min(1.0, LAW_CATEGORY_TRAINING_ROWS / max(1, training.count()))
-    return fit_text_classifier(training.where(F.col("draw") < int(share * DRAWS)), "tokens", "law_category")
+    share = LAW_CATEGORY_TRAINING_ROWS / max(1, training.count())
+    sample = stored(training.where(F.col("draw") < share).select("tokens", "law_category"), "training-rows")
+    return fit_text_classifier(sample, "tokens", "law_category")
 
 
 def predict_law_category(spark: SparkSession, data_dir: str) -> DataFrame:

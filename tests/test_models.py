@@ -6,6 +6,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from cityblotter.functions.rules import LAW_CATEGORIES
+from cityblotter.operators.learning import hashed_draw
 from cityblotter.plans import models as M
 from tests.conftest import data_dir
 
@@ -22,6 +23,12 @@ def test_arrest_model_ranks_held_out_incidents(spark):
     assert out.count() == labelled_ids
 
 
+def test_draws_are_fine_enough_for_very_many_rows(spark):
+    # 50,000 of a million million rows are one in twenty million.
+    share = 50_000 / 10**12
+    assert 10 <= spark.range(10**9).where(hashed_draw("id") < share).count() <= 100
+
+
 def test_law_category_model_accuracy(spark):
     path = data_dir("sf0.01")
     model = M.fit_law_category_model(spark, path)
