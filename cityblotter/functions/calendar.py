@@ -102,6 +102,11 @@ def stamp_12h_hour(c: str | Column) -> Column:
     return F.when(stamp_12h_date(c).isNotNull(), _clock_12h_hour(c))
 
 
+def local_time(seconds: Column) -> Column:
+    """Seconds since 1970-01-01 00:00 on a zone-free calendar as a local time stamp."""
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)
+
+
 def stamp_12h_seconds(c: str | Column) -> Column:
     """Seconds since 1970-01-01 00:00 on a zone-free calendar, for a valid
     ``MM/DD/YYYY hh:mm:ss AM`` stamp; NULL otherwise.
