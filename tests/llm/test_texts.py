@@ -238,6 +238,45 @@ def test_benchmark_items_are_found_changed_or_not(spark):
     assert decontamination.benchmark_matches(docs.limit(0), benchmark).count() == 0
 
 
+def test_fingerprint_index_meets_all_close_pairs_and_few_others(spark):
+    random_ = np.random.default_rng(9)
+    known = random_.integers(-(2**63), 2**63 - 1, (300, 2))
+    changed = known.astype(object)
+    for row in changed:
+        for bit in random_.choice(128, 27, replace=False).tolist():
+            flipped = (int(row[bit // 64]) ^ (1 << bit % 64)) % 2**64
+            row[bit // 64] = flipped - 2**64 if flipped >= 2**63 else flipped
+    table = lambda rows: spark.createDataFrame([(i, [int(x) for x in r]) for i, r in enumerate(rows)], "i int, f array<long>")
+    index = table(known).select("i", F.explode(decontamination.block_keys(F.col("f"), decontamination.INDEXED_CHANGES)).alias("key"))
+    asked = table(changed).select(F.col("i").alias("j"), F.explode(decontamination.block_keys(F.col("f"), decontamination.LOOKED_UP_CHANGES)).alias("key"))
+    met = {tuple(r) for r in index.join(asked, "key").select("i", "j").distinct().collect()}
+    assert all((i, i) in met for i in range(300))
+    assert len(met) - 300 < 0.05 * 300 * 299
+
+
+def test_benchmark_search_finds_what_a_direct_search_finds(spark):
+    # Made-up items and documents that hold changed copies of them.
+    random.seed(11)
+    word = lambda: f"w{random.randrange(5000)}"
+    items = [[word() for _ in range(random.randrange(12, 70))] for _ in range(25)]
+    docs = []
+    for i in range(150):
+        copy = list(items[i % 25])
+        for _ in range(random.choice((0, 1, 1, 2, 3))):
+            copy[random.randrange(len(copy))] = word()
+        docs.append([word() for _ in range(random.randrange(30))] + copy + [word() for _ in range(random.randrange(30))])
+    shingles = lambda words: [tuple(words[i : i + 5]) for i in range(len(words) - 4)]
+    wanted = set()
+    for d, i in itertools.product(range(150), range(25)):
+        own, text = set(shingles(items[i])), shingles(docs[d])
+        windows = (set(text[at : at + len(own)]) for at in range(len(text)))
+        if own & set(text) and max(len(own & w) / len(own | w) for w in windows) >= 0.8:
+            wanted.add((d, i))
+    table = lambda rows, name: spark.createDataFrame([(i, " ".join(r)) for i, r in enumerate(rows)], f"{name} long, text string")
+    got = {(r.doc_id, r.item_id) for r in decontamination.benchmark_matches(table(docs, "doc_id"), table(items, "item_id")).collect()}
+    assert got <= wanted and len(got) >= 0.97 * len(wanted) > 60
+
+
 def test_changed_copy_of_a_repeated_benchmark_item_is_found(spark):
     words = [f"k{i}" for i in range(60)]
     benchmark = spark.createDataFrame([(i, " ".join(words)) for i in range(4)], "item_id long, text string")
