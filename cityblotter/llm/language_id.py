@@ -45,7 +45,9 @@ def learn_dictionaries(
     # Of each language, about twice as many rows as needed are ranked, however many there are.
     share = 2.0 * sample_texts / F.col("texts") + 100.0 / F.col("texts")
     drawn = F.xxhash64("id") / 2.0**64 + 0.5 < share
-    ids = ids.join(ids.groupBy("lang").agg(F.count("*").alias("texts")), "lang").where(drawn)
+    # One count per language, each of which gets a dictionary in memory below.
+    texts_of = ids.groupBy("lang").agg(F.count("*").alias("texts"))
+    ids = ids.join(F.broadcast(texts_of), "lang").where(drawn)
     order = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id"))
     ids = ids.withColumn("place", order).where(F.col("place") <= sample_texts).select("id", "lang")
     texts = labelled.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
