@@ -4,9 +4,8 @@
   a fixed-size register array per group and merges them after the shuffle;
 * quantiles use Greenwald-Khanna summaries (``percentile_approx``), also of
   fixed size per group and mergeable;
-* frequent items are found with an exact partial aggregate and a share
-  threshold, which costs one row per distinct item per task and spills when
-  the item set is large;
+* frequent items are found in one pass that tracks a fixed number of them
+  (``approx_top_k``);
 * sampling draws an independent Bernoulli trial per row inside the scan, with no
   shuffle at all.
 """
