@@ -25,7 +25,7 @@ PLACES = "key long, doc long, at long, role byte"
 _OPEN, _KNOWN, _SIGN = 0, 1, 2
 
 
-def _sliding(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
+def sliding(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
     """``pick`` (minimum or maximum) over every run of ``width`` values."""
     reach = 1
     while 2 * reach <= width:
@@ -42,9 +42,9 @@ def anchors(grams: np.ndarray, fits: np.ndarray, width: int) -> np.ndarray:
     """
     if len(grams) < width:
         return np.zeros(0, np.int64)
-    lowest = np.where(fits[: len(grams) - width + 1], _sliding(grams, width, np.minimum), np.uint64(0))
+    lowest = np.where(fits[: len(grams) - width + 1], sliding(grams, width, np.minimum), np.uint64(0))
     pad = np.zeros(width - 1, np.uint64)
-    highest = _sliding(np.concatenate([pad, lowest, pad]), width, np.maximum)
+    highest = sliding(np.concatenate([pad, lowest, pad]), width, np.maximum)
     return np.flatnonzero((grams == highest) & (highest > 0))
 
 

@@ -39,16 +39,28 @@ def _covered(sequences, size):
     return out
 
 
-def test_repeated_passages_match_direct_count(spark):
+# A low limit has frequent passages dealt out one by one.
+@pytest.mark.parametrize("limits", [{}, {"crowded": 30}])
+def test_repeated_passages_match_direct_count(spark, limits):
     texts = _texts()
     docs = spark.createDataFrame([(i, t, "x", 1) for i, t in enumerate(texts)], SCHEMA).repartition(5)
-    got = {r.doc_id: r for r in without_repeated_words(docs, k=35).collect()}
+    got = {r.doc_id: r for r in without_repeated_words(docs, k=35, **limits).collect()}
     words = [tuple(re.findall(r"[^\x20\x09-\x0D]+", t or "")) for t in texts]
     for i, marks in enumerate(_covered(words, 35)):
         kept = " ".join(w for w, gone in zip(words[i], marks, strict=True) if not gone)
         assert (got[i].n_words, got[i].n_removed, got[i].kept_text) == (len(marks), sum(marks), kept)
 
 
+def test_colliding_hashes_remove_no_words(spark):
+    random.seed(7)
+    say = lambda n: " ".join(f"w{random.randrange(10**6)}" for _ in range(n))
+    line, passage = say(33), say(50)
+    texts = [f"{say(40)} {line} {say(40)}" for _ in range(200)] + [f"{say(9)} {passage}", f"{passage} {say(9)}"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(5)
+    got = without_repeated_words(docs, k=35, hash_bits=12).where("n_removed > 0")
+    assert sorted((r.doc_id, r.n_removed) for r in got.collect()) == [(200, 50), (201, 50)]
+
+
 def test_repeated_strings_match_direct_count(spark):
     texts = _texts()
     docs = spark.createDataFrame([(i, t, "x", 1) for i, t in enumerate(texts)], SCHEMA).repartition(5)
