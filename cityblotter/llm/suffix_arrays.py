@@ -15,17 +15,16 @@ shuffles that carry them compressed.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import cache
 from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cityblotter.llm.repeats import PLACES, anchors, merged_spans, place_rows, repeated
+from cityblotter.llm.storage import by_document, unpacked
 from cityblotter.operators.storage import stored
 from cityblotter.llm.word_hashes import mix, text_slices
 
@@ -93,24 +92,6 @@ def _gram_hashes(data: np.ndarray, size: int) -> np.ndarray:
     return mix(h)
 
 
-@cache
-def _zstandard() -> tuple[zstandard.ZstdCompressor, zstandard.ZstdDecompressor]:
-    return zstandard.ZstdCompressor(level=1), zstandard.ZstdDecompressor()
-
-
-def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Texts as compressed bytes; a NULL text is an empty one."""
-    pack = _zstandard()[0].compress
-    for batch in batches:
-        data = [pack((text.as_py() or "").encode()) for text in batch.column("text")]
-        yield pa.record_batch({"doc": batch.column("doc"), "data": pa.array(data, pa.binary())})
-
-
-def _unpacked(column: pa.Array) -> Iterator[bytes]:
-    unpack = _zstandard()[1].decompress
-    return (unpack(data.as_py()) for data in column)
-
-
 def _anchor_rows(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -157,7 +138,7 @@ def _place_only(doc: int, start: int, end: int) -> tuple[bytes, int, int, int, N
 
 def _surroundings(batch: pa.RecordBatch, size: int) -> Iterator[tuple[int, int, int, int, bytes]]:
     """Text, place and hash of each shared anchor, with the start and bytes of the piece that makes up its strings."""
-    for doc, data, places in zip(batch.column("doc").to_pylist(), _unpacked(batch.column("data")), batch.column("places").to_pylist(), strict=True):
+    for doc, data, places in zip(batch.column("doc").to_pylist(), unpacked(batch.column("data")), batch.column("places").to_pylist(), strict=True):
         joined = b"".join(data[at : at + GRAM_BYTES] for at in places)
         order = _gram_hashes(np.frombuffer(joined, np.uint8), GRAM_BYTES)[::GRAM_BYTES].tolist()
         hashes = dict(zip(places, order, strict=True))
@@ -306,7 +287,7 @@ def _search_shards(size: int):
 def _kept_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         kept, sizes, removed, runs = [], [], [], []
-        for data, spans in zip(_unpacked(batch.column("data")), batch.column("spans").to_pylist(), strict=True):
+        for data, spans in zip(unpacked(batch.column("data")), batch.column("spans").to_pylist(), strict=True):
             at, parts = 0, []
             for span in spans or ():
                 parts.append(data[at : span["start"]])
@@ -322,11 +303,6 @@ def _kept_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         })
 
 
-def _by_document(docs: DataFrame, side: DataFrame, how: str = "inner") -> DataFrame:
-    """Whole texts (``data``) joined with one row per ``doc``, by a shuffle at every size of ``side``."""
-    return docs.mapInArrow(_packed, "doc long, data binary").join(side.hint("shuffle_hash"), "doc", how)
-
-
 def _crowded_anchors(docs: DataFrame, places: DataFrame, size: int, shard_bytes: int) -> set[int]:
     """Slots of anchors with more than about ``shard_bytes`` of different bytes around them.
 
@@ -336,7 +312,7 @@ def _crowded_anchors(docs: DataFrame, places: DataFrame, size: int, shard_bytes:
     """
     sampled = F.pmod(F.xxhash64("doc"), F.lit(SAMPLED)) == 0
     many = shard_bytes // size
-    sample = _by_document(
+    sample = by_document(
         docs.where(sampled | (F.octet_length("text") > many)), places.where(sampled | (F.size("places") > many))
     )
     sizes = sample.mapInArrow(_piece_sizes(size), "gram long, piece binary, length long").distinct()
@@ -361,10 +337,10 @@ def without_repeated_bytes(
     shared = repeated(docs.mapInArrow(_anchor_rows(size), PLACES))
     places = stored(shared.groupBy("doc").agg(F.array_sort(F.collect_list("at")).alias("places")), "shared-anchors")
     crowded = docs.sparkSession.sparkContext.broadcast(_crowded_anchors(docs, places, size, shard_bytes))
-    around = _by_document(docs, places)
+    around = by_document(docs, places)
     pieces = around.mapInArrow(_pieces(size, crowded), "gram binary, doc long, start long, end long, piece binary")
     pieces = pieces.repartition("gram").sortWithinPartitions("gram")
     removed = merged_spans(pieces.mapInArrow(_search_shards(size), "doc long, start long, end long"))
-    out = _by_document(docs, removed, "left").select("doc", "data", "spans")
+    out = by_document(docs, removed, "left").select("doc", "data", "spans")
     out = out.mapInArrow(_kept_bytes, "doc long, n_bytes long, n_removed long, n_spans long, kept binary")
     return out.withColumnRenamed("doc", id_column)

@@ -34,7 +34,7 @@ from cityblotter.llm.repeats import (
     sliding,
     span_pairs,
 )
-from cityblotter.llm.storage import small_side
+from cityblotter.llm.storage import by_document, small_side, unpacked
 from cityblotter.llm.word_hashes import text_slices, window_hashes, word_hashes, word_spans
 from cityblotter.operators.storage import stored
 
@@ -200,18 +200,14 @@ def _glue_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _piece_rows(tuple(held))
 
 
-def _words(text: pa.Scalar) -> list[bytes]:
-    return (text.as_py() or "").encode().split()
-
-
 def _path_words(k: int, each_window: bool):
     """A digest of the words at each place of a path, or of each of its windows."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for doc, text, paths in zip(batch.column("doc").to_pylist(), batch.column("text"), batch.column("paths").to_pylist(), strict=True):
-                words = _words(text)
+            for doc, data, paths in zip(batch.column("doc").to_pylist(), unpacked(batch.column("data")), batch.column("paths").to_pylist(), strict=True):
+                words = data.split()
                 for p in paths:
                     spans = [(i, i + 1) for i in range(p["start"], p["end"])] if each_window else [(p["start"], p["end"])]
                     rows += [(doc, s, p["head"], hashlib.sha256(b" ".join(words[s : e + k - 1])).digest()) for s, e in spans]
@@ -228,7 +224,7 @@ def _kept_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         kept, counts, removed = [], [], []
         for text, spans in zip(batch.column("text"), span_pairs(batch.column("spans")), strict=True):
-            words = _words(text)
+            words = (text.as_py() or "").encode().split()
             counts.append(len(words))
             for start, end in spans[::-1]:
                 del words[start:end]
@@ -264,7 +260,7 @@ def _confirmed(docs: DataFrame, paths: DataFrame, k: int) -> DataFrame:
 
     def with_text(chosen: DataFrame) -> DataFrame:
         per_text = chosen.groupBy("doc").agg(F.collect_list(F.struct("start", "end", "head")).alias("paths"))
-        return docs.join(small_side(stored(per_text, "paths-by-text"), F.size("paths")), "doc")
+        return by_document(docs, per_text).select("doc", "data", "paths")
 
     found = "doc long, at long, head long, digest binary"
     words = with_text(paths).mapInArrow(_path_words(k, each_window=False), found)
