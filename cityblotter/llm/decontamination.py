@@ -2,8 +2,10 @@
 
 Windows as long as an item are fingerprinted with SimHash wherever a document shares
 a shingle with any item (a similar window must).  A multi-index over blocks of the
-fingerprints finds every item within the Hamming radius, and the exact similarity
-of the weighted shingles decides.  All of it runs as DataFrame expressions.
+fingerprints finds the items within the Hamming radius.  Similar windows may lie further
+apart than that, so texts that share enough of an item's shingles are compared with it
+as well.  The exact similarity of the weighted shingles decides.  All of it runs as
+DataFrame expressions.
 """
 
 from __future__ import annotations
@@ -11,7 +13,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cityblotter.llm.storage import small_side
@@ -90,6 +92,43 @@ def differing_bits(a: Column, b: Column) -> Column:
     return F.bit_count(a[0].bitwiseXOR(b[0])) + F.bit_count(a[1].bitwiseXOR(b[1]))
 
 
+def _telling_shingles(known: DataFrame, min_similarity: float) -> DataFrame:
+    """Of each item text, the rarest shingles, one of which every similar window holds.
+
+    ``known`` has a row per text and distinct shingle with its weight.  A window without any of
+    the rows returned lacks more weight than the threshold allows.
+    """
+    whole = Window.partitionBy("text")
+    heavier = whole.orderBy(F.desc("weight"), "shingle").rowsBetween(Window.unboundedPreceding, -1)
+    spare = (1 - min_similarity) * F.sum("weight").over(whole) + 1e-9
+    return known.withColumn("spared", F.coalesce(F.sum("weight").over(heavier), F.lit(0.0)) <= spare).where("spared").select("text", "shingle")
+
+
+def _best_window(shingles: Column, length: Column, weights: Column, total: Column) -> Column:
+    """Similarity and negated start of the window most similar to an item.
+
+    Of equally similar ones, the first that begins with a shingle of the item is taken.
+    """
+
+    def similarity(distinct: Column) -> Column:
+        def compared(shared: Column) -> Column:
+            inside = F.aggregate(shared, F.lit(0.0), lambda a, h: a + F.element_at(weights, h))
+            # A shingle that the item doesn't have weighs as much as the item's own on average.
+            changed = (F.size(distinct) - F.size(shared)) * total / F.size(weights)
+            # Sums of fractions may end up just below a threshold that they meet.
+            return F.round(inside / (total + changed), 12)
+
+        return _once(F.array_intersect(distinct, F.map_keys(weights)), compared)
+
+    def better(best: Column, start: Column) -> Column:
+        window = F.array_distinct(F.slice(shingles, start + 1, length))
+        begins = F.array_contains(F.map_keys(weights), F.get(shingles, start))
+        return F.greatest(best, F.struct(_once(window, similarity).alias("similarity"), begins.alias("begins"), (-start).alias("before")))
+
+    none = F.struct(F.lit(0.0).alias("similarity"), F.lit(False).alias("begins"), F.lit(0).alias("before"))
+    return F.aggregate(F.sequence(F.lit(0), F.size(shingles) - 1), none, better)
+
+
 def benchmark_matches(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -111,47 +150,52 @@ def benchmark_matches(
     """
     items = benchmark.select(F.col(item_column).alias("item"), words_of(F.col(item_text_column)).alias("words")).where("size(words) > 0")
     items = items.distinct().select("item", F.size("words").alias("n_words"), shingles_of(F.col("words")).alias("shingles"))
-    items = stored(items.select("*", F.size("shingles").alias("length"), simhash(F.col("shingles")).alias("fingerprint")), "benchmark-items")
-    places = items.select("item", "length", F.xxhash64("shingles").alias("same_text"), F.posexplode("shingles").alias("place", "shingle"))
-    weights = places.groupBy("shingle").agg((1 / F.count_distinct("same_text")).alias("weight"))
-    places = places.groupBy("length", "shingle", "place").agg(F.first("item").alias("item"))
+    items = stored(items.withColumn("text", F.xxhash64("shingles")), "benchmark-items")
+    # Items with equal text are searched for once.
+    known = items.select("text", "shingles").dropDuplicates(["text"])
+    known = stored(known.select("*", F.size("shingles").alias("length"), simhash(F.col("shingles")).alias("fingerprint")), "benchmark-texts")
+    own = known.select("text", F.explode(F.array_distinct("shingles")).alias("shingle"))
+    own = stored(own.join(own.groupBy("shingle").agg((1 / F.count("*")).alias("weight")), "shingle"), "item-shingles")
 
     texts = docs.select(F.col(id_column).alias("doc"), F.col(text_column).alias("text"))
     shingles = shingles_of(words_of(F.col("text")))
-    met = texts.select("doc", F.posexplode_outer(shingles).alias("at", "shingle")).join(small_side(stored(places, "item-shingles")), "shingle")
+    shared = small_side(stored(own.select("shingle").distinct(), "shared-shingles"))
+    met = stored(texts.select("doc", F.posexplode_outer(shingles).alias("at", "shingle")).join(shared, "shingle"), "benchmark-meetings")
+    telling = small_side(stored(_telling_shingles(own, min_similarity), "telling-shingles"))
+    likely = stored(met.select("doc", "shingle").distinct().join(telling, "shingle").select("doc", "text").distinct(), "likely-matches")
+    held = texts.join(small_side(stored(likely.select("doc").distinct(), "likely-documents")), "doc").select("doc", shingles.alias("shingles"))
+    held = stored(held, "likely-shingles")
+
     # A window that is similar enough holds most of the item's shingles; a third is asked for
     # here, since places shift where words were added or left out.
-    starts = met.groupBy("doc", "length", (F.col("at") - F.col("place")).alias("start")).agg(F.count("*").alias("shared"))
-    near = starts.groupBy("doc", "length").agg(F.sum("shared").alias("shared"), F.collect_list(F.greatest("start", F.lit(0))).alias("starts"))
+    places = known.select("length", F.posexplode("shingles").alias("place", "shingle")).distinct()
+    starts = met.join(small_side(stored(places, "shingle-places")), "shingle")
+    starts = starts.groupBy("doc", "length", (F.col("at") - F.col("place")).alias("start")).agg(F.count("*").alias("shared"))
+    near = starts.groupBy("doc", "length").agg(F.sum("shared").alias("shared"), F.collect_set(F.greatest("start", F.lit(0))).alias("starts"))
     near = near.where(F.col("shared") * 3 >= F.col("length") * min_similarity)
-    wanted = near.groupBy("doc").agg(F.collect_list(F.struct("length", F.array_distinct("starts").alias("starts"))).alias("windows"))
-    wanted = stored(wanted, "benchmark-meetings")
-
-    held = texts.join(small_side(wanted, F.size(F.flatten("windows.starts"))), "doc").select("doc", shingles.alias("shingles"), "windows")
-    held = held.select("doc", "shingles", F.explode("windows").alias("w")).select("doc", "shingles", "w.length", F.explode("w.starts").alias("start"))
-    cut = held.select("doc", "length", "start", F.slice("shingles", F.col("start") + 1, F.col("length")).alias("window"))
-    cut = stored(cut.where("size(window) > 0").withColumn("fingerprint", simhash(F.col("window"))), "benchmark-windows")
+    cut = held.join(near, "doc").select(
+        "doc", "length", F.explode(F.transform("starts", lambda start: F.slice("shingles", start + 1, F.col("length")))).alias("window")
+    )
+    cut = stored(cut.where("size(window) > 0").select("doc", "length", simhash(F.col("window")).alias("fingerprint")), "benchmark-windows")
 
     # Copies of a passage have one fingerprint, so it is looked up once.
     looked_up = cut.select("length", "fingerprint").distinct()
-    index = items.select("item", "length", F.col("fingerprint").alias("known"), F.explode(block_keys(F.col("fingerprint"), INDEXED_CHANGES)).alias("block"))
+    index = known.select("text", "length", F.col("fingerprint").alias("known"), F.explode(block_keys(F.col("fingerprint"), INDEXED_CHANGES)).alias("block"))
     close = looked_up.withColumn("block", F.explode(block_keys(F.col("fingerprint"), LOOKED_UP_CHANGES))).join(index, ["length", "block"])
-    close = close.where(differing_bits(F.col("fingerprint"), F.col("known")) <= RADIUS).select("length", "fingerprint", "item").distinct()
-
-    own = places.select("shingle").distinct().join(weights, "shingle")
-    weighed = items.select("item", "n_words", F.explode(F.array_distinct("shingles")).alias("shingle")).join(own, "shingle")
-    weighed = weighed.groupBy("item", "n_words").agg(F.map_from_entries(F.collect_list(F.struct("shingle", "weight"))).alias("weights"))
-    weighed = weighed.withColumn("total", F.aggregate(F.map_values("weights"), F.lit(0.0), lambda a, b: a + b))
-    pairs = cut.join(close, ["length", "fingerprint"]).join(weighed, "item")
-    distinct = F.array_distinct("window")
-    shared = F.array_intersect(distinct, F.map_keys("weights"))
-    inside = F.aggregate(shared, F.lit(0.0), lambda a, h: a + F.element_at("weights", h))
-    # A shingle that the item doesn't have weighs as much as the item's own on average.
-    changed = (F.size(distinct) - F.size(shared)) * F.col("total") / F.size("weights")
-    similarity = inside / (F.col("total") + changed)
-    best = pairs.select("doc", "item", "start", "n_words", similarity.alias("similarity")).where(F.col("similarity") >= min_similarity)
-    best = best.groupBy("doc", "item", "n_words").agg(F.max(F.struct("similarity", -F.col("start"))).alias("best"))
+    close = close.where(differing_bits(F.col("fingerprint"), F.col("known")) <= RADIUS).select("length", "fingerprint", "text").distinct()
+    found = stored(cut.join(close, ["length", "fingerprint"]).select("doc", "text").distinct(), "close-fingerprints")
+
+    weighed = own.groupBy("text").agg(F.map_from_entries(F.collect_list(F.struct("shingle", "weight"))).alias("weights"), F.sum("weight").alias("total"))
+    weighed = weighed.join(known.select("text", "length"), "text")
+    # What the index missed is compared, too, if the whole text shares enough weight with the item.
+    missed = likely.join(found, ["doc", "text"], "left_anti")
+    weight = met.select("doc", "shingle").distinct().join(own, "shingle").join(missed, ["doc", "text"]).groupBy("doc", "text").agg(F.sum("weight").alias("weight"))
+    missed = weight.join(weighed, "text").where(F.col("weight") >= F.col("total") * min_similarity - 1e-9).select("doc", "text")
+    pairs = found.unionByName(missed).join(held, "doc").join(weighed, "text")
+    best = _best_window(F.col("shingles"), F.col("length"), F.col("weights"), F.col("total"))
+    best = pairs.select("doc", "text", best.alias("best")).where(F.col("best.similarity") >= min_similarity)
+    best = best.join(items.select("text", "item", "n_words"), "text").groupBy("doc", "item", "n_words").agg(F.max("best").alias("best"))
     return best.select(
-        F.col("doc").alias(id_column), F.col("item").alias(item_column), (-F.col("best")["col2"]).alias("start_word"), "n_words",
-        F.col("best")["similarity"].alias("similarity"),
+        F.col("doc").alias(id_column), F.col("item").alias(item_column), (-F.col("best.before")).alias("start_word"), "n_words",
+        F.col("best.similarity").alias("similarity"),
     )

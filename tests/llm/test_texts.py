@@ -274,7 +274,17 @@ def test_benchmark_search_finds_what_a_direct_search_finds(spark):
             wanted.add((d, i))
     table = lambda rows, name: spark.createDataFrame([(i, " ".join(r)) for i, r in enumerate(rows)], f"{name} long, text string")
     got = {(r.doc_id, r.item_id) for r in decontamination.benchmark_matches(table(docs, "doc_id"), table(items, "item_id")).collect()}
-    assert got <= wanted and len(got) >= 0.97 * len(wanted) > 60
+    assert got == wanted and len(wanted) > 60
+
+
+def test_items_are_found_without_the_opening_that_all_share(spark):
+    # Made-up questions behind one instruction; the texts hold the questions only.
+    questions = [" ".join(f"q{i}x{j}" for j in range(24)) for i in range(40)]
+    opening = " ".join(f"choose{j}" for j in range(20))
+    benchmark = spark.createDataFrame([(i, f"{opening} {q}") for i, q in enumerate(questions)], "item_id long, text string")
+    docs = spark.createDataFrame([*enumerate(questions), (99, opening)], "doc_id long, text string")
+    found = decontamination.benchmark_matches(docs, benchmark).collect()
+    assert sorted((r.doc_id, r.item_id, r.start_word) for r in found) == [(i, i, 0) for i in range(40)]
 
 
 def test_changed_copy_of_a_repeated_benchmark_item_is_found(spark):
