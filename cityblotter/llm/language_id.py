@@ -24,6 +24,8 @@ DICTIONARY_BYTES = 8_000
 PIECE_BYTES = 4_000
 # Smallest relative gap between the two best languages at which a text is kept.
 MIN_MARGIN = 0.002
+# Gap from which a text's own words count more than its label.
+CLEAR_MARGIN = 0.05
 
 _WORD = re.compile(r"[^\W\d_]+")
 

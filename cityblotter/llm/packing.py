@@ -59,13 +59,14 @@ def token_pieces(
     id_column: str = "doc_id",
     text_column: str = "text",
     with_ids: bool = False,
+    label_column: str | None = None,
 ) -> DataFrame:
     """Tokenize whole texts and cut those longer than ``capacity`` tokens.
 
     ``end_id`` closes every document; a NULL text is an empty one, so it has one
     token.  Returns ``id_column``, ``piece`` (from 0), ``start`` (tokens before it),
     ``length``, ``ids_crc32`` (over little-endian unsigned 32-bit ids) and, if
-    asked for, ``ids``.  All pieces of a cut document are full but the first.
+    asked for, ``ids`` and the document's ``label_column`` (text).  All pieces of a cut document are full but the first.
 
     ``tokenizer_dir`` holds the vocabulary file on every executor and defaults to
     the environment variable TOKENIZER_DIR there.
@@ -74,12 +75,13 @@ def token_pieces(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY)
         for batch in batches:
-            docs_of, pieces, starts, lengths, sums, ids = [], [], [], [], [], []
-            for doc, text in zip(batch.column("doc").to_pylist(), batch.column("text"), strict=True):
+            docs_of, pieces, starts, lengths, sums, ids, rows = [], [], [], [], [], [], []
+            for row, (doc, text) in enumerate(zip(batch.column("doc").to_pylist(), batch.column("text"), strict=True)):
                 tokens = np.array([*encode(text.as_py() or "", path), end_id], "<u4")
                 cuts = [0, *range(len(tokens) % capacity or capacity, len(tokens) + 1, capacity)]
                 for piece, (start, end) in enumerate(zip(cuts, cuts[1:], strict=False)):
                     docs_of.append(doc)
+                    rows.append(row)
                     pieces.append(piece)
                     starts.append(start)
                     lengths.append(end - start)
@@ -94,11 +96,16 @@ def token_pieces(
             if with_ids:
                 columns.append(pa.array(ids, pa.list_(pa.int32())))
                 names.append("ids")
+            if label_column:
+                columns.append(batch.column("label").take(pa.array(rows, pa.int64())))
+                names.append("label")
             yield pa.record_batch(columns, names)
 
-    schema = "doc long, piece int, start long, length long, ids_crc32 long" + ", ids array<int>" * with_ids
-    texts = docs.select(F.col(id_column).cast("long").alias("doc"), F.col(text_column).alias("text"))
-    return texts.mapInArrow(run, schema).withColumnRenamed("doc", id_column)
+    schema = "doc long, piece int, start long, length long, ids_crc32 long" + ", ids array<int>" * with_ids + ", label string" * bool(label_column)
+    label = [F.col(label_column).alias("label")] if label_column else []
+    texts = docs.select(F.col(id_column).cast("long").alias("doc"), F.col(text_column).alias("text"), *label)
+    pieces = texts.mapInArrow(run, schema).withColumnRenamed("doc", id_column)
+    return pieces.withColumnRenamed("label", label_column) if label_column else pieces
 
 
 class _OpenSequences:
@@ -156,19 +163,29 @@ def best_fit_decreasing(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray,
     return sequence, offset
 
 
-def pack_pieces(pieces: DataFrame, capacity: int = 1024, group_pieces: int = GROUP_PIECES) -> DataFrame:
+def pack_pieces(
+    pieces: DataFrame, capacity: int = 1024, group_pieces: int = GROUP_PIECES, label_column: str | None = None
+) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to a table of pieces with a ``length`` of 1 to ``capacity``.
 
     Pieces are dealt at random into groups of about ``group_pieces``, each packed by
     one task.  Every sequence is filled without gaps from offset 0.  An empty table
-    gives an empty one; all columns of ``pieces`` are kept.
+    gives an empty one; all columns of ``pieces`` are kept.  Pieces that differ in
+    ``label_column`` never share a sequence.
     """
     pieces = stored(pieces, "pieces")
     groups = max(1, -(-pieces.count() // group_pieces))
     key = [c for c in pieces.columns if c != "ids"]
 
     def run(table: pa.Table) -> pa.Table:
-        sequence, offset = best_fit_decreasing(np.asarray(table.column("length").combine_chunks()), capacity)
+        lengths = np.asarray(table.column("length").combine_chunks())
+        labels = np.array(table.column(label_column).to_pylist() if label_column else [None] * len(lengths), object)
+        sequence, offset, used = np.zeros(len(lengths), np.int64), np.zeros(len(lengths), np.int64), 0
+        for label in dict.fromkeys(labels):
+            own = np.flatnonzero(labels == label)
+            sequence[own], offset[own] = best_fit_decreasing(lengths[own], capacity)
+            sequence[own] += used
+            used = sequence[own].max() + 1
         sequence += table.column("pack_group")[0].as_py() << 32
         table = table.drop_columns(["pack_group"])
         return table.append_column("sequence_id", pa.array(sequence)).append_column("offset", pa.array(offset))
