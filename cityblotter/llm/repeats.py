@@ -94,6 +94,16 @@ def repeated(places: DataFrame) -> DataFrame:
     return ordered.mapInArrow(run, "doc long, at long")
 
 
+def joined_spans(doc: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The maximal runs covered by spans that are sorted by ``doc`` and ``start``; there is at least one."""
+    changed = doc[1:] != doc[:-1]
+    lift = np.append(0, np.cumsum(changed)) << 40  # the furthest end so far counts within a text only
+    end = np.maximum.accumulate(end + lift) - lift
+    first = np.flatnonzero(np.append(True, changed | (start[1:] > end[:-1])))
+    last = np.append(first[1:] - 1, len(doc) - 1)
+    return doc[first], start[first], end[last]
+
+
 def merged_spans(spans: DataFrame) -> DataFrame:
     """Per ``doc``, the maximal runs covered by its spans ``(doc, start, end)``.
 
@@ -107,12 +117,7 @@ def merged_spans(spans: DataFrame) -> DataFrame:
             if not batch.num_rows:
                 continue
             doc, start, end = (np.concatenate([h, np.asarray(batch.column(c))]) for h, c in zip(held, ("doc", "start", "end"), strict=True))
-            changed = doc[1:] != doc[:-1]
-            lift = np.append(0, np.cumsum(changed)) << 40  # the furthest end so far counts within a text only
-            end = np.maximum.accumulate(end + lift) - lift
-            first = np.flatnonzero(np.append(True, changed | (start[1:] > end[:-1])))
-            last = np.append(first[1:] - 1, len(doc) - 1)
-            doc, start, end = doc[first], start[first], end[last]
+            doc, start, end = joined_spans(doc, start, end)
             held = [doc[-1:], start[-1:], end[-1:]]
             yield pa.record_batch({"doc": doc[:-1], "start": start[:-1], "end": end[:-1]})
         yield pa.record_batch({"doc": held[0], "start": held[1], "end": held[2]})

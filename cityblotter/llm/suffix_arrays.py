@@ -19,18 +19,22 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cityblotter.llm.repeats import PLACES, anchors, merged_spans, place_rows, repeated
+from cityblotter.llm.repeats import PLACES, anchors, joined_spans, merged_spans, place_rows, repeated
 from cityblotter.llm.storage import by_document, unpacked
 from cityblotter.operators.storage import stored
 from cityblotter.llm.word_hashes import mix, text_slices
 
 GRAM_BYTES = 32
-# Distinct bytes sorted together.
+# Different bytes around one anchor that may be sorted together.
 SHARD_BYTES = 2_000_000
+# Small groups are sorted together up to about this many bytes, and texts hashed in slices
+# of that many, so that the arrays stay in the processor's cache.
+SORTED_BYTES, HASHED_BYTES = 250_000, 1 << 16
 # One in so many texts is looked at to find the anchors with more than that around them.
 SAMPLED = 10
 # Crowded anchors are known by their hash modulo this number, which bounds the list.
@@ -42,17 +46,16 @@ _LIFT = np.uint64(0x9E3779B97F4A7C15)
 def _eight_bytes(data: np.ndarray) -> np.ndarray:
     """At each place, the next eight bytes as a big-endian number (zeros past the end)."""
     padded = np.append(data, np.zeros(8, np.uint8))
-    out = np.zeros(len(data), np.uint64)
-    for i in range(8):
-        out = (out << np.uint64(8)) | padded[i : i + len(data)]
-    return out
+    return np.ndarray((len(data),), ">u8", padded, strides=(1,)).astype(np.uint64)
 
 
-def suffix_ranks(data: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
+def suffix_ranks(data: np.ndarray, depth: int, room: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The suffix array of ``data`` and each suffix's rank, compared on their first ``depth`` bytes.
 
     Suffixes with equal prefixes of that length have equal ranks.  ``depth`` is a
-    multiple of eight; the end of the data sorts first.
+    multiple of eight; the end of the data sorts first.  ``room`` says how many bytes of
+    each suffix count: one with fewer than ``depth`` is only compared as far as longer
+    ones need it, and its rank means nothing.
     """
     n = len(data)
     keys = _eight_bytes(data)
@@ -63,6 +66,7 @@ def suffix_ranks(data: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
     known = 8
     while known < depth and len(tied):
         step = min(known, depth - known)
+        tied = tied[room[order[tied]] >= known + step]
         own = order[tied]
         # Only suffixes that still tie are sorted again, by the ranks of what follows.
         keys = rank[own] * (n + 1) + rank[np.minimum(own + step, n)] + 1
@@ -75,7 +79,7 @@ def suffix_ranks(data: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
 
 def _settle(keys: np.ndarray, suffixes: np.ndarray, places: np.ndarray, rank: np.ndarray) -> np.ndarray:
     """Give suffixes sorted by ``keys`` the first place of their group; return the places still tied."""
-    new = np.append(True, keys[1:] != keys[:-1])
+    new = np.append(True, keys[1:] != keys[:-1])[: len(keys)]
     starts = np.flatnonzero(new)
     sizes = np.diff(np.append(starts, len(keys)))
     rank[suffixes] = np.repeat(places[starts], sizes)
@@ -92,60 +96,74 @@ def _gram_hashes(data: np.ndarray, size: int) -> np.ndarray:
     return mix(h)
 
 
+def _hashes_of(grams: bytes) -> np.ndarray:
+    """The same hashes as ``_gram_hashes`` for grams that stand one after the other."""
+    h = mix(np.frombuffer(grams, ">u8").astype(np.uint64) + np.uint64(1)).reshape(-1, GRAM_BYTES // 8)
+    while h.shape[1] > 1:
+        h = h[:, ::2] * _LIFT + h[:, 1::2]
+    return mix(h[:, 0])
+
+
 def _anchor_rows(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             docs = np.asarray(batch.column("doc"))
-            for row, data, offsets in text_slices(batch.column("text")):
+            found = [(np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64))]
+            for row, data, offsets in text_slices(batch.column("text"), HASHED_BYTES):
                 if len(data) < size:
                     continue
                 grams = _gram_hashes(data, GRAM_BYTES)
                 fits = np.repeat(offsets[1:], np.diff(offsets)) - np.arange(len(data)) >= size
                 at = anchors(grams, fits, size - GRAM_BYTES + 1)
                 owner = np.searchsorted(offsets, at, "right") - 1
-                yield place_rows(grams[at], docs[row + owner], at - offsets[owner])
+                found.append((grams[at], docs[row + owner], at - offsets[owner]))
+            yield place_rows(*map(np.concatenate, zip(*found, strict=True)))
 
     return run
 
 
-def _owned(places: np.ndarray, order: np.ndarray, reach: int) -> list[tuple[int, int, int]]:
-    """Anchors with the first and last start of the strings in which they are the smallest.
+def _owned(places: np.ndarray, order: np.ndarray, reach: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first and last start of the strings in which each anchor is the smallest.
 
-    So each string belongs to one anchor, the same one in all its copies.
+    So each string belongs to one anchor, the same one in all its copies.  The last
+    start lies before the first where an anchor has no string.
     """
-    out = []
-    for i, at in enumerate(places):
-        low, high = max(0, at - reach), at
-        j = i - 1
-        while j >= 0 and places[j] >= low:
-            if order[j] <= order[i]:
-                low = places[j] + 1
-            j -= 1
-        j = i + 1
-        while j < len(places) and places[j] <= high + reach:
-            if order[j] < order[i]:
-                high = places[j] - reach - 1
-            j += 1
-        if low <= high:
-            out.append((at, low, high))
-    return out
-
-
-def _place_only(doc: int, start: int, end: int) -> tuple[bytes, int, int, int, None]:
-    """A row of ``_pieces`` without the bytes, under a key of its own."""
-    return hash((doc, start)).to_bytes(8, "big", signed=True), doc, start, end, None
+    low, high = places - reach, places.copy()
+    for side in (-1, 1):
+        # Each anchor looks at its neighbours one by one until one is smaller or out of reach.
+        own, other = np.arange(len(places)), np.arange(len(places))
+        while len(own):
+            other = other + side
+            inside = (other >= 0) & (other < len(places))
+            own, other = own[inside], other[inside]
+            near = np.abs(places[other] - places[own]) <= reach
+            own, other = own[near], other[near]
+            if side < 0:
+                smaller = order[other] <= order[own]
+                low[own[smaller]] = places[other[smaller]] + 1
+            else:
+                smaller = order[other] < order[own]
+                high[own[smaller]] = places[other[smaller]] - reach - 1
+            own, other = own[~smaller], other[~smaller]
+    return low, high
 
 
 def _surroundings(batch: pa.RecordBatch, size: int) -> Iterator[tuple[int, int, int, int, bytes]]:
     """Text, place and hash of each shared anchor, with the start and bytes of the piece that makes up its strings."""
-    for doc, data, places in zip(batch.column("doc").to_pylist(), unpacked(batch.column("data")), batch.column("places").to_pylist(), strict=True):
-        joined = b"".join(data[at : at + GRAM_BYTES] for at in places)
-        order = _gram_hashes(np.frombuffer(joined, np.uint8), GRAM_BYTES)[::GRAM_BYTES].tolist()
-        hashes = dict(zip(places, order, strict=True))
-        for at, low, high in _owned(places, order, size - GRAM_BYTES):
-            piece = data[low : high + size]
-            if len(piece) >= size:
-                yield doc, at, hashes[at], low, piece
+    texts, places = list(unpacked(batch.column("data"))), batch.column("places").to_pylist()
+    hashes = _hashes_of(b"".join(data[at : at + GRAM_BYTES] for data, own in zip(texts, places, strict=True) for at in own))
+    # Texts are set so far apart that their anchors are out of each other's reach.
+    text = np.repeat(np.arange(len(texts)), [len(own) for own in places])
+    shift = text << 40
+    at = np.array([at for own in places for at in own], np.int64)
+    low, high = _owned(at + shift, hashes, size - GRAM_BYTES)
+    low, high = np.maximum(low - shift, 0), high - shift
+    some = low <= high
+    docs = np.asarray(batch.column("doc"))[text]
+    for i, doc, *place in zip(*(x[some].tolist() for x in (text, docs, at, hashes, low, high)), strict=True):
+        piece = texts[i][place[2] : place[3] + size]
+        if len(piece) >= size:
+            yield doc, *place[:3], piece
 
 
 def _piece_sizes(size: int):
@@ -169,9 +187,9 @@ def _pieces(size: int, crowded: Broadcast):
     Strings of crowded anchors come one by one, by a digest instead of the bytes: their
     key is the digest and ``piece`` is empty.
 
-    Pieces that a batch holds twice are known to be repeated: their places are dealt
-    out evenly without the bytes (``piece`` is NULL), and the bytes go on once,
-    without a place (``doc`` is NULL).
+    Pieces that a batch holds twice are known to be repeated: the runs that they cover
+    are dealt out evenly without the bytes (``piece`` is NULL), and the bytes go on
+    once, without a place (``doc`` is NULL).
     """
 
     def keyed(batch: pa.RecordBatch) -> Iterator[tuple[bytes, bytes, int, int, int]]:
@@ -185,17 +203,22 @@ def _pieces(size: int, crowded: Broadcast):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             first: dict[tuple[bytes, bytes], tuple[int | None, int, int]] = {}
-            rows: list[tuple[bytes, int | None, int, int, bytes | None]] = []
+            known: list[tuple[int, int, int]] = []
             for gram, piece, doc, start, end in keyed(batch):
                 if (gram, piece) not in first:
                     first[gram, piece] = doc, start, end
                     continue
                 before = first[gram, piece]
                 if before[0] is not None:
-                    rows.append(_place_only(*before))
+                    known.append(before)
                     first[gram, piece] = None, 0, 0
-                rows.append(_place_only(doc, start, end))
-            rows += [(gram, *place, piece) for (gram, piece), place in first.items()]
+                known.append((doc, start, end))
+            rows = [(gram, *place, piece) for (gram, piece), place in first.items()]
+            if known:
+                spans = np.array(known, np.int64)
+                spans = joined_spans(*spans[np.lexsort((spans[:, 1], spans[:, 0]))].T)
+                runs = zip(*(x.tolist() for x in spans), strict=True)
+                rows += [(hash(place).to_bytes(8, "big", signed=True), *place, None) for place in runs]
             columns = zip(*rows, strict=True) if rows else [()] * 5
             types = (pa.binary(), pa.int64(), pa.int64(), pa.int64(), pa.binary())
             yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, types, strict=True)], ["gram", "doc", "start", "end", "piece"])
@@ -214,7 +237,8 @@ def repeated_runs(pieces: list[bytes], counts: np.ndarray, size: int) -> tuple[n
     strings = lengths - size + 1
     owner = np.repeat(np.arange(len(pieces)), strings)
     at = np.arange(len(owner)) - np.repeat(np.cumsum(strings) - strings, strings)
-    ranks = suffix_ranks(data, size)[1][np.repeat(np.cumsum(lengths + 1) - lengths - 1, strings) + at]
+    room = np.repeat(np.cumsum(lengths + 1), lengths + 1) - 1 - np.arange(len(data))
+    ranks = suffix_ranks(data, size, room)[1][np.repeat(np.cumsum(lengths + 1) - lengths - 1, strings) + at]
     again = np.bincount(ranks, weights=counts[owner], minlength=len(data))[ranks] > 1
     owner, at = owner[again], at[again]
     if not len(at):
@@ -224,7 +248,7 @@ def repeated_runs(pieces: list[bytes], counts: np.ndarray, size: int) -> tuple[n
 
 
 def _search_shards(size: int):
-    """Repeated runs of the pieces of whole grams, about ``SHARD_BYTES`` of distinct ones at a time.
+    """Repeated runs of the pieces of whole grams, about ``SORTED_BYTES`` of distinct ones at a time.
 
     A string's gram depends on its content, so it can only occur in pieces of one
     gram.  Where all of these are equal, there is nothing to sort.
@@ -258,14 +282,13 @@ def _search_shards(size: int):
             return pa.record_batch({"doc": columns[:, 0], "start": columns[:, 1], "end": columns[:, 2]})
 
         for batch in batches:
-            for gram, doc, start, end, piece in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                if piece is None:
-                    found.append((doc, start, end))
-                    continue
+            known = batch.column("piece").is_null()
+            yield batch.filter(known).select(["doc", "start", "end"])
+            for gram, doc, start, end, piece in zip(*(c.to_pylist() for c in batch.filter(pc.invert(known)).columns), strict=True):
                 if gram != last:
                     end_group()
                     last = gram
-                    if held > SHARD_BYTES:
+                    if held > SORTED_BYTES:
                         yield flush()
                 place = None if doc is None else (doc, start, end)
                 if piece not in group:

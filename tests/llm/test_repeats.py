@@ -3,8 +3,11 @@
 import random
 import re
 from collections import Counter
+from types import SimpleNamespace
 
+import pyarrow as pa
 import pytest
+import zstandard
 from pyspark.sql import functions as F
 
 from cityblotter.llm import suffix_arrays
@@ -101,6 +104,19 @@ def test_line_in_many_surroundings_is_not_gathered_in_one_task(spark, monkeypatc
     assert sum(map(len, got.values())) < sum(map(len, data))
 
 
+def test_copies_in_one_batch_go_on_as_one_run_each():
+    random.seed(8)
+    text = "".join(random.choices("abcdefgh ", k=2000)).encode()
+    batch = pa.record_batch({
+        "doc": pa.array([4, 9], pa.int64()), "data": pa.array([zstandard.compress(text)] * 2, pa.binary()),
+        "places": pa.array([list(range(0, 1960, 80))] * 2, pa.list_(pa.int64())),
+    })
+    pieces = suffix_arrays._pieces(200, SimpleNamespace(value=set()))
+    rows = pa.Table.from_batches(pieces(iter([batch]))).to_pylist()
+    assert sorted((r["doc"], r["start"], r["end"]) for r in rows if r["piece"] is None) == [(4, 0, 2000), (9, 0, 2000)]
+    assert all(r["piece"] in text and r["doc"] is None for r in rows if r["piece"] is not None)
+
+
 @pytest.mark.parametrize("remove", [without_repeated_words, without_repeated_bytes])
 def test_empty_table(spark, remove):
     assert remove(spark.createDataFrame([], SCHEMA).select(F.col("doc_id"), "text")).count() == 0
