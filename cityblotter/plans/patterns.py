offence_place_hour_patterns: count patterns with grouping sets

Symptom: The stored circumstances were read five times, and the last step of the pattern search ran twice, once for the single values and once for the result.
Evidence: On 0.04 GB the query read 3,257,090 rows, wrote 13 MB and read 26 MB of shuffle, and took 1121 CPU seconds a GB; building pattern trees from every row took half of the task time.
Fix: Single values are counted first, then pairs and triples of the frequent ones, then the larger patterns whose parts are all frequent. Each is one grouped count, and the small result is kept.
Effect: at 1 GB of input CPU 863 -> 335 s, shuffle 0.10 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 3.80 -> 0.39 GB, longest task 41 -> 18 s, peak JVM execution memory of a task 103 -> 36 MB; at 6 GB of input CPU 3485 -> 1101 s, shuffle 0.27 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 10.88 -> 2.34 GB, longest task 196 -> 35 s, peak JVM execution memory of a task 261 -> 36 MB; with hot keys, at 1 GB of input CPU 837 -> 347 s, shuffle 0.10 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 3.80 -> 0.39 GB, longest task 38 -> 17 s, peak JVM execution memory of a task 104 -> 36 MB.

@@ -3,12 +3,12 @@ dense burglary areas, and precincts whose latest weeks hold more than chance exp
 
 from __future__ import annotations
 
+import itertools
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -87,38 +87,76 @@ def monthly_change_points(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _counts(rows: DataFrame, sets: Iterable[tuple[int, ...]], values: Iterable[tuple]) -> DataFrame:
+    """Rows ``n`` that hold each choice of ``values`` for each of the column ``sets``; other columns are NULL."""
+    names, kept = rows.columns, [[v for j, v in values if j == i] for i in range(len(rows.columns))]
+    if values:
+        rows = rows.select(*(F.when(F.col(c).isin(own), F.col(c)).alias(c) for c, own in zip(names, kept, strict=True)))
+    counts = rows.groupingSets([[F.col(names[i]) for i in chosen] for chosen in sets], *names)
+    counts = counts.agg(F.count("*").alias("n"), F.grouping_id().alias("left_out"))
+    # A NULL in a column that was not left out means no value, which is no part of a pattern.
+    nulls = sum(F.col(c).isNull().cast("bigint") * 2**i for i, c in enumerate(reversed(names)))
+    return counts.where(F.col("left_out") == nulls).drop("left_out")
+
+
+def _larger_patterns(triples: set[tuple]) -> list[tuple]:
+    """Patterns of four or more values whose every three are in ``triples``."""
+    values = {triple[-1] for triple in triples}
+    larger, last = [], list(triples)
+    while last:
+        last = [
+            (*pattern, value) for pattern in last for value in values
+            if value[0] > pattern[-1][0] and all((*two, value) in triples for two in itertools.combinations(pattern, 2))
+        ]
+        larger += last
+    return larger
+
+
+def frequent_patterns(rows: DataFrame) -> tuple[int, dict[tuple, int]]:
+    """The number of rows, and how many hold each pattern that at least 0.5% of them hold.
+
+    A pattern is a tuple of values, each with the index of its column, in column order.
+    It can only be frequent if all its parts are, so single values are counted first,
+    then two and three of the frequent ones, then what these leave possible.  A choice of
+    columns has at most 200 frequent patterns, which bounds what the driver holds.
+    """
+    columns = range(len(rows.columns))
+    counted = lambda counts: {tuple((i, r[i]) for i in columns if r[i] is not None): r["n"] for r in counts.collect()}
+    most = _counts(rows, [(), *((i,) for i in columns)], []).orderBy(F.desc("n")).limit(1 + PATTERN_SHARE * len(columns))
+    found = counted(most)
+    total = found.pop((), 0)
+    found = {pattern: n for pattern, n in found.items() if n * PATTERN_SHARE >= total}
+    enough = F.col("n") * PATTERN_SHARE >= total
+    if found:
+        small = [chosen for size in (2, 3) for chosen in itertools.combinations(columns, size)]
+        found |= counted(_counts(rows, small, [pattern[0] for pattern in found]).where(enough))
+    larger = _larger_patterns({pattern for pattern in found if len(pattern) == 3})
+    if larger:
+        sets = {tuple(i for i, _ in pattern) for pattern in larger}
+        found |= counted(_counts(rows, sets, {value for pattern in larger for value in pattern}).where(enough))
+    return total, found
+
+
 def offence_place_hour_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Offences, places, weekdays and hours that occur together in at least 0.5% of complaints.
 
-    ``lift`` is how many times more often than if the values were independent.  Patterns
-    are found with a frequent-pattern tree, which never lists the rare ones.
+    ``lift`` is how many times more often than if the values were independent.
     """
     rows = C.full_complaints(spark, data_dir, strict=True)
     values = {
         "ky_cd": F.col("ky_cd"), "boro_nm": F.upper("boro_nm"), "loc_of_occur": F.upper("loc_of_occur"),
         "premises_desc": blank_to_null("premises_desc"),
-        "weekday": weekday_of(padded_date("cmplnt_fr_dt")).cast("string"), "hour": clock_24h_hour("cmplnt_fr_tm").cast("string"),
+        "weekday": weekday_of(padded_date("cmplnt_fr_dt")), "hour": clock_24h_hour("cmplnt_fr_tm"),
     }
-    # A value's first letter names its column.
-    letters = dict(zip("abcdef", values, strict=True))
-    items = F.array_compact(F.array(*(F.concat(F.lit(letter), values[name]) for letter, name in letters.items())))
-    baskets = stored(rows.select(items.alias("items")), "complaint-circumstances")
-    total = baskets.count()
-    if not total:
-        found, singles = spark.createDataFrame([], "items array<string>, freq bigint"), {}
-    else:
-        # Slightly below the limit, which is then applied in whole numbers.
-        model = FPGrowth(itemsCol="items", minSupport=0.999 / PATTERN_SHARE).fit(baskets)
-        found = model.freqItemsets.where(F.col("freq") * PATTERN_SHARE >= total)
-        # At most 200 values of each column are frequent.
-        singles = {r["items"][0]: r["freq"] for r in found.where(F.size("items") == 1).collect()}
-    shares = F.from_json(F.lit(pd.Series(singles, dtype="int64").to_json()), "map<string,bigint>")
-    expected = F.aggregate("items", F.lit(1.0), lambda product, item: product * F.element_at(shares, item) / total)
-    value = lambda letter: F.substring(F.get(F.filter("items", lambda i: i.startswith(letter)), 0), 2, 1 << 30)
-    columns = [
-        value(letter).cast("int" if name in ("weekday", "hour") else "string").alias(name) for letter, name in letters.items()
-    ]
-    return found.where(F.size("items") > 1).select(*columns, F.col("freq").alias("n"), (F.col("freq") / total / expected).alias("lift"))
+    circumstances = stored(rows.select(*(value.alias(name) for name, value in values.items())), "complaint-circumstances")
+    total, found = frequent_patterns(circumstances)
+    patterns = []
+    for pattern, n in found.items():
+        if len(pattern) > 1:
+            expected = math.prod(found[(value,)] / total for value in pattern)
+            patterns.append((*map(dict(pattern).get, range(len(values))), n, n / total / expected))
+    kinds = "ky_cd string, boro_nm string, loc_of_occur string, premises_desc string, weekday int, hour int"
+    return spark.createDataFrame(patterns, f"{kinds}, n bigint, lift double")
 
 
 def _cells(x: str, y: str) -> dict[str, Column]:

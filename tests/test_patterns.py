@@ -74,6 +74,37 @@ def test_patterns_equal_counts_over_all_choices_of_columns(spark):
     assert got == wanted and len(got) > 50
 
 
+def test_frequent_patterns_with_missing_repeated_and_mostly_different_values(spark):
+    random.seed(3)
+    rows = [(random.choice("aab"), random.choice([None, 1, 1, 2]), random.choice("xy"), random.choice([0, 0, 9]), str(i)) for i in range(900)]
+    rows += [("c", 5, None, 7, None)] * 5 + [("c", 5, "z", 7, "same")] * 4 + [(None,) * 5] * 3
+    counts = {}
+    for row in rows:
+        values = [(i, v) for i, v in enumerate(row) if v is not None]
+        for k in range(1, 6):
+            for pattern in itertools.combinations(values, k):
+                counts[pattern] = counts.get(pattern, 0) + 1
+    schema = "a string, b int, c string, d int, e string"
+    total, found = P.frequent_patterns(spark.createDataFrame(rows, schema))
+    assert total == len(rows)
+    assert found == {pattern: n for pattern, n in counts.items() if 200 * n >= total}
+    assert max(map(len, found)) == 4
+    assert P.frequent_patterns(spark.createDataFrame([], schema)) == (0, {})
+    assert P.frequent_patterns(spark.createDataFrame([(None,) * 5], schema)) == (1, {})
+
+
+def test_patterns_are_counted_once_however_often_they_are_read(spark):
+    found = P.offence_place_hour_patterns(spark, data_dir("sf0.001"))
+    spark.sparkContext.setJobGroup("reading patterns", "")
+    try:
+        assert found.collect()
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    tracker = spark.sparkContext.statusTracker()
+    stages = [s for job in tracker.getJobIdsForGroup("reading patterns") for s in tracker.getJobInfo(job).stageIds]
+    assert len(stages) <= 1
+
+
 def _direct_clusters(places):
     """Clusters of ``{(x, y): burglaries}`` by comparing all places."""
     near = lambda a, b: (a[0] - b[0]) ** 2 + (a[1] - b[1]) ** 2 <= 1000**2
