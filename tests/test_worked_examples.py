@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime
 import math
+import random
+from decimal import Decimal
 
 import pytest
 
@@ -148,6 +150,43 @@ def test_police_requests_at_the_edges_of_place_and_week(spark, given):
     assert result(nearness.police_requests_around_complaints(spark, path)) == [("105", 1, 0, 0, 0.0, 0.0), ("341", 1, 1, 0, 1.0, 0.0)]
 
 
+def test_police_requests_over_many_cells_equal_a_comparison_of_all_pairs(spark, given):
+    random.seed(4)
+    day = lambda: datetime.datetime(2010, 1, 1, 12) + datetime.timedelta(hours=random.randrange(24 * 70))
+    place = lambda start: str(Decimal(start) + Decimal(random.randrange(-15, 15)) / 1000)
+    events = lambda n: [(day(), place("40.8"), place("-73.9")) for _ in range(n)]
+    complaints, requests = [(random.choice(["105", "341"]), *event) for event in events(150)], events(150)
+    complaints += complaints[:20] * 3
+    path = given(
+        complaints_raw=[
+            {"ky_cd": code, "cmplnt_fr_dt": f"{at:%m/%d/%Y}", "cmplnt_fr_tm": f"{at:%H:%M:%S}", "latitude": lat, "longitude": lon}
+            for code, at, lat, lon in complaints
+        ],
+        service_requests_raw=[
+            *({"created_date": f"{at:%m/%d/%Y %I:%M:%S %p}", "latitude": lat, "longitude": lon} for at, lat, lon in requests * 2),
+            {"latitude": None}, {"created_date": None, "latitude": "40.8", "longitude": "-73.9"},
+        ],
+    )
+    wanted = {}
+    for code, at, lat, lon in complaints:
+        near = [
+            (asked - at).total_seconds() for asked, y, x in requests
+            if max(abs(Decimal(lat) - Decimal(y)), abs(Decimal(lon) - Decimal(x))) <= Decimal("0.002")
+        ]
+        n, before, after = wanted.get(code, (0, 0, 0))
+        wanted[code] = (n + 1, before + any(-604800 <= gap < 0 for gap in near), after + any(0 < gap <= 604800 for gap in near))
+    found = nearness.police_requests_around_complaints(spark, path)
+    assert {r.ky_cd: (r.n, r.before, r.after) for r in found.collect()} == wanted
+    assert all(before and after for _, before, after in wanted.values())
+
+
+def test_police_requests_are_put_into_their_cells_after_the_shuffle(spark, given):
+    path = given(complaints_raw=[{}], service_requests_raw=[{"latitude": "40.8", "longitude": "-73.9"}])
+    plan = nearness.police_requests_around_complaints(spark, path)._jdf.queryExecution().executedPlan().toString()
+    requests = plan[plan.rindex(" Sort [") :]
+    assert requests.index("explode(sequence(") < requests.index("Exchange")
+
+
 def test_open_requests_count_once_until_they_close(spark, given):
     path = given(service_requests_raw=[
         {"closed_date": "03/01/2012 12:00:00 AM"}, {"closed_date": "02/01/2012 09:00:00 AM"},
