op13_infilling_samples: rebuild texts without patterns, send each once

Symptom: Most of the CPU time went into checking the samples and moving text, not into cutting the texts.
Evidence: On 0.51 GB the query took 116 CPU seconds a GB (JVM 92, Python 20, GC 4 before the machine's slowness is taken off). Rebuilding the text split each sample by a regular expression, and every text went to Python twice and came back beside its sample.
Fix: The parts of a sample are found by plain search for the markers. The sample takes the place of the text column, so each text is sent once.
Effect: at 0.6 GB of input CPU 231 -> 151 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 17 -> 10 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 1098 -> 472 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 54 -> 17 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 135 -> 117 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -154,9 +154,11 @@ def with_infilling(
 
 def restored(output: Column, form: Column) -> Column:
     """The original text of a sample."""
-    parts = F.split(output, f"{PREFIX}|{SUFFIX}|{MIDDLE}")
+    head = lambda text, marker: F.substring_index(text, marker, 1)
+    tail = lambda text, marker: F.substring_index(text, marker, -1)
+    middle = tail(output, MIDDLE)
     return (
-        F.when(form == PREFIX_FIRST, F.concat(parts[1], parts[3], parts[2]))
-        .when(form == SUFFIX_FIRST, F.concat(parts[2], parts[3], parts[1]))
+        F.when(form == PREFIX_FIRST, F.concat(tail(head(output, SUFFIX), PREFIX), middle, head(tail(output, SUFFIX), MIDDLE)))
+        .when(form == SUFFIX_FIRST, F.concat(tail(head(output, MIDDLE), PREFIX), middle, tail(head(output, PREFIX), SUFFIX)))
         .otherwise(output)
     )

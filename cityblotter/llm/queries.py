@@ -111,10 +111,11 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def infilling_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document as a fill-in-the-middle sample, with checksums of the sample and of the text rebuilt from it."""
-    docs = infilling.with_infilling(_table(spark, data_dir, "documents").select("doc_id", "text"))
+    # The sample takes the place of the text, which then goes to Python and back only once.
+    docs = infilling.with_infilling(_table(spark, data_dir, "documents").select("doc_id", "text"), output_column="text")
     digest = lambda text: F.sha2(text.cast("binary"), 256)
     return docs.select(
         "doc_id", F.col("units").alias("n"), "form", "prefix_chars", "middle_chars",
-        digest(F.col("infilling")).alias("output_sha256"),
-        digest(infilling.restored(F.col("infilling"), F.col("form"))).alias("restored_sha256"),
+        digest(F.col("text")).alias("output_sha256"),
+        digest(infilling.restored(F.col("text"), F.col("form"))).alias("restored_sha256"),
     )

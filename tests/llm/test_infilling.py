@@ -7,6 +7,7 @@ import re
 from pyspark.sql import functions as F
 
 from cityblotter.llm.infilling import restored, with_infilling
+from cityblotter.llm.queries import infilling_samples
 
 UNIT = re.compile(r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+|[\x20\x09-\x0D]+")
 
@@ -51,3 +52,18 @@ def test_infilling_of_an_empty_table_and_of_null_ids(spark):
     assert with_infilling(spark.createDataFrame([], schema)).count() == 0
     rows = with_infilling(spark.createDataFrame([(None, "some words"), (None, "some words")], schema)).collect()
     assert rows[0] == rows[1]
+
+
+def test_stored_documents_give_whole_samples_and_each_text_is_sent_once(spark, tmp_path):
+    rows = [*enumerate(_texts()), (None, "no id"), (7, "an id that comes twice"), (7, "an id that comes twice")]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    digest = lambda text: hashlib.sha256((text or "").encode()).hexdigest()
+    samples = [(i, text, _sample("" if i is None else i, text)) for i, text in rows]
+    wanted = sorted(((str(i), *sample[:4], digest(sample[4]), digest(text)) for i, text, sample in samples), key=repr)
+    found = infilling_samples(spark, str(tmp_path))
+    assert sorted(((str(r[0]), *r[1:]) for r in found.collect()), key=repr) == wanted
+    plan = found._jdf.queryExecution().optimizedPlan()
+    while plan.nodeName() != "MapInArrow":
+        plan = plan.children().head()
+    sent = plan.children().head().schema().fieldNames()
+    assert list(sent) == ["doc_id", "infilling_text", "infilling_draws"]
